@@ -13,12 +13,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwright.plans import checks, revenue
+from cartwright.plans import approximate, checks, clickstream, customers, integrity, quality, revenue, reviews
 from cartwright.plans.curation import run_curation
 from cartwright.plans.loads import run_load
+from cartwright.plans.refresh import RefreshStopped, full_refresh as run_full_refresh
 from cartwright.plans.star import Star
 from cartwright.schemas import ENTITY_OF_TABLE
 from cartwright.sources.lake import new_lake
+from cartwright.sources.raw import read_raw
+from cartwright.sources.tables import write_parquet_overwrite
 
 
 # --- curation ---------------------------------------------------------------
@@ -127,3 +130,374 @@ def top_products_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Revenue of every sold product known to the product dimension."""
     star = Star.from_raw(spark, raw_dir)
     return revenue.top_products_revenue(star.table("fact_order_items"), star.table("dim_products"))
+
+
+def preview_loaded_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every row of the loaded fact_orders table, read back unchanged."""
+    lake = new_lake(spark, "preview")
+    run_curation(spark, raw_dir, lake, "orders")
+    run_load(spark, lake, "fact_orders")
+    return spark.table(lake.table("fact_orders"))
+
+
+# --- full refresh -----------------------------------------------------------
+
+def full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebuild the star schema from the seven extracts; returns each table's row count."""
+    return run_full_refresh(spark, raw_dir, new_lake(spark, "refresh")).row_counts
+
+
+def refresh_restart_after_stop(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A refresh interrupted after loading fact_orders, then resumed; returns each table's row count."""
+    lake = new_lake(spark, "restart")
+    try:
+        run_full_refresh(spark, raw_dir, lake, stop_after="load:fact_orders")
+    except RefreshStopped:
+        pass
+    return run_full_refresh(spark, raw_dir, lake).row_counts
+
+
+# --- raw extract profiles ---------------------------------------------------
+
+def raw_null_key_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows with a NULL key per raw extract."""
+    return quality.raw_null_key_counts(quality.raw_tables(spark, raw_dir))
+
+
+def duplicate_key_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Repeated rows and conflicting copies per raw extract."""
+    return quality.duplicate_key_report(quality.raw_tables(spark, raw_dir))
+
+
+def rejected_rows_by_rule(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw rows failing each curation rule, per entity."""
+    return quality.rejected_rows_by_rule(quality.raw_tables(spark, raw_dir))
+
+
+def null_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """NULL, blank and distinct counts for every raw column."""
+    return quality.null_profile(quality.raw_tables(spark, raw_dir))
+
+
+def unparseable_value_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Present raw values failing their type conversion, per typed column."""
+    return quality.unparseable_value_counts(quality.raw_tables(spark, raw_dir))
+
+
+def quarantine_bad_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curate orders and write the failing raw rows, with reasons, to the quarantine beside them."""
+    lake = new_lake(spark, "quarantine")
+    run_curation(spark, raw_dir, lake, "orders")
+    write_parquet_overwrite(quality.quarantine_orders(read_raw(spark, raw_dir, "orders")), lake.quarantine("orders"))
+    return spark.read.parquet(lake.quarantine("orders"))
+
+
+# --- integrity ----------------------------------------------------------------
+
+def orders_without_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curated orders with no curated line."""
+    star = Star.from_raw(spark, raw_dir)
+    return integrity.orders_without_items(star.curated("orders"), star.curated("order_items"))
+
+
+def orphan_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curated lines whose order is not curated."""
+    star = Star.from_raw(spark, raw_dir)
+    return integrity.orphan_order_items(star.curated("orders"), star.curated("order_items"))
+
+
+def orphan_orders_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curated orders whose customer is not curated."""
+    star = Star.from_raw(spark, raw_dir)
+    return integrity.orphan_orders_customer(star.curated("orders"), star.curated("customers"))
+
+
+def orphan_events_session(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curated events per unknown session id."""
+    star = Star.from_raw(spark, raw_dir)
+    return integrity.orphan_events_session(star.curated("events"), star.curated("sessions"))
+
+
+def orphan_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curated reviews matching no curated line."""
+    star = Star.from_raw(spark, raw_dir)
+    return integrity.orphan_reviews(star.curated("reviews"), star.curated("orders"), star.curated("order_items"))
+
+
+def reviews_before_order(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Curated reviews dated before their order."""
+    star = Star.from_raw(spark, raw_dir)
+    return integrity.reviews_before_order(star.curated("reviews"), star.curated("orders"))
+
+
+def subtotal_vs_lines_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Loaded orders whose subtotal differs from their lines by more than a cent."""
+    star = Star.from_raw(spark, raw_dir)
+    return checks.check_subtotals(star.table("fact_orders"), star.table("fact_order_items"))
+
+
+def discount_consistency_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Loaded orders whose total is not subtotal less discount."""
+    return integrity.discount_consistency_check(Star.from_raw(spark, raw_dir).table("fact_orders"))
+
+
+def margin_consistency_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Loaded products whose margin is not price minus cost."""
+    return integrity.margin_consistency_check(Star.from_raw(spark, raw_dir).table("dim_products"))
+
+
+def line_total_consistency_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Loaded lines whose total is not unit price times quantity."""
+    return integrity.line_total_consistency_check(Star.from_raw(spark, raw_dir).table("fact_order_items"))
+
+
+def item_price_vs_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Loaded lines sold off the catalogue price."""
+    star = Star.from_raw(spark, raw_dir)
+    return integrity.item_price_vs_catalog(star.table("fact_order_items"), star.table("dim_products"))
+
+
+# --- revenue ------------------------------------------------------------------
+
+def _orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return Star.from_raw(spark, raw_dir).table("fact_orders")
+
+
+def monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders and revenue per month."""
+    return revenue.monthly_revenue(_orders(spark, raw_dir))
+
+
+def revenue_by_country_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders and revenue per day and country."""
+    return revenue.revenue_by_country_day(_orders(spark, raw_dir))
+
+
+def revenue_by_payment_method(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders, revenue and average order value per payment method."""
+    return revenue.revenue_by_payment_method(_orders(spark, raw_dir))
+
+
+def revenue_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders, revenue and revenue share per device and source."""
+    return revenue.revenue_by_channel(_orders(spark, raw_dir))
+
+
+def average_order_value_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Average order value per order country."""
+    return revenue.average_order_value_by_country(_orders(spark, raw_dir))
+
+
+def discount_band_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Gross and net order value per discount level."""
+    return revenue.discount_band_revenue(_orders(spark, raw_dir))
+
+
+def category_revenue_margin(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Units, revenue, cost and margin per product category."""
+    star = Star.from_raw(spark, raw_dir)
+    return revenue.category_revenue_margin(star.table("fact_order_items"), star.table("dim_products"))
+
+
+def top_products_by_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ten products with the highest revenue."""
+    star = Star.from_raw(spark, raw_dir)
+    return revenue.top_products_by_revenue(star.table("fact_order_items"), star.table("dim_products"))
+
+
+def running_revenue_total(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily revenue with its running total."""
+    return revenue.running_revenue_total(_orders(spark, raw_dir))
+
+
+def revenue_moving_average_7d(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily revenue with its seven-day moving average."""
+    return revenue.revenue_moving_average_7d(_orders(spark, raw_dir))
+
+
+# --- customers ----------------------------------------------------------------
+
+def customer_order_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Order history per ordering customer."""
+    star = Star.from_raw(spark, raw_dir)
+    return customers.customer_order_summary(star.table("fact_orders"), star.table("dim_customers"))
+
+
+def top_customers_by_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The hundred customers with the highest spend."""
+    star = Star.from_raw(spark, raw_dir)
+    return customers.top_customers_by_spend(star.table("fact_orders"), star.table("dim_customers"))
+
+
+def customer_rfm_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores per customer."""
+    return customers.customer_rfm_scores(_orders(spark, raw_dir))
+
+
+def repeat_purchase_rate_by_cohort(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of repeat customers per first-order month."""
+    return customers.repeat_purchase_rate_by_cohort(_orders(spark, raw_dir))
+
+
+def monthly_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cohort retention by months since the first order."""
+    return customers.monthly_cohort_retention(_orders(spark, raw_dir))
+
+
+def new_vs_returning_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """New and returning ordering customers per day."""
+    return customers.new_vs_returning_daily(_orders(spark, raw_dir))
+
+
+def order_gap_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean and longest gap between orders per repeat customer."""
+    return customers.order_gap_days(_orders(spark, raw_dir))
+
+
+def age_band_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders, customers and revenue per age band."""
+    star = Star.from_raw(spark, raw_dir)
+    return customers.age_band_revenue(star.table("fact_orders"), star.table("dim_customers"))
+
+
+def opt_in_rate_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Marketing opt-in counts and rate per customer country."""
+    return customers.opt_in_rate_by_country(Star.from_raw(spark, raw_dir).table("dim_customers"))
+
+
+def customer_identity_by_email(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customer ids sharing one email address."""
+    return customers.customer_identity_by_email(Star.from_raw(spark, raw_dir).curated("customers"))
+
+
+# --- clickstream --------------------------------------------------------------
+
+def _events(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return Star.from_raw(spark, raw_dir).table("fact_events")
+
+
+def session_event_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Event counts, span and purchase flag per session."""
+    return clickstream.session_event_summary(_events(spark, raw_dir))
+
+
+def conversion_funnel_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily session funnel."""
+    return clickstream.conversion_funnel_daily(_events(spark, raw_dir))
+
+
+def cart_abandonment_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly cart abandonment."""
+    return clickstream.cart_abandonment_rate(_events(spark, raw_dir))
+
+
+def event_type_counts_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Events per day and type."""
+    return clickstream.event_type_counts_daily(_events(spark, raw_dir))
+
+
+def product_engagement(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Views, cart activity and viewing sessions per product."""
+    return clickstream.product_engagement(_events(spark, raw_dir))
+
+
+def sessions_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sessions and visitors per device, source and country."""
+    return clickstream.sessions_by_channel(Star.from_raw(spark, raw_dir).table("fact_sessions"))
+
+
+def hourly_traffic_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Events per weekday and hour."""
+    return clickstream.hourly_traffic_profile(_events(spark, raw_dir))
+
+
+def heavy_sessions_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sessions with implausibly many events."""
+    return clickstream.heavy_sessions_report(_events(spark, raw_dir))
+
+
+def visits_by_inactivity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customer visits split at 30 minutes of inactivity."""
+    star = Star.from_raw(spark, raw_dir)
+    return clickstream.visits_by_inactivity(star.table("fact_events"), star.table("fact_sessions"))
+
+
+def last_touch_attribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each order's latest session within the previous 24 hours."""
+    star = Star.from_raw(spark, raw_dir)
+    return clickstream.last_touch_attribution(star.table("fact_orders"), star.table("fact_sessions"))
+
+
+# --- reviews and baskets ------------------------------------------------------
+
+def product_rating_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Review count and ratings per product."""
+    return reviews.product_rating_summary(Star.from_raw(spark, raw_dir).table("fact_reviews"))
+
+
+def rating_distribution_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Reviews per category and rating."""
+    star = Star.from_raw(spark, raw_dir)
+    return reviews.rating_distribution_by_category(star.table("fact_reviews"), star.table("dim_products"))
+
+
+def review_length_by_rating(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Review length per rating."""
+    return reviews.review_length_by_rating(Star.from_raw(spark, raw_dir).table("fact_reviews"))
+
+
+def review_coverage_by_product(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of each product's lines that were reviewed."""
+    star = Star.from_raw(spark, raw_dir)
+    return reviews.review_coverage_by_product(star.table("fact_order_items"), star.table("fact_reviews"))
+
+
+def review_lag_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Days from order to review per review month."""
+    star = Star.from_raw(spark, raw_dir)
+    return reviews.review_lag_days(star.table("fact_reviews"), star.table("fact_orders"))
+
+
+def monthly_rating_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Reviews and mean rating per month."""
+    return reviews.monthly_rating_trend(Star.from_raw(spark, raw_dir).table("fact_reviews"))
+
+
+def frequently_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Product pairs bought together in at least five orders."""
+    return reviews.frequently_bought_together(Star.from_raw(spark, raw_dir).table("fact_order_items"))
+
+
+def low_rated_best_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Best-selling products with poor reviews."""
+    star = Star.from_raw(spark, raw_dir)
+    return reviews.low_rated_best_sellers(
+        star.table("fact_order_items"), star.table("dim_products"), star.table("fact_reviews")
+    )
+
+
+# --- approximate reports and sampling ----------------------------------------
+
+def approx_distinct_customers_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders and estimated distinct customers per day."""
+    return approximate.approx_distinct_customers_daily(_orders(spark, raw_dir))
+
+
+def approx_distinct_sessions_per_product(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Views and estimated distinct viewing sessions per product."""
+    return approximate.approx_distinct_sessions_per_product(_events(spark, raw_dir))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Products with at least 0.5% of product page views."""
+    return approximate.approx_heavy_hitter_products(_events(spark, raw_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate order total percentiles per month."""
+    return approximate.approx_order_value_quantiles(_orders(spark, raw_dir))
+
+
+def sample_orders_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A 10% sample of curated orders within each country."""
+    return approximate.sample_orders_by_country(Star.from_raw(spark, raw_dir).curated("orders"))

@@ -16,8 +16,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwright.plans.curation import curate_extract
-from cartwright.plans.loads import table_rows
+from cartwright.plans.curation import CURATED_SQL, curate_extract
+from cartwright.plans.loads import loaded_table_sql, table_rows
 from cartwright.schemas import ENTITY_OF_TABLE
 from cartwright.sources.lake import Lake
 
@@ -60,3 +60,15 @@ class Star:
         if key not in self._cache:
             self._cache[key] = self._table_source(name)
         return self._cache[key]
+
+
+def over_raw_extracts(query: str) -> str:
+    """A DuckDB statement answering ``query`` from views of the raw extracts alone.
+
+    ``query`` may read ``curated_<entity>`` and the seven loaded tables; both
+    are defined in front of it from the curation and load statements.
+    """
+    ctes = [f"curated_{e} AS ({sql})" for e, sql in CURATED_SQL.items()]
+    tables = loaded_table_sql({e: f"SELECT * FROM curated_{e}" for e in CURATED_SQL})
+    ctes += [f"{t} AS ({sql})" for t, sql in tables.items()]
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM ({query})"

@@ -7,7 +7,40 @@ five facts, every column nullable, keys enforced only by curation.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_SIMPLE_TYPES: dict[str, DataType] = {
+    "string": StringType(),
+    "int": IntegerType(),
+    "double": DoubleType(),
+    "date": DateType(),
+    "boolean": BooleanType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def _columns(spec: str) -> StructType:
+    """A flat schema from ``"name type, name type"``; types are the few the model uses."""
+    fields = []
+    for name, kind in re.findall(r"(\w+) (\w+(?:\(\d+,\d+\))?)", spec):
+        decimal = re.fullmatch(r"decimal\((\d+),(\d+)\)", kind)
+        dtype = DecimalType(int(decimal[1]), int(decimal[2])) if decimal else _SIMPLE_TYPES[kind]
+        fields.append(StructField(name, dtype, True))
+    return StructType(fields)
+
 
 # Raw extract columns in export order, one list per entity.
 RAW_COLUMNS: dict[str, tuple[str, ...]] = {
@@ -41,28 +74,28 @@ KEYS: dict[str, tuple[str, ...]] = {
 
 # Curated Parquet: typed, money still double, discount an int.
 CURATED_SCHEMAS: dict[str, StructType] = {
-    "customers": StructType.fromDDL(
+    "customers": _columns(
         "customer_id string, name string, email string, country string, age int, "
         "signup_date date, marketing_opt_in boolean"
     ),
-    "products": StructType.fromDDL(
+    "products": _columns(
         "product_id string, category string, name string, price_usd double, cost_usd double, margin_usd double"
     ),
-    "orders": StructType.fromDDL(
+    "orders": _columns(
         "order_id string, customer_id string, order_time timestamp_ntz, payment_method string, "
         "discount_pct int, subtotal_usd double, total_usd double, country string, device string, source string"
     ),
-    "order_items": StructType.fromDDL(
+    "order_items": _columns(
         "order_id string, product_id string, unit_price_usd double, quantity int, line_total_usd double"
     ),
-    "sessions": StructType.fromDDL(
+    "sessions": _columns(
         "session_id string, customer_id string, start_time timestamp_ntz, device string, source string, country string"
     ),
-    "events": StructType.fromDDL(
+    "events": _columns(
         "event_id string, session_id string, event_timestamp timestamp_ntz, event_type string, product_id string, "
         "qty int, cart_size int, payment string, discount_pct int, amount_usd double"
     ),
-    "reviews": StructType.fromDDL(
+    "reviews": _columns(
         "review_id string, order_id string, product_id string, rating int, review_text string, "
         "review_time timestamp_ntz"
     ),
@@ -70,30 +103,30 @@ CURATED_SCHEMAS: dict[str, StructType] = {
 
 # Star-schema tables: exact decimal money and percentages.
 TABLE_SCHEMAS: dict[str, StructType] = {
-    "dim_customers": StructType.fromDDL(
+    "dim_customers": _columns(
         "customer_id string, name string, email string, country string, age int, "
         "signup_date date, marketing_opt_in boolean"
     ),
-    "dim_products": StructType.fromDDL(
+    "dim_products": _columns(
         "product_id string, category string, name string, price_usd decimal(10,2), "
         "cost_usd decimal(10,2), margin_usd decimal(10,2)"
     ),
-    "fact_orders": StructType.fromDDL(
+    "fact_orders": _columns(
         "order_id string, customer_id string, order_time timestamp_ntz, payment_method string, "
         "discount_pct decimal(5,2), subtotal_usd decimal(10,2), total_usd decimal(10,2), "
         "country string, device string, source string"
     ),
-    "fact_order_items": StructType.fromDDL(
+    "fact_order_items": _columns(
         "order_id string, product_id string, unit_price_usd decimal(10,2), quantity int, line_total_usd decimal(10,2)"
     ),
-    "fact_sessions": StructType.fromDDL(
+    "fact_sessions": _columns(
         "session_id string, customer_id string, start_time timestamp_ntz, device string, source string, country string"
     ),
-    "fact_reviews": StructType.fromDDL(
+    "fact_reviews": _columns(
         "review_id string, order_id string, product_id string, rating int, review_text string, "
         "review_time timestamp_ntz"
     ),
-    "fact_events": StructType.fromDDL(
+    "fact_events": _columns(
         "event_id string, session_id string, event_timestamp timestamp_ntz, event_type string, product_id string, "
         "qty int, cart_size int, payment string, discount_pct decimal(5,2), amount_usd decimal(10,2)"
     ),
