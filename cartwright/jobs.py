@@ -13,7 +13,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwright.plans import approximate, checks, clickstream, customers, integrity, quality, revenue, reviews
+from pyspark.sql import functions as F
+
+from cartwright.plans import (
+    approximate,
+    checks,
+    clickstream,
+    customers,
+    history,
+    integrity,
+    learning,
+    quality,
+    revenue,
+    reviews,
+)
 from cartwright.plans.curation import run_curation
 from cartwright.plans.loads import run_load
 from cartwright.plans.refresh import RefreshStopped, full_refresh as run_full_refresh
@@ -22,6 +35,9 @@ from cartwright.schemas import ENTITY_OF_TABLE
 from cartwright.sources.lake import new_lake
 from cartwright.sources.raw import read_raw
 from cartwright.sources.tables import write_parquet_overwrite
+from cartwright.streaming import events as event_streams
+from cartwright.streaming import loads as stream_loads
+from cartwright.streaming import orders as order_streams
 
 
 # --- curation ---------------------------------------------------------------
@@ -132,6 +148,22 @@ def top_products_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     return revenue.top_products_revenue(star.table("fact_order_items"), star.table("dim_products"))
 
 
+def load_events_exactly_once(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load curated events into fact_events exactly once, however often the files are offered.
+
+    The curated files are loaded, offered again, then rewritten by a second
+    curation run and offered once more; fact_events still holds each curated
+    row once.
+    """
+    lake = new_lake(spark, "load_once")
+    run_curation(spark, raw_dir, lake, "events")
+    stream_loads.load_events_once(spark, lake)
+    stream_loads.load_events_once(spark, lake)
+    run_curation(spark, raw_dir, lake, "events")
+    stream_loads.load_events_once(spark, lake)
+    return stream_loads.loaded_events(spark, lake)
+
+
 def preview_loaded_table(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every row of the loaded fact_orders table, read back unchanged."""
     lake = new_lake(spark, "preview")
@@ -501,3 +533,106 @@ def approx_order_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame
 def sample_orders_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
     """A 10% sample of curated orders within each country."""
     return approximate.sample_orders_by_country(Star.from_raw(spark, raw_dir).curated("orders"))
+
+
+# --- keeping tables current ---------------------------------------------------
+
+def upsert_fact_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge every passing raw order version, in arrival order, into the loaded fact_orders.
+
+    The extract's rows are applied as successive changes: per order_id the
+    version arriving last replaces the loaded row, and new order ids are
+    inserted.
+    """
+    star = Star.from_raw(spark, raw_dir)
+    raw = read_raw(spark, raw_dir, "orders").select(
+        "*", F.col("_metadata.file_path").alias("arrival_file"), F.col("_metadata.row_index").alias("arrival_row")
+    )
+    versions = history.order_versions(raw, ["arrival_file", "arrival_row"])
+    return history.upsert_order_versions(star.table("fact_orders"), versions, ["arrival_file", "arrival_row"])
+
+
+def customer_history_type2(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A type-2 history of customer email and country, opened from today's curated snapshot."""
+    snapshot = Star.from_raw(spark, raw_dir).curated("customers")
+    return history.apply_customer_snapshot(None, snapshot, F.current_date())
+
+
+# --- streams ------------------------------------------------------------------
+
+def _stream_twice(run, spark: SparkSession, raw_dir: str, lake) -> None:
+    # The second start resumes from the checkpoint and must add nothing.
+    run(spark, raw_dir, lake)
+    run(spark, raw_dir, lake)
+
+
+def stream_events_to_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stream arriving raw events into fact_events exactly once; returns the table rows."""
+    lake = new_lake(spark, "stream_fact")
+    _stream_twice(event_streams.stream_events_to_fact, spark, raw_dir, lake)
+    return event_streams.fact_events_from_stream(spark, lake)
+
+
+def stream_hourly_event_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stream hourly event counts per type; returns the final counts."""
+    lake = new_lake(spark, "stream_hourly")
+    _stream_twice(event_streams.stream_hourly_event_counts, spark, raw_dir, lake)
+    return event_streams.hourly_event_counts(spark, lake)
+
+
+def stream_daily_purchase_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stream daily purchase counts and amounts; returns the final totals."""
+    lake = new_lake(spark, "stream_purchases")
+    _stream_twice(event_streams.stream_daily_purchase_revenue, spark, raw_dir, lake)
+    return event_streams.daily_purchase_revenue(spark, lake)
+
+
+def stream_session_windows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stream session activity windows; returns the final windows."""
+    lake = new_lake(spark, "stream_sessions")
+    _stream_twice(event_streams.stream_session_windows, spark, raw_dir, lake)
+    return event_streams.session_windows(spark, lake)
+
+
+def stream_high_rate_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stream per-session hourly counts; returns sessions with 500 or more events in an hour."""
+    lake = new_lake(spark, "stream_rates")
+    _stream_twice(event_streams.stream_high_rate_sessions, spark, raw_dir, lake)
+    return event_streams.high_rate_sessions(spark, lake)
+
+
+def stream_late_event_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stream events and report those over an hour behind the latest time seen before."""
+    lake = new_lake(spark, "stream_late")
+    _stream_twice(event_streams.stream_late_event_report, spark, raw_dir, lake)
+    return event_streams.late_events(spark, lake)
+
+
+def stream_orders_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stream raw order changes into fact_orders, newest version winning; returns the table rows."""
+    lake = new_lake(spark, "stream_orders")
+    _stream_twice(order_streams.stream_order_versions, spark, raw_dir, lake)
+    return order_streams.orders_after_changes(spark, lake)
+
+
+# --- models -------------------------------------------------------------------
+
+def customer_segments_kmeans(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Five customer segments from recency, frequency and spend."""
+    return learning.customer_segments_kmeans(_orders(spark, raw_dir))
+
+
+def rating_from_review_text(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Held-out review ratings predicted from review text."""
+    return learning.rating_from_review_text(Star.from_raw(spark, raw_dir).table("fact_reviews"))
+
+
+def purchase_propensity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Held-out sessions scored for purchase from their first three events."""
+    return learning.purchase_propensity(_events(spark, raw_dir))
+
+
+def product_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ten unreviewed products per reviewing customer."""
+    star = Star.from_raw(spark, raw_dir)
+    return learning.product_recommendations(star.table("fact_reviews"), star.table("fact_orders"))

@@ -47,9 +47,13 @@ class FittedLoad:
     rejects: DataFrame
 
 
-def fit_to_schema(df: DataFrame, schema: StructType) -> FittedLoad:
-    """Select ``df``'s columns by name into ``schema``'s order and types, splitting off misfits."""
-    mapping = match_columns(df.columns, schema)
+def fit_to_schema(df: DataFrame, schema: StructType, carry: tuple[str, ...] = ()) -> FittedLoad:
+    """Select ``df``'s columns by name into ``schema``'s order and types, splitting off misfits.
+
+    ``carry`` names extra columns kept after the table's columns, such as an
+    arrival position used to order versions of a row.
+    """
+    mapping = match_columns([c for c in df.columns if c not in carry], schema)
     values: list[Column] = []
     misfits: list[Column] = []
     for field in schema.fields:
@@ -64,6 +68,7 @@ def fit_to_schema(df: DataFrame, schema: StructType) -> FittedLoad:
             misfits.append(F.when(decimal_misfit(c, dtype), F.lit(field.name)))
         else:
             values.append(c.cast(field.dataType).alias(field.name))
+    values += [F.col(c) for c in carry]
     if not misfits:
         rows = df.select(values)
         return FittedLoad(rows, rows.withColumn(REJECT_REASON, F.lit(None).cast("string")).limit(0))
