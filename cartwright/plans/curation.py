@@ -305,26 +305,44 @@ _SQL_CONVERSIONS: dict[str, dict[str, Callable[[str], str]]] = {
                "payment": _sql_lower, "discount_pct": _sql_int, "amount_usd": _sql_double},
 }
 
-_SQL_KEEP: dict[str, str] = {
-    "customers": "TRUE",
-    "products": "price_usd >= 0 AND cost_usd >= 0 AND margin_usd >= 0",
-    "orders": "subtotal_usd >= 0 AND total_usd >= 0 AND discount_pct BETWEEN 0 AND 100 AND order_time IS NOT NULL",
-    "order_items": "quantity >= 1 AND unit_price_usd >= 0 AND line_total_usd >= 0",
-    "sessions": "start_time IS NOT NULL",
-    "reviews": "rating BETWEEN 1 AND 5",
-    "events": "event_timestamp IS NOT NULL",
+# Keep rules in SQL, per entity and tested column; ``{v}`` is the converted value.
+SQL_RULES: dict[str, dict[str, str]] = {
+    "customers": {},
+    "products": {"price_usd": "{v} >= 0", "cost_usd": "{v} >= 0", "margin_usd": "{v} >= 0"},
+    "orders": {
+        "subtotal_usd": "{v} >= 0",
+        "total_usd": "{v} >= 0",
+        "discount_pct": "{v} BETWEEN 0 AND 100",
+        "order_time": "{v} IS NOT NULL",
+    },
+    "order_items": {"quantity": "{v} >= 1", "unit_price_usd": "{v} >= 0", "line_total_usd": "{v} >= 0"},
+    "sessions": {"start_time": "{v} IS NOT NULL"},
+    "reviews": {"rating": "{v} BETWEEN 1 AND 5"},
+    "events": {"event_timestamp": "{v} IS NOT NULL"},
 }
 
 
+def sql_conversion(entity: str, column: str) -> str:
+    """The SQL expression converting a raw column as curation does."""
+    return _SQL_CONVERSIONS[entity][column](column)
+
+
+def sql_rule_fails(entity: str, column: str) -> str:
+    """SQL predicate: the raw row fails the keep rule on ``column`` (NULL fails)."""
+    test = SQL_RULES[entity][column].format(v=f"({sql_conversion(entity, column)})")
+    return f"NOT coalesce({test}, FALSE)"
+
+
 def _curated_sql(entity: str) -> str:
     spec = SPECS[entity]
     conv = _SQL_CONVERSIONS[entity]
     select = ", ".join(f"{conv[c](c)} AS {c}" for c in spec.columns)
     required = " AND ".join(f"{c} IS NOT NULL" for c in spec.required)
     order = ", ".join(f"{c} ASC NULLS LAST" for c in spec.columns if c not in spec.key)
+    keep_sql = " AND ".join(t.format(v=c) for c, t in SQL_RULES[entity].items()) or "TRUE"
     return (
         f"SELECT * FROM (SELECT {select} FROM raw_{entity} WHERE {required}) "
-        f"WHERE {_SQL_KEEP[entity]} "
+        f"WHERE {keep_sql} "
         f"QUALIFY row_number() OVER (PARTITION BY {', '.join(spec.key)} ORDER BY {order}) = 1"
     )
 

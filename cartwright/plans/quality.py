@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cartwright.plans.curation import SPECS
+from cartwright.plans.curation import SPECS, sql_conversion, sql_rule_fails
 from cartwright.schemas import CURATED_SCHEMAS, ENTITIES, KEYS, RAW_COLUMNS, raw_table_name
 from cartwright.sources.raw import read_raw
 
@@ -200,3 +200,58 @@ DUPLICATE_KEY_REPORT_SQL = _sql_union(
         for e in ENTITIES
     ]
 )
+
+# Unicode white space for DuckDB's regular expressions: RE2's \s lacks the
+# vertical tab, and \p{Z} covers the space, line and paragraph separators.
+_SQL_BLANK = r"^[\s\x{0B}\p{Z}\x{85}]*$"
+
+NULL_PROFILE_SQL = _sql_union(
+    [
+        f"SELECT '{raw_table_name(e)}' AS table_name, '{c}' AS column_name, COUNT(*) AS rows, "
+        f"COUNT(*) FILTER (WHERE {c} IS NULL) AS null_rows, "
+        f"COUNT(*) FILTER (WHERE regexp_matches({c}, '{_SQL_BLANK}')) AS blank_rows, "
+        f"COUNT(DISTINCT {c}) AS distinct_values FROM {raw_table_name(e)}"
+        for e in ENTITIES
+        for c in RAW_COLUMNS[e]
+    ]
+)
+
+REJECTED_ROWS_BY_RULE_SQL = _sql_union(
+    [
+        f"SELECT '{e}' AS entity, 'required:{c}' AS rule, COUNT(*) FILTER (WHERE {c} IS NULL) AS failed_rows "
+        f"FROM {raw_table_name(e)}"
+        for e in ENTITIES
+        for c in SPECS[e].required
+    ]
+    + [
+        f"SELECT '{e}' AS entity, 'keep:{r.column}' AS rule, "
+        f"COUNT(*) FILTER (WHERE {sql_rule_fails(e, r.column)}) AS failed_rows FROM {raw_table_name(e)}"
+        for e in ENTITIES
+        for r in SPECS[e].keep
+    ]
+)
+
+UNPARSEABLE_VALUE_COUNTS_SQL = _sql_union(
+    [
+        f"SELECT '{e}' AS entity, '{c}' AS column_name, COUNT({c}) AS present_rows, "
+        f"COUNT(*) FILTER (WHERE {c} IS NOT NULL AND ({sql_conversion(e, c)}) IS NULL) AS failed_rows "
+        f"FROM {raw_table_name(e)}"
+        for e in ENTITIES
+        for c in typed_columns(e)
+    ]
+)
+
+_QUARANTINE_TESTS = {
+    "missing_order_id": "order_id IS NULL",
+    "missing_customer_id": "customer_id IS NULL",
+    "bad_order_time": sql_rule_fails("orders", "order_time"),
+    "bad_discount": sql_rule_fails("orders", "discount_pct"),
+    "bad_subtotal": sql_rule_fails("orders", "subtotal_usd"),
+    "bad_total": sql_rule_fails("orders", "total_usd"),
+}
+
+QUARANTINE_BAD_ORDERS_SQL = (
+    f"SELECT * FROM (SELECT {', '.join(RAW_COLUMNS['orders'])}, CASE "
+    + " ".join(f"WHEN {_QUARANTINE_TESTS[r]} THEN '{r}'" for r in ORDER_QUARANTINE_REASONS)
+    + " END AS reason FROM raw_orders) WHERE reason IS NOT NULL"
+)
