@@ -220,6 +220,16 @@ def keep(df: DataFrame, spec: CurationSpec) -> DataFrame:
     return df.filter(_all([r.passes() for r in spec.keep]))
 
 
+def curated_rows_static(raw: DataFrame, entity: str) -> DataFrame:
+    """Require, convert and keep without deduplication, carrying any columns not named by the entity."""
+    spec = SPECS[entity]
+    extra = [c for c in raw.columns if c not in spec.columns]
+    rows = require(raw, spec.required).select(
+        *[spec.conversions[c](F.col(c)).alias(c) for c in spec.columns], *extra
+    )
+    return keep(rows, spec)
+
+
 def curate(raw: DataFrame, entity: str) -> DataFrame:
     """Require, convert, keep and dedup one raw extract (every column text)."""
     spec = SPECS[entity]

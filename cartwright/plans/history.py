@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.load import fit_to_schema
-from cartwright.plans.curation import SPECS, keep, require
-from cartwright.schemas import TABLE_SCHEMAS
+from cartwright.plans.curation import curated_rows_static
+from cartwright.schemas import RAW_COLUMNS, TABLE_SCHEMAS
 
 
 def newest_per_key(changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -41,13 +41,7 @@ def order_versions(raw_orders: DataFrame, position: Sequence[str]) -> DataFrame:
 
     Rows holding a value the table cannot store are left out, as a load would.
     """
-    spec = SPECS["orders"]
-    typed = keep(
-        require(raw_orders, spec.required).select(
-            *[spec.conversions[c](F.col(c)).alias(c) for c in spec.columns], *position
-        ),
-        spec,
-    )
+    typed = curated_rows_static(raw_orders.select(*RAW_COLUMNS["orders"], *position), "orders")
     return fit_to_schema(typed, TABLE_SCHEMAS["fact_orders"], tuple(position)).rows
 
 
