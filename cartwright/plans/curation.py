@@ -220,7 +220,7 @@ def keep(df: DataFrame, spec: CurationSpec) -> DataFrame:
     return df.filter(_all([r.passes() for r in spec.keep]))
 
 
-def curated_rows_static(raw: DataFrame, entity: str) -> DataFrame:
+def checked_rows(raw: DataFrame, entity: str) -> DataFrame:
     """Require, convert and keep without deduplication, carrying any columns not named by the entity."""
     spec = SPECS[entity]
     extra = [c for c in raw.columns if c not in spec.columns]

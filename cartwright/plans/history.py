@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.load import fit_to_schema
-from cartwright.plans.curation import curated_rows_static
+from cartwright.plans.curation import checked_rows
 from cartwright.schemas import RAW_COLUMNS, TABLE_SCHEMAS
 
 
@@ -41,7 +41,7 @@ def order_versions(raw_orders: DataFrame, position: Sequence[str]) -> DataFrame:
 
     Rows holding a value the table cannot store are left out, as a load would.
     """
-    typed = curated_rows_static(raw_orders.select(*RAW_COLUMNS["orders"], *position), "orders")
+    typed = checked_rows(raw_orders.select(*RAW_COLUMNS["orders"], *position), "orders")
     return fit_to_schema(typed, TABLE_SCHEMAS["fact_orders"], tuple(position)).rows
 
 

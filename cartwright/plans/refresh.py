@@ -144,3 +144,9 @@ def full_refresh(
         null_customer_key=spark.read.parquet(lake.output("check_null_customer_key")),
         order_totals=spark.read.parquet(lake.output("check_order_totals")),
     )
+
+
+# DuckDB statement for the row counts a refresh reports, over views named like the loaded tables.
+REFRESH_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}" for t in TABLES
+)

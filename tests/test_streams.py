@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cartwright.operators.sequence import gap_sessions
-from cartwright.plans.curation import curated_rows_static
+from cartwright.plans.curation import checked_rows
 from cartwright.sources.lake import new_lake
 from cartwright.streaming import events as streams
 from cartwright.streaming import orders as order_streams
@@ -61,7 +61,7 @@ def _first_arrival_events(spark, paths):
     raw = frames[0]
     for f in frames[1:]:
         raw = raw.unionByName(f)
-    rows = curated_rows_static(raw, "events")
+    rows = checked_rows(raw, "events")
     first = Window.partitionBy("event_id").orderBy("__f", "__r")
     return rows.withColumn("__n", F.row_number().over(first)).filter("__n = 1").drop("__n")
 
@@ -151,7 +151,7 @@ def test_orders_upsert_newest_version_wins(spark, arrivals):
     raw = frames[0]
     for f in frames[1:]:
         raw = raw.unionByName(f)
-    versions = curated_rows_static(raw, "orders").filter(
+    versions = checked_rows(raw, "orders").filter(
         F.col("subtotal_usd").try_cast("decimal(10,2)").isNotNull() & F.col("total_usd").try_cast("decimal(10,2)").isNotNull())
     last = Window.partitionBy("order_id").orderBy(F.col("__f").desc(), F.col("__r").desc())
     want = {r["order_id"]: r for r in versions.withColumn("__n", F.row_number().over(last)).filter("__n = 1").collect()}
