@@ -15,6 +15,7 @@ tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -33,14 +34,20 @@ CHECKS_STEP = "checks"
 VIEWS_STEP = "views"
 
 
+def refresh_phases() -> list[list[str]]:
+    """Step names by phase; steps of one phase are independent of each other."""
+    return [
+        [f"curate:{e}" for e in ENTITIES],
+        [f"replace:{t}" for t in TABLES],
+        [f"load:{t}" for t in TABLES],
+        [CHECKS_STEP],
+        [VIEWS_STEP],
+    ]
+
+
 def refresh_steps() -> list[str]:
     """Step names in execution order."""
-    return (
-        [f"curate:{e}" for e in ENTITIES]
-        + [f"replace:{t}" for t in TABLES]
-        + [f"load:{t}" for t in TABLES]
-        + [CHECKS_STEP, VIEWS_STEP]
-    )
+    return [step for phase in refresh_phases() for step in phase]
 
 
 class RefreshStopped(RuntimeError):
@@ -57,15 +64,20 @@ class RefreshResult:
 def completed_steps(spark: SparkSession, lake: Lake, run: str) -> set[str]:
     """Steps recorded as finished for ``run`` (a set bounded by the number of steps)."""
     try:
-        rows = spark.read.parquet(lake.progress(run)).select("step").distinct().collect()
+        rows = spark.read.parquet(f"{lake.progress(run)}/*").select("step").distinct().collect()
     except AnalysisException:
         return set()
     return {r["step"] for r in rows}
 
 
 def record_step(spark: SparkSession, lake: Lake, run: str, step: str) -> None:
-    """Append ``step`` to the run's progress log once its work is committed."""
-    spark.createDataFrame([(step,)], "step string").coalesce(1).write.mode("append").parquet(lake.progress(run))
+    """Record ``step`` as finished once its work is committed.
+
+    Each step gets its own marker folder, so steps finishing at the same time
+    never share a write in progress.
+    """
+    marker = f"{lake.progress(run)}/{step.replace(':', '-')}"
+    spark.createDataFrame([(step,)], "step string").coalesce(1).write.mode("overwrite").parquet(marker)
 
 
 DAILY_REVENUE_VIEW = "SELECT CAST(order_time AS DATE) AS order_date, SUM(total_usd) AS revenue FROM {db}.fact_orders GROUP BY 1"
@@ -124,21 +136,35 @@ def full_refresh(
     run: str = "refresh",
     resume: bool = True,
     stop_after: str | None = None,
+    parallel: int = 4,
 ) -> RefreshResult:
     """Run (or resume) a refresh of ``lake`` from the extracts in ``raw_dir``.
 
     ``resume`` skips steps already recorded for ``run``; ``stop_after`` stops
-    the run right after the named step is recorded, as an interruption would.
+    the run once the phase holding the named step is recorded, as an
+    interruption would. The independent steps of a phase (the seven
+    curations, replacements or loads) are submitted as concurrent Spark jobs,
+    up to ``parallel`` at a time, so small tables do not leave the cluster
+    idle while large ones run.
     """
     prepare_database(spark, lake)
     done = completed_steps(spark, lake, run) if resume else set()
-    for step in refresh_steps():
-        if step in done:
-            continue
+
+    def run_one(step: str) -> None:
         _run_step(spark, raw_dir, lake, step)
         record_step(spark, lake, run, step)
-        if step == stop_after:
-            raise RefreshStopped(step)
+
+    for phase in refresh_phases():
+        todo = [s for s in phase if s not in done]
+        if len(todo) > 1 and parallel > 1:
+            with ThreadPoolExecutor(max_workers=min(parallel, len(todo))) as pool:
+                for future in [pool.submit(run_one, s) for s in todo]:
+                    future.result()
+        else:
+            for step in todo:
+                run_one(step)
+        if stop_after in phase:
+            raise RefreshStopped(stop_after)
     return RefreshResult(
         row_counts=table_row_counts(spark, lake),
         null_customer_key=spark.read.parquet(lake.output("check_null_customer_key")),
