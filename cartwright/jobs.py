@@ -347,6 +347,12 @@ def revenue_moving_average_7d(spark: SparkSession, raw_dir: str) -> DataFrame:
     return revenue.revenue_moving_average_7d(_orders(spark, raw_dir))
 
 
+def basket_size_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders and revenue per number of distinct products on the order."""
+    star = Star.from_raw(spark, raw_dir)
+    return revenue.basket_size_distribution(star.table("fact_orders"), star.table("fact_order_items"))
+
+
 # --- customers ----------------------------------------------------------------
 
 def customer_order_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -438,6 +444,12 @@ def sessions_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
     return clickstream.sessions_by_channel(Star.from_raw(spark, raw_dir).table("fact_sessions"))
 
 
+def session_conversion_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of sessions with a purchase per device and traffic source."""
+    star = Star.from_raw(spark, raw_dir)
+    return clickstream.session_conversion_by_channel(star.table("fact_sessions"), star.table("fact_events"))
+
+
 def hourly_traffic_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Events per weekday and hour."""
     return clickstream.hourly_traffic_profile(_events(spark, raw_dir))

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwright.sources.lake import shared_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -23,6 +25,7 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     ``order`` must be a total order (end it with a unique column) for the
     positions to be repeatable.
     """
+    shared_root(df.sparkSession)  # the checkpoint below needs the shared folder registered
     sorted_rows = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
     sorted_rows = sorted_rows.withColumn("__part", F.shiftright("__mid", 33)).checkpoint(eager=True)
     counts = sorted_rows.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))

@@ -175,7 +175,38 @@ def last_touch_attribution(orders: DataFrame, sessions: DataFrame, hours: int =
     return matched.select("order_id", "session_id", "session_source", "session_device")
 
 
+def session_conversion_by_channel(sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """Per (device, source) of the loaded sessions: sessions, those with a purchase event, and their share.
+
+    Events are reduced to one purchase flag per session before the join, so a
+    crawler session's many events cost one row per task.
+    """
+    bought = events.groupBy("session_id").agg(
+        F.max((F.col("event_type") == PURCHASE).cast("int")).alias("bought")
+    )
+    return (
+        sessions.select("session_id", "device", "source")
+        .join(bought, "session_id", "left")
+        .groupBy("device", "source")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count(F.when(F.col("bought") == 1, 1)).alias("converted"),
+        )
+        .withColumn("conversion_rate", F.col("converted") / F.col("sessions"))
+    )
+
+
 # DuckDB statements over views named like the loaded tables.
+SESSION_CONVERSION_BY_CHANNEL_SQL = """
+SELECT s.device, s.source, COUNT(*) AS sessions,
+       COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM fact_events e
+                                      WHERE e.session_id = s.session_id AND e.event_type = 'purchase')) AS converted,
+       COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM fact_events e
+                                      WHERE e.session_id = s.session_id AND e.event_type = 'purchase'))
+         / COUNT(*) AS conversion_rate
+FROM fact_sessions s GROUP BY 1, 2
+"""
+
 SESSION_EVENT_SUMMARY_SQL = """
 SELECT session_id, COUNT(*) AS events, MIN(event_timestamp) AS first_event_time,
        MAX(event_timestamp) AS last_event_time,

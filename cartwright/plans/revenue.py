@@ -147,8 +147,30 @@ def revenue_moving_average_7d(orders: DataFrame) -> DataFrame:
     return days.withColumn("avg_7d", (F.sum("revenue").over(week) / F.lit(7)).cast("double"))
 
 
+def basket_size_distribution(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per number of distinct products on an order: orders, revenue and average order value.
+
+    Lines are counted per order first; orders without lines form size 0.
+    """
+    sizes = items.groupBy("order_id").agg(F.countDistinct("product_id").alias("basket_size"))
+    return _with_average(
+        orders.select("order_id", "total_usd")
+        .join(sizes, "order_id", "left")
+        .groupBy(F.coalesce("basket_size", F.lit(0)).cast("int").alias("basket_size"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_usd").alias("revenue"))
+    )
+
+
 # DuckDB statements for the same reports, over views named like the loaded
 # tables (fact_orders, fact_order_items, dim_products).
+BASKET_SIZE_DISTRIBUTION_SQL = """
+SELECT CAST(coalesce(n, 0) AS INTEGER) AS basket_size, COUNT(*) AS orders, SUM(total_usd) AS revenue,
+       CAST(SUM(total_usd) AS DOUBLE) / COUNT(*) AS avg_order_value
+FROM fact_orders o LEFT JOIN (SELECT order_id, COUNT(DISTINCT product_id) AS n FROM fact_order_items GROUP BY 1) i
+  ON o.order_id = i.order_id
+GROUP BY 1
+"""
+
 DAILY_REVENUE_SQL = """
 SELECT CAST(order_time AS DATE) AS order_date, SUM(total_usd) AS revenue
 FROM fact_orders GROUP BY 1

@@ -96,6 +96,10 @@ CASES = {
     "frequently_bought_together": (
         jobs.frequently_bought_together, over_raw_extracts(reviews.FREQUENTLY_BOUGHT_TOGETHER_SQL)),
     "low_rated_best_sellers": (jobs.low_rated_best_sellers, over_raw_extracts(reviews.LOW_RATED_BEST_SELLERS_SQL)),
+    "session_conversion_by_channel": (
+        jobs.session_conversion_by_channel, over_raw_extracts(clickstream.SESSION_CONVERSION_BY_CHANNEL_SQL)),
+    "basket_size_distribution": (
+        jobs.basket_size_distribution, over_raw_extracts(revenue.BASKET_SIZE_DISTRIBUTION_SQL)),
     "null_profile": (jobs.null_profile, quality.NULL_PROFILE_SQL),
     "rejected_rows_by_rule": (jobs.rejected_rows_by_rule, quality.REJECTED_ROWS_BY_RULE_SQL),
     "unparseable_value_counts": (jobs.unparseable_value_counts, quality.UNPARSEABLE_VALUE_COUNTS_SQL),
