@@ -37,9 +37,8 @@ def spark_rows(df):
 
 
 def duck_rows(con, sql):
-    frame = con.execute(sql).df().astype(object)
-    frame = frame.where(frame.notna(), None)
-    return _sorted(tuple(_norm(x) for x in r) for r in frame.itertuples(index=False))
+    # Plain Python rows keep NaN apart from NULL, which a pandas frame would merge.
+    return _sorted(tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall())
 
 
 def assert_same_rows(df, con, sql):
