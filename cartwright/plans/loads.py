@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwright.operators.load import FittedLoad, fit_to_schema
-from cartwright.schemas import ENTITY_OF_TABLE, TABLE_SCHEMAS
+from cartwright.schemas import BUCKET_KEYS, ENTITY_OF_TABLE, TABLE_SCHEMAS
 from cartwright.sources.lake import Lake
 from cartwright.sources.tables import append_rows, ensure_database, replace_table, write_parquet_overwrite
 
@@ -32,7 +32,7 @@ def prepare_database(spark: SparkSession, lake: Lake) -> None:
 def replace_star_table(spark: SparkSession, lake: Lake, table: str) -> None:
     """Create ``table`` empty with its fixed schema, dropping any earlier one."""
     prepare_database(spark, lake)
-    replace_table(spark, lake.table(table), TABLE_SCHEMAS[table])
+    replace_table(spark, lake.table(table), TABLE_SCHEMAS[table], BUCKET_KEYS.get(table, ()), lake.buckets)
 
 
 def append_load(spark: SparkSession, lake: Lake, table: str, curated: DataFrame | None = None) -> DataFrame:

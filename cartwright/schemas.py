@@ -144,6 +144,17 @@ TABLE_OF_ENTITY: dict[str, str] = {
 }
 ENTITY_OF_TABLE: dict[str, str] = {t: e for e, t in TABLE_OF_ENTITY.items()}
 
+# Join keys on which a lake may bucket its fact tables, so that joins and
+# per-key aggregations between them need no shuffle. Events are left out: a
+# crawler session holding a tenth of all events would make one bucket (and
+# every task reading it) that large.
+BUCKET_KEYS: dict[str, tuple[str, ...]] = {
+    "fact_orders": ("order_id",),
+    "fact_order_items": ("order_id",),
+    "fact_reviews": ("order_id",),
+    "fact_sessions": ("session_id",),
+}
+
 # Tables in the order a full refresh loads and reports them.
 TABLES: tuple[str, ...] = (
     "dim_customers", "dim_products", "fact_orders", "fact_order_items",

@@ -36,10 +36,16 @@ def shared_root(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class Lake:
-    """Folder layout and database name of one pipeline deployment."""
+    """Folder layout and database name of one pipeline deployment.
+
+    ``buckets``, when set, buckets the fact tables on their join keys into
+    that many buckets (choose it from the data volume, e.g. one bucket per
+    few hundred megabytes of the largest bucketed table).
+    """
 
     root: str
     database: str
+    buckets: int | None = None
 
     def curated(self, entity: str) -> str:
         return f"{self.root}/curated/{entity}"
@@ -68,7 +74,7 @@ class Lake:
         return f"{self.database}.{name}"
 
 
-def new_lake(spark: SparkSession, label: str = "run") -> Lake:
+def new_lake(spark: SparkSession, label: str = "run", buckets: int | None = None) -> Lake:
     """A fresh, empty lake under the session's shared folder with its own database."""
     token = uuid.uuid4().hex[:12]
-    return Lake(root=f"{shared_root(spark)}/{label}-{token}", database=f"{label}_{token}")
+    return Lake(root=f"{shared_root(spark)}/{label}-{token}", database=f"{label}_{token}", buckets=buckets)

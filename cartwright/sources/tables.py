@@ -26,14 +26,26 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
-def replace_table(spark: SparkSession, qualified: str, schema: StructType) -> None:
+def replace_table(
+    spark: SparkSession,
+    qualified: str,
+    schema: StructType,
+    bucket_by: tuple[str, ...] = (),
+    buckets: int | None = None,
+) -> None:
     """Create an empty Parquet table with a fixed schema, discarding any earlier one.
 
     Spark's session catalog has no ``CREATE OR REPLACE`` for file tables, so
-    the table is dropped and created again; only this table is touched.
+    the table is dropped and created again; only this table is touched. With
+    ``bucket_by`` and ``buckets`` the table is hash-bucketed on those columns:
+    tables bucketed alike on a join key are joined and grouped on it without
+    a shuffle.
     """
+    clustered = ""
+    if bucket_by and buckets:
+        clustered = f" CLUSTERED BY ({', '.join(f'`{c}`' for c in bucket_by)}) INTO {int(buckets)} BUCKETS"
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.sql(f"CREATE TABLE {qualified} ({schema_ddl(schema)}) USING parquet")
+    spark.sql(f"CREATE TABLE {qualified} ({schema_ddl(schema)}) USING parquet{clustered}")
 
 
 def append_rows(df: DataFrame, qualified: str) -> None:

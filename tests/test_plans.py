@@ -40,3 +40,25 @@ def test_report_over_loaded_table_reads_only_its_columns(spark, sf001):
     full_refresh(spark, sf001, lake)
     plan = plan_text(daily_revenue(Star.from_lake(spark, lake).table("fact_orders")))
     assert "ReadSchema: struct<order_time:timestamp_ntz,total_usd:decimal(10,2)>" in plan
+
+
+def test_bucketed_fact_tables_join_and_group_without_shuffle(spark, sf001):
+    from cartwright.plans import checks
+    from cartwright.plans.refresh import full_refresh
+    from cartwright.plans.star import Star
+    from cartwright.sources.lake import new_lake
+
+    lake = new_lake(spark, "t_buckets", buckets=8)
+    full_refresh(spark, sf001, lake)
+    star = Star.from_lake(spark, lake)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # force the sort-merge join a large table gets
+    try:
+        result = checks.check_order_totals(star.table("fact_orders"), star.table("fact_order_items"))
+        plan = plan_text(result)
+        expected = checks.check_order_totals(
+            Star.from_raw(spark, sf001).table("fact_orders"), Star.from_raw(spark, sf001).table("fact_order_items"))
+        assert "Exchange hashpartitioning" not in plan
+        assert sorted(map(tuple, result.collect())) == sorted(map(tuple, expected.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
