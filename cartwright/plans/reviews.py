@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.functions.convert import calendar_month
+from cartwright.operators.cooccurrence import pair_counts
 from cartwright.operators.sequence import epoch_seconds
 from cartwright.plans.revenue import ranked, top_products_revenue
+from cartwright.sources.lake import shared_root
 
 # A word is a maximal run of characters outside Unicode white space.
 WORD = r"[^\p{IsWhite_Space}]+"
@@ -92,23 +94,22 @@ def frequently_bought_together(items: DataFrame, min_baskets: int = 5) -> DataFr
     """Product pairs found together in at least ``min_baskets`` orders, with support and confidences.
 
     A pair can only reach ``min_baskets`` if both products do, so products in
-    fewer baskets are pruned before pairing. Pairs are formed by joining the
-    pruned lines with themselves on the order; adaptive execution splits a
-    very large basket's share of that join across tasks, and pair counts are
-    partially aggregated before their shuffle.
+    fewer baskets are pruned before pairing. Pair counts come from
+    ``operators.cooccurrence.pair_counts``, which pairs lines inside small
+    baskets only and counts large baskets block by block, so no basket's
+    pairs are ever emitted as rows in one group.
     """
-    baskets = items.select("order_id", "product_id").distinct()
+    shared_root(items.sparkSession)
+    # Baskets feed several branches below; checkpointing them to the shared
+    # folder computes the lines once instead of once per branch.
+    baskets = items.select("order_id", "product_id").distinct().checkpoint(eager=True)
     orders = baskets.agg(F.countDistinct("order_id")).scalar()
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
     frequent = per_product.filter(F.col("baskets") >= min_baskets)
     kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
     pairs = (
-        a.join(b, "order_id", "inner")
-        .filter(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("together"))
+        pair_counts(kept, "order_id", "product_id")
+        .withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"})
         .filter(F.col("together") >= min_baskets)
     )
     count_a = frequent.select(F.col("product_id").alias("product_a"), F.col("baskets").alias("baskets_a"))

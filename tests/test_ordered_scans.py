@@ -112,3 +112,33 @@ def test_global_position_matches_row_number(spark):
     got = {r["id"]: r["p"] for r in with_global_position(df, [F.col("v").desc(), F.col("id")], "p").collect()}
     ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert got == {rid: i + 1 for i, (rid, _) in enumerate(ordered)}
+
+
+@pytest.mark.parametrize("small_limit,block", [(64, 2048), (3, 4), (1, 3)])
+def test_pair_counts_match_brute_force(spark, small_limit, block):
+    from itertools import combinations
+
+    from cartwright.operators.cooccurrence import pair_counts
+
+    rnd = random.Random(8)
+    rows = []
+    for g in range(120):  # many small baskets
+        for p in rnd.sample(range(30), rnd.randint(1, 4)):
+            rows.append((f"g{g:03d}", f"p{p:02d}"))
+    rows += [("giant", f"p{p:02d}") for p in range(0, 30, 1)]  # one basket with every product
+    rows += [("big", f"p{p:02d}") for p in range(5, 25)] + [("big", "p07")]  # a repeated line
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")  # baskets span Arrow batches
+    try:
+        df = spark.createDataFrame(rows, "g string, p string").repartition(5)
+        got = {(r[0], r[1]): r[2] for r in pair_counts(df, "g", "p", small_limit, block).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    baskets = {}
+    for g, p in rows:
+        baskets.setdefault(g, set()).add(p)
+    want = {}
+    for items in baskets.values():
+        for a, b in combinations(sorted(items), 2):
+            want[(a, b)] = want.get((a, b), 0) + 1
+    assert got == want
