@@ -62,10 +62,10 @@ def customer_rfm_scores(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("frequency"),
         F.sum("total_usd").alias("monetary"),
     )
-    reference = orders.agg(F.max(F.col("order_time").cast("date"))).scalar()
+    latest_date = orders.agg(F.max(F.col("order_time").cast("date"))).scalar()
     base = per_customer.select(
         "customer_id",
-        F.datediff(reference, F.col("last_date")).cast("int").alias("recency_days"),
+        F.datediff(latest_date, F.col("last_date")).cast("int").alias("recency_days"),
         "frequency",
         "monetary",
     )

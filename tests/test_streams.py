@@ -55,7 +55,7 @@ def _arrive(paths, landing, upto):
 
 
 def _first_arrival_events(spark, paths):
-    """Batch reference: curated events, first arriving copy per event_id."""
+    """Batch equivalent: curated events, first arriving copy per event_id."""
     frames = [spark.read.parquet(p).withColumn("__f", F.lit(i)).withColumn("__r", F.col("_metadata.row_index"))
               for i, p in enumerate(paths)]
     raw = frames[0]
@@ -87,22 +87,22 @@ def rows(df):
 
 
 def test_fact_events_hold_each_event_once(spark, event_runs):
-    lake, reference = event_runs
+    lake, batch_rows = event_runs
     got = streams.fact_events_from_stream(spark, lake)
     assert got.count() == got.select("event_id").distinct().count()
-    assert got.count() == reference.count()
+    assert got.count() == batch_rows.count()
 
 
 def test_hourly_counts(spark, event_runs):
-    lake, reference = event_runs
-    want = reference.groupBy(F.window("event_timestamp", "1 hour").start.alias("window_start"), "event_type").agg(
+    lake, batch_rows = event_runs
+    want = batch_rows.groupBy(F.window("event_timestamp", "1 hour").start.alias("window_start"), "event_type").agg(
         F.count(F.lit(1)).alias("events"))
     assert rows(streams.hourly_event_counts(spark, lake)) == rows(want)
 
 
 def test_daily_purchases(spark, event_runs):
-    lake, reference = event_runs
-    p = reference.filter(F.col("event_type") == "purchase")
+    lake, batch_rows = event_runs
+    p = batch_rows.filter(F.col("event_type") == "purchase")
     want = p.groupBy(F.col("event_timestamp").cast("date").alias("event_date")).agg(
         F.count(F.lit(1)).alias("purchases"),
         F.coalesce(F.sum(F.col("amount_usd").try_cast("decimal(10,2)")), F.lit(0).cast("decimal(20,2)")).alias("amount"))
@@ -110,15 +110,15 @@ def test_daily_purchases(spark, event_runs):
 
 
 def test_high_rate_sessions(spark, event_runs):
-    lake, reference = event_runs
-    want = reference.groupBy("session_id", F.window("event_timestamp", "1 hour").start.alias("window_start")).agg(
+    lake, batch_rows = event_runs
+    want = batch_rows.groupBy("session_id", F.window("event_timestamp", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("events")).filter("events >= 500")
     assert rows(streams.high_rate_sessions(spark, lake)) == rows(want)
 
 
 def test_session_windows_match_gap_sessions(spark, event_runs):
-    lake, reference = event_runs
-    want = gap_sessions(reference, "session_id", "event_timestamp", 1800).select(
+    lake, batch_rows = event_runs
+    want = gap_sessions(batch_rows, "session_id", "event_timestamp", 1800).select(
         "session_id", "visit_start", "visit_end", "events")
     assert rows(streams.session_windows(spark, lake)) == rows(want)
 
