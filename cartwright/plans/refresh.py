@@ -136,7 +136,7 @@ def full_refresh(
     run: str = "refresh",
     resume: bool = True,
     stop_after: str | None = None,
-    parallel: int = 4,
+    parallel: int = 8,
 ) -> RefreshResult:
     """Run (or resume) a refresh of ``lake`` from the extracts in ``raw_dir``.
 
