@@ -34,7 +34,7 @@ from cartwright.plans.star import Star
 from cartwright.schemas import ENTITY_OF_TABLE
 from cartwright.sources.lake import new_lake
 from cartwright.sources.raw import read_raw
-from cartwright.sources.tables import write_parquet_overwrite
+from cartwright.sources.tables import preview_table, write_parquet_overwrite
 from cartwright.streaming import events as event_streams
 from cartwright.streaming import loads as stream_loads
 from cartwright.streaming import orders as order_streams
@@ -169,7 +169,7 @@ def preview_loaded_table(spark: SparkSession, raw_dir: str) -> DataFrame:
     lake = new_lake(spark, "preview")
     run_curation(spark, raw_dir, lake, "orders")
     run_load(spark, lake, "fact_orders")
-    return spark.table(lake.table("fact_orders"))
+    return preview_table(spark, lake.table("fact_orders"))
 
 
 # --- full refresh -----------------------------------------------------------

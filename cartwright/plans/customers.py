@@ -275,3 +275,13 @@ SELECT country, COUNT(*) AS customers, COUNT(*) FILTER (WHERE marketing_opt_in)
        COUNT(*) FILTER (WHERE marketing_opt_in) / COUNT(*) AS opt_in_rate
 FROM dim_customers GROUP BY country
 """
+
+CUSTOMER_IDENTITY_BY_EMAIL_SQL = r"""
+SELECT email_key, list_sort(list(DISTINCT customer_id)) AS customer_ids,
+       CAST(COUNT(DISTINCT customer_id) AS INTEGER) AS group_size
+FROM (SELECT lower(regexp_replace(email, '^[\s\x{0B}\p{Z}\x{85}]+|[\s\x{0B}\p{Z}\x{85}]+$', '', 'g')) AS email_key,
+             customer_id
+      FROM curated_customers)
+WHERE email_key IS NOT NULL AND email_key <> '' AND customer_id IS NOT NULL
+GROUP BY email_key HAVING COUNT(DISTINCT customer_id) >= 2
+"""

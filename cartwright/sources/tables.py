@@ -56,3 +56,8 @@ def append_rows(df: DataFrame, qualified: str) -> None:
 def replace_view(spark: SparkSession, qualified: str, query: str) -> None:
     """Name a query over catalog tables; reading it always reflects the tables' current rows."""
     spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {query}")
+
+
+def preview_table(spark: SparkSession, qualified: str) -> DataFrame:
+    """A loaded table read back unchanged, for inspection."""
+    return spark.table(qualified)

@@ -73,6 +73,8 @@ CASES = {
     "order_gap_days": (jobs.order_gap_days, over_raw_extracts(customers.ORDER_GAP_DAYS_SQL)),
     "age_band_revenue": (jobs.age_band_revenue, over_raw_extracts(customers.AGE_BAND_REVENUE_SQL)),
     "opt_in_rate_by_country": (jobs.opt_in_rate_by_country, over_raw_extracts(customers.OPT_IN_RATE_BY_COUNTRY_SQL)),
+    "customer_identity_by_email": (
+        jobs.customer_identity_by_email, over_raw_extracts(customers.CUSTOMER_IDENTITY_BY_EMAIL_SQL)),
     "session_event_summary": (jobs.session_event_summary, over_raw_extracts(clickstream.SESSION_EVENT_SUMMARY_SQL)),
     "conversion_funnel_daily": (
         jobs.conversion_funnel_daily, over_raw_extracts(clickstream.CONVERSION_FUNNEL_DAILY_SQL)),
