@@ -12,7 +12,6 @@ cluster with a loaded star schema, call the report functions on
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from cartwright.plans import (
