@@ -144,3 +144,36 @@ def test_upsert_keeps_newest_version(spark):
     changes = spark.createDataFrame([("b", 20, 1), ("b", 21, 2), ("c", 30, 1)], "k string, v int, pos int")
     merged = history.upsert(current, history.newest_per_key(changes, ["k"], ["pos"]), ["k"])
     assert sorted(tuple(r) for r in merged.collect()) == [("a", 1), ("b", 21), ("c", 30)]
+
+
+def test_upsert_job_keeps_last_passing_version_in_file_order(spark, sf001, duck001):
+    from cartwright.plans.curation import CURATED_SQL, SPECS, SQL_RULES, sql_conversion
+    from cartwright.plans.loads import loaded_table_sql
+
+    from support import assert_same_rows
+
+    spec = SPECS["orders"]
+    select = ", ".join(f"{sql_conversion('orders', c)} AS {c}" for c in spec.columns)
+    keep = " AND ".join(t.format(v=c) for c, t in SQL_RULES["orders"].items())
+    fits = "TRY_CAST(CAST(subtotal_usd AS VARCHAR) AS DECIMAL(10,2)) IS NOT NULL AND " \
+           "TRY_CAST(CAST(total_usd AS VARCHAR) AS DECIMAL(10,2)) IS NOT NULL"
+    last_versions = (
+        f"SELECT * EXCLUDE (file_row_number) FROM (SELECT {select}, file_row_number FROM "
+        f"read_parquet('{sf001}/raw_orders.parquet', file_row_number = true) "
+        f"WHERE order_id IS NOT NULL AND customer_id IS NOT NULL) WHERE {keep} AND {fits} "
+        f"QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY file_row_number DESC) = 1"
+    )
+    sql = loaded_table_sql({**CURATED_SQL, "orders": last_versions})["fact_orders"]
+    assert_same_rows(jobs.upsert_fact_orders(spark, sf001), duck001, sql)
+
+
+def test_history_job_opens_one_version_per_customer(spark, sf001, star):
+    got = jobs.customer_history_type2(spark, sf001)
+    today = spark.sql("SELECT current_date()").first()[0]
+    rows = got.collect()
+    curated = {r["customer_id"]: r for r in star.curated("customers").collect()}
+    assert len(rows) == len(curated)
+    for r in rows:
+        c = curated[r["customer_id"]]
+        assert (r["email"], r["country"]) == (c["email"], c["country"])
+        assert (r["valid_from"], r["valid_to"], r["is_current"], r["version"]) == (today, None, True, 1)
