@@ -74,7 +74,8 @@ def test_gap_statistics_match_brute_force(spark, bucket):
     assert got == want
 
 
-def test_latest_before_matches_brute_force(spark):
+@pytest.mark.parametrize("bucket", [600, 3600, 86400])
+def test_latest_before_matches_brute_force(spark, bucket):
     rnd = random.Random(3)
     orders, sessions = [], []
     for i in range(400):
@@ -92,7 +93,8 @@ def test_latest_before_matches_brute_force(spark):
     o = spark.createDataFrame(orders, "order_id string, customer_id string, order_time timestamp_ntz")
     s = spark.createDataFrame(sessions, "customer_id string, session_id string, start_time timestamp_ntz")
     got = {r["order_id"]: r["session_id"] for r in
-           latest_before(o, s, "customer_id", "order_time", "start_time", "session_id").collect()}
+           latest_before(o, s, "customer_id", "order_time", "start_time", "session_id",
+                         bucket_seconds=bucket).collect()}
     want = {}
     for oid, who, t in orders:
         best = None
