@@ -237,14 +237,14 @@ def curate(raw: DataFrame, entity: str) -> DataFrame:
     return keep_first_per_key(rows, spec.key)
 
 
-def curate_extract(spark: SparkSession, raw_dir: str, entity: str) -> DataFrame:
+def curate_extract(spark: SparkSession, raw_dir: str, entity: str, fmt: str = "parquet") -> DataFrame:
     """The curated rows of an entity, computed lazily from its raw extract."""
-    return curate(read_raw(spark, raw_dir, entity), entity)
+    return curate(read_raw(spark, raw_dir, entity, fmt), entity)
 
 
-def run_curation(spark: SparkSession, raw_dir: str, lake: Lake, entity: str) -> DataFrame:
+def run_curation(spark: SparkSession, raw_dir: str, lake: Lake, entity: str, fmt: str = "parquet") -> DataFrame:
     """Curate an extract into the lake's curated folder (replacing it) and read the folder back."""
-    write_parquet_overwrite(curate_extract(spark, raw_dir, entity), lake.curated(entity))
+    write_parquet_overwrite(curate_extract(spark, raw_dir, entity, fmt), lake.curated(entity))
     return spark.read.parquet(lake.curated(entity))
 
 

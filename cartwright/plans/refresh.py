@@ -103,10 +103,10 @@ def _define_views(spark: SparkSession, lake: Lake) -> None:
     replace_view(spark, lake.table("top_products_revenue"), TOP_PRODUCTS_REVENUE_VIEW.format(db=lake.database))
 
 
-def _run_step(spark: SparkSession, raw_dir: str, lake: Lake, step: str) -> None:
+def _run_step(spark: SparkSession, raw_dir: str, lake: Lake, step: str, fmt: str) -> None:
     kind, _, name = step.partition(":")
     if kind == "curate":
-        run_curation(spark, raw_dir, lake, name)
+        run_curation(spark, raw_dir, lake, name, fmt)
     elif kind == "replace":
         replace_star_table(spark, lake, name)
     elif kind == "load":
@@ -137,9 +137,11 @@ def full_refresh(
     resume: bool = True,
     stop_after: str | None = None,
     parallel: int = 8,
+    fmt: str = "parquet",
 ) -> RefreshResult:
     """Run (or resume) a refresh of ``lake`` from the extracts in ``raw_dir``.
 
+    Extracts are ``raw_<entity>.<fmt>`` with ``fmt`` ``parquet`` or ``csv``.
     ``resume`` skips steps already recorded for ``run``; ``stop_after`` stops
     the run once the phase holding the named step is recorded, as an
     interruption would. The independent steps of a phase (the seven
@@ -151,7 +153,7 @@ def full_refresh(
     done = completed_steps(spark, lake, run) if resume else set()
 
     def run_one(step: str) -> None:
-        _run_step(spark, raw_dir, lake, step)
+        _run_step(spark, raw_dir, lake, step, fmt)
         record_step(spark, lake, run, step)
 
     for phase in refresh_phases():

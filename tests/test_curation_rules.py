@@ -202,3 +202,17 @@ def test_null_key_check_counts_raw_nulls(spark, raw_dir):
     raw = read_raw(spark, raw_dir, "customers", fmt="csv")
     assert checks.check_null_key(raw).first()[0] == 1
     assert checks.check_null_key(raw.filter(F.lit(False))).first()[0] == 0
+
+
+def test_full_refresh_from_csv_extracts(spark, raw_dir):
+    from cartwright.plans.refresh import full_refresh
+    from cartwright.sources.lake import new_lake
+
+    lake = new_lake(spark, "t_csv")
+    result = full_refresh(spark, raw_dir, lake, fmt="csv")
+    counts = {r["table_name"]: r["row_count"] for r in result.row_counts.collect()}
+    assert counts == {"dim_customers": 3, "dim_products": 3, "fact_orders": 6, "fact_order_items": 6,
+                      "fact_sessions": 2, "fact_reviews": 3, "fact_events": 2}
+    assert result.order_totals.count() == 3
+    assert sorted(tuple(r) for r in spark.table(lake.table("daily_revenue")).collect()) == [
+        (date(2025, 1, 31), Decimal("145.01")), (date(2025, 2, 1), Decimal("17.03"))]
