@@ -177,3 +177,20 @@ def test_history_job_opens_one_version_per_customer(spark, sf001, star):
         c = curated[r["customer_id"]]
         assert (r["email"], r["country"]) == (c["email"], c["country"])
         assert (r["valid_from"], r["valid_to"], r["is_current"], r["version"]) == (today, None, True, 1)
+
+
+def test_recommendations_fill_heavy_reviewers(spark):
+    # Made-up ratings: one customer reviewed most products, others a few.
+    rows = [("heavy", f"p{i:02d}", 4.0 + (i % 2)) for i in range(25)]
+    rows += [(f"c{u}", f"p{(u * 7 + j) % 40:02d}", float(1 + (u + j) % 5)) for u in range(30) for j in range(3)]
+    ratings = spark.createDataFrame(rows, "customer_id string, product_id string, rating float")
+    reviews = ratings.withColumn("order_id", F.concat("customer_id", F.lit("-o"))).select(
+        "order_id", "product_id", "rating")
+    orders = ratings.select(F.concat("customer_id", F.lit("-o")).alias("order_id"), "customer_id").distinct()
+    recs = learning.product_recommendations(reviews, orders, k=10, usual=5).toPandas()
+    per = recs.groupby("customer_id")["product_id"].apply(set)
+    items = {r[1] for r in rows}
+    for customer, products in per.items():
+        seen = {p for c, p, _ in rows if c == customer}
+        assert not products & seen
+        assert len(products) == min(10, len(items - seen))
