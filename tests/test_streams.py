@@ -171,3 +171,23 @@ def test_event_load_is_exactly_once(spark, odd):
     loaded = stream_loads.loaded_events(spark, lake)
     curated = spark.read.parquet(lake.curated("events"))
     assert loaded.count() == curated.count() == loaded.select("event_id").distinct().count()
+
+
+def test_late_event_bridges_windows_recorded_by_earlier_batches(spark):
+    from datetime import datetime
+
+    def t(h, m, s=0):
+        return datetime(2025, 1, 1, h, m, s)
+
+    recorded = spark.createDataFrame(
+        [
+            ("s", t(0, 0), t(0, 0), 1), ("s", t(0, 50), t(1, 0), 2),   # first batch: two windows
+            ("s", t(0, 25), t(0, 25), 1),                               # later batch: a late event between them
+            ("s", t(1, 30), t(1, 30), 1),                               # exactly 30 minutes after 01:00
+            ("s", t(2, 0, 1), t(2, 0, 1), 1),                           # 30 minutes and 1 second later
+            ("x", t(0, 0), t(0, 10), 3),
+        ],
+        "session_id string, window_start timestamp_ntz, window_end timestamp_ntz, events bigint",
+    )
+    got = sorted(tuple(r) for r in streams.merge_windows(recorded, 1800).collect())
+    assert got == [("s", t(0, 0), t(1, 30), 5), ("s", t(2, 0, 1), t(2, 0, 1), 1), ("x", t(0, 0), t(0, 10), 3)]
