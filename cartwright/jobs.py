@@ -179,10 +179,14 @@ def full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def refresh_restart_after_stop(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """A refresh interrupted after loading fact_orders, then resumed; returns each table's row count."""
+    """A refresh stopped once the tables are replaced but not yet loaded, then resumed.
+
+    The resumed run skips the recorded curations and replacements, loads every
+    table, runs the checks and defines the views; returns each table's row count.
+    """
     lake = new_lake(spark, "restart")
     try:
-        run_full_refresh(spark, raw_dir, lake, stop_after="load:fact_orders")
+        run_full_refresh(spark, raw_dir, lake, stop_after="replace:fact_orders")
     except RefreshStopped:
         pass
     return run_full_refresh(spark, raw_dir, lake).row_counts
