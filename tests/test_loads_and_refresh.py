@@ -107,3 +107,25 @@ def test_step_list_is_complete():
     steps = refresh_steps()
     assert steps[0].startswith("curate:") and steps[-1] == "views"
     assert len(steps) == 7 + 7 + 7 + 2
+
+
+def test_curated_folder_is_replaced_not_appended(spark, scratch):
+    import os
+
+    from cartwright.sources.tables import write_parquet_overwrite
+
+    path = os.path.join(scratch, "replaced_folder")
+    write_parquet_overwrite(spark.createDataFrame([("a",), ("b",)], "k string"), path)
+    write_parquet_overwrite(spark.createDataFrame([("c",)], "k string"), path)
+    assert [r[0] for r in spark.read.parquet(path).collect()] == ["c"]
+
+
+def test_views_follow_the_tables(spark, sf001):
+    from cartwright.plans.refresh import full_refresh
+    from cartwright.sources.lake import new_lake
+
+    lake = new_lake(spark, "t_views")
+    full_refresh(spark, sf001, lake)
+    before = spark.table(lake.table("daily_revenue")).count()
+    spark.sql(f"TRUNCATE TABLE {lake.table('fact_orders')}")
+    assert before > 0 and spark.table(lake.table("daily_revenue")).count() == 0
