@@ -126,17 +126,32 @@ def test_session_windows_match_gap_sessions(spark, event_runs):
 def test_late_events(spark, event_runs, arrivals):
     lake, _ = event_runs
     files, _ = arrivals
+    # Brute force in arrival order: files in turn, rows in file order, first copy of each event only.
+    rows = _first_arrival_events(spark, files["events"]).select("event_id", "event_timestamp", "__f", "__r").collect()
     seen = None
     want = []
-    for i, path in enumerate(files["events"]):
-        batch = _first_arrival_events(spark, files["events"][: i + 1]).filter(F.col("__f") == i)
-        if seen is not None:
-            late = batch.filter(F.col("event_timestamp") < F.lit(seen) - timedelta(hours=1))
-            want += [r["event_id"] for r in late.collect()]
-        top = batch.agg(F.max("event_timestamp")).first()[0]
-        seen = top if seen is None else max(seen, top or seen)
+    for r in sorted(rows, key=lambda r: (r["__f"], r["__r"])):
+        if seen is not None and r["event_timestamp"] < seen - timedelta(hours=1):
+            want.append(r["event_id"])
+        seen = r["event_timestamp"] if seen is None else max(seen, r["event_timestamp"])
     got = [r["event_id"] for r in streams.late_events(spark, lake).collect()]
-    assert sorted(got) == sorted(want)
+    assert want and sorted(got) == sorted(want)
+
+
+def test_prior_max_matches_running_maximum(spark):
+    import random as rnd_mod
+
+    from cartwright.operators.sequence import prior_max
+
+    rnd = rnd_mod.Random(4)
+    rows = [(f"f{f}", i, rnd.randint(0, 1000)) for f in range(3) for i in range(rnd.randint(0, 40))]
+    df = spark.createDataFrame(rows, "f string, r long, v int").repartition(4)
+    got = {(r["f"], r["r"]): r["prior_max"] for r in prior_max(df, "f", "r", "v", chunk_rows=7).collect()}
+    best, want = None, {}
+    for f, i, v in sorted(rows):
+        want[(f, i)] = best
+        best = v if best is None else max(best, v)
+    assert got == want
 
 
 def test_orders_upsert_newest_version_wins(spark, arrivals):
