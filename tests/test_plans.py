@@ -18,6 +18,8 @@ def test_curation_shuffles_once_and_pushes_key_filters(spark, sf001, entity):
     plan = plan_text(curate_extract(spark, sf001, entity))
     assert plan.count("Exchange") == 1
     assert "IsNotNull" in plan
+    # A key repeated on many rows is cut to one row per task before the shuffle.
+    assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
 REPORTS = ["daily_revenue", "check_order_totals", "top_products_revenue", "visits_by_inactivity",
