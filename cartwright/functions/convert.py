@@ -12,18 +12,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# All patterns end in \z: $ would also accept a line feed after the value.
 # Text that may become an int: outer spaces, a sign, digits, an optional
 # fraction. At least one digit must appear on either side of the point.
-INT_SHAPE = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$"
+INT_SHAPE = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *\z"
 # Keeps the sign and the whole part, drops the fraction (truncation toward
 # zero). The literal 0 keeps an empty whole part ('.5', '-.5') a number.
-INT_WHOLE_PART = r"^ *([+-]?)([0-9]*)(\.[0-9]*)? *$"
+INT_WHOLE_PART = r"^ *([+-]?)([0-9]*)(\.[0-9]*)? *\z"
 INT_WHOLE_REPLACEMENT = r"$1\0$2"
 
+# Text that may become a double: outer spaces or tabs, a decimal with an
+# optional exponent, NaN or an infinity. A cast alone also takes '5d' and '0x1p3'.
+DOUBLE_SHAPE = r"^[ \t]*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))[ \t]*\z"
+
 # The only timestamp layout the raw extracts are meant to hold.
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Month-first dates with a four digit year, one or two digit month and day.
-DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 DATE_FORMAT = "M/d/yyyy"
 
 # Spellings accepted for the marketing opt-in flag, compared after trimming
@@ -67,7 +72,8 @@ def to_int(c: Column | str) -> Column:
 
 def to_double(c: Column | str) -> Column:
     """Text to double: decimals, exponents, NaN and infinities parse; '$5' and '1,000' do not."""
-    return _col(c).try_cast("double")
+    c = _col(c)
+    return F.when(c.rlike(DOUBLE_SHAPE), c.try_cast("double"))
 
 
 def to_flag(c: Column | str) -> Column:

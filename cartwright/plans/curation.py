@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.convert import (
     DATE_SHAPE,
     FALSE_WORDS,
+    DOUBLE_SHAPE,
     INT_SHAPE,
     TIMESTAMP_SHAPE,
     TRUE_WORDS,
@@ -255,12 +256,12 @@ def run_curation(spark: SparkSession, raw_dir: str, lake: Lake, entity: str, fmt
 def _sql_int(c: str) -> str:
     return (
         f"CASE WHEN regexp_matches({c}, '{INT_SHAPE}') THEN TRY_CAST(regexp_replace({c}, "
-        f"'^ *([+-]?)([0-9]*)(\\.[0-9]*)? *$', '\\10\\2') AS INTEGER) END"
+        f"'^ *([+-]?)([0-9]*)(\\.[0-9]*)? *\\z', '\\10\\2') AS INTEGER) END"
     )
 
 
 def _sql_double(c: str) -> str:
-    return f"TRY_CAST({c} AS DOUBLE)"
+    return f"CASE WHEN regexp_matches({c}, '{DOUBLE_SHAPE}') THEN TRY_CAST({c} AS DOUBLE) END"
 
 
 def _sql_ts(c: str) -> str:

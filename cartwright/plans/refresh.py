@@ -5,12 +5,13 @@ seven tables with empty ones of the fixed schemas; load each table once from
 its folder; run the two checks and keep their rows; define the two revenue
 views over the loaded tables.
 
-Every finished step is recorded in the lake's progress log. A refresh started
-again on the same lake skips recorded steps and redoes the rest whole: a
-curation rewrites its folder, a load replaces its table before appending, so a
-step stopped half way never leaves doubled or partial rows behind. A refresh
-on a fresh run name redoes everything, and running it twice gives the same
-tables.
+Every finished step is recorded in the lake's progress log under the number of
+its attempt. A refresh started after one that was stopped goes on with that
+attempt: it skips the recorded steps and redoes the rest whole. A curation
+rewrites its folder and a load replaces its table before appending, so a step
+stopped half way never leaves doubled or partial rows behind. After a finished
+attempt, or for extracts in another folder, a refresh starts a new one and redoes
+everything.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ from cartwright.plans.curation import run_curation
 from cartwright.plans.loads import prepare_database, replace_star_table, run_load
 from cartwright.schemas import ENTITIES, TABLES
 from cartwright.sources.lake import Lake
-from cartwright.sources.tables import replace_view, write_parquet_overwrite
+from cartwright.sources.tables import read_if_present, replace_view, write_parquet_overwrite
 
 CHECKS_STEP = "checks"
 VIEWS_STEP = "views"
@@ -61,23 +61,34 @@ class RefreshResult:
     order_totals: DataFrame
 
 
-def completed_steps(spark: SparkSession, lake: Lake, run: str) -> set[str]:
-    """Steps recorded as finished for ``run`` (a set bounded by the number of steps)."""
-    try:
-        rows = spark.read.parquet(f"{lake.progress(run)}/*").select("step").distinct().collect()
-    except AnalysisException:
-        return set()
-    return {r["step"] for r in rows}
+@dataclass(frozen=True)
+class Attempt:
+    """One pass over all steps: its number, the extracts it reads and the steps it has finished."""
+
+    number: int
+    source: str
+    done: frozenset[str]
+
+
+def latest_attempt(spark: SparkSession, lake: Lake, run: str) -> Attempt | None:
+    """The newest recorded attempt of ``run``; its records are bounded by the number of steps."""
+    records = read_if_present(spark, f"{lake.progress(run)}/*")
+    if records is None:
+        return None
+    newest = records.agg(F.max("attempt")).first()[0]
+    rows = records.filter(F.col("attempt") == newest).select("source", "step").distinct().collect()
+    return Attempt(newest, rows[0]["source"], frozenset(r["step"] for r in rows))
 
 
-def record_step(spark: SparkSession, lake: Lake, run: str, step: str) -> None:
+def record_step(spark: SparkSession, lake: Lake, run: str, attempt: Attempt, step: str) -> None:
     """Record ``step`` as finished once its work is committed.
 
     Each step gets its own marker folder, so steps finishing at the same time
     never share a write in progress.
     """
-    marker = f"{lake.progress(run)}/{step.replace(':', '-')}"
-    spark.createDataFrame([(step,)], "step string").coalesce(1).write.mode("overwrite").parquet(marker)
+    marker = f"{lake.progress(run)}/{attempt.number:06d}-{step.replace(':', '-')}"
+    row = spark.createDataFrame([(attempt.number, attempt.source, step)], "attempt int, source string, step string")
+    row.coalesce(1).write.mode("overwrite").parquet(marker)
 
 
 DAILY_REVENUE_VIEW = "SELECT CAST(order_time AS DATE) AS order_date, SUM(total_usd) AS revenue FROM {db}.fact_orders GROUP BY 1"
@@ -142,22 +153,27 @@ def full_refresh(
     """Run (or resume) a refresh of ``lake`` from the extracts in ``raw_dir``.
 
     Extracts are ``raw_<entity>.<fmt>`` with ``fmt`` ``parquet`` or ``csv``.
-    ``resume`` skips steps already recorded for ``run``; ``stop_after`` stops
-    the run once the phase holding the named step is recorded, as an
-    interruption would. The independent steps of a phase (the seven
+    ``resume`` goes on with an unfinished attempt of ``run`` over the same
+    extracts; ``stop_after`` stops the run once the named step is recorded, as
+    an interruption would. The independent steps of a phase (the seven
     curations, replacements or loads) are submitted as concurrent Spark jobs,
     up to ``parallel`` at a time, so small tables do not leave the cluster
     idle while large ones run.
     """
     prepare_database(spark, lake)
-    done = completed_steps(spark, lake, run) if resume else set()
+    attempt, source = latest_attempt(spark, lake, run), f"{raw_dir}/*.{fmt}"
+    unfinished = attempt is not None and attempt.source == source and attempt.done != set(refresh_steps())
+    if not (resume and unfinished):
+        attempt = Attempt(attempt.number + 1 if attempt else 1, source, frozenset())
 
     def run_one(step: str) -> None:
         _run_step(spark, raw_dir, lake, step, fmt)
-        record_step(spark, lake, run, step)
+        record_step(spark, lake, run, attempt, step)
 
     for phase in refresh_phases():
-        todo = [s for s in phase if s not in done]
+        if stop_after in phase:  # what comes after it in its phase stays undone
+            phase = phase[: phase.index(stop_after) + 1]
+        todo = [s for s in phase if s not in attempt.done]
         if len(todo) > 1 and parallel > 1:
             with ThreadPoolExecutor(max_workers=min(parallel, len(todo))) as pool:
                 for future in [pool.submit(run_one, s) for s in todo]:

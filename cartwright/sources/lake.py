@@ -4,8 +4,8 @@ A ``Lake`` is one shared folder plus one Spark database. Curated Parquet,
 reject and quarantine folders, progress markers, checkpoints and the
 database's tables all live under the folder, so every executor of a cluster
 sees the same files. The folder comes from the session: the cluster's
-``spark.checkpoint.dir``; only when that is unset does the library pick one
-under the warehouse directory and register it as the checkpoint folder.
+``spark.checkpoint.dir``. On a single machine that may be unset; the library
+then registers a folder under the warehouse directory.
 """
 
 from __future__ import annotations
@@ -19,13 +19,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, registering a default when none is set."""
+    """The session's shared checkpoint folder; on one machine, registering a default when none is set."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        # Unset on this cluster: register a folder under the warehouse directory,
-        # which a cluster keeps on shared storage for its tables.
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+        # On one machine any folder is shared; the warehouse's is the natural one.
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)

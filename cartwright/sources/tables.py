@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -61,3 +62,13 @@ def replace_view(spark: SparkSession, qualified: str, query: str) -> None:
 def preview_table(spark: SparkSession, qualified: str) -> DataFrame:
     """A loaded table read back unchanged, for inspection."""
     return spark.table(qualified)
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder's rows, or None if nothing has been written there; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -37,6 +37,13 @@ def test_double(session):
     assert nan != nan
 
 
+def test_nothing_may_follow_a_number_or_time(session):
+    assert apply(session, convert.to_int, ["5\n", "5"]) == [None, 5]
+    assert apply(session, convert.to_double, ["5\n", "5d", "5f", "0x1p3", "1e", "5D", ".5e-1"]) == [None] * 6 + [0.05]
+    assert apply(session, convert.to_timestamp_ntz, ["2024-01-02T03:04:05\n"]) == [None]
+    assert apply(session, convert.to_date_mdy, ["1/2/2024\n"]) == [None]
+
+
 def test_flag(session):
     assert apply(session, convert.to_flag, ["true", "T", "yes", "Y", "1", " TRUE ", "False", "f", "no", "n", "0",
                                             "2", "on", "1.0", "maybe", None]) == [

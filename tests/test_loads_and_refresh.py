@@ -103,6 +103,20 @@ def test_resumed_refresh_equals_uninterrupted(spark, odd, uninterrupted, stop_af
     assert fact.count() == fact.dropDuplicates(["order_id", "product_id"]).count()
 
 
+def test_second_refresh_loads_new_extracts(spark, odd, sf001, uninterrupted):
+    lake = new_lake(spark, "t_new_extracts")
+    full_refresh(spark, sf001, lake)
+    assert _counts(full_refresh(spark, odd, lake)) == _counts(uninterrupted[1])
+
+
+def test_stopped_forced_refresh_resumes_to_the_right_rows(spark, odd, uninterrupted):
+    lake = new_lake(spark, "t_forced")
+    full_refresh(spark, odd, lake)
+    with pytest.raises(RefreshStopped):
+        full_refresh(spark, odd, lake, resume=False, stop_after="replace:fact_events")
+    assert _counts(full_refresh(spark, odd, lake)) == _counts(uninterrupted[1])
+
+
 def test_step_list_is_complete():
     steps = refresh_steps()
     assert steps[0].startswith("curate:") and steps[-1] == "views"
@@ -129,3 +143,17 @@ def test_views_follow_the_tables(spark, sf001):
     before = spark.table(lake.table("daily_revenue")).count()
     spark.sql(f"TRUNCATE TABLE {lake.table('fact_orders')}")
     assert before > 0 and spark.table(lake.table("daily_revenue")).count() == 0
+
+
+def test_order_checks_on_hand_computed_rows(spark):
+    from decimal import Decimal as D
+
+    from cartwright.plans.checks import check_order_totals, check_subtotals
+
+    money = "decimal(10,2)"
+    orders = [("even", D("10.00"), D("10.00")), ("cent", D("10.01"), D("10.02")), ("off", D("12.00"), D("10.00")), ("no lines", D("1.00"), D("1.00"))]
+    items = [("even", D("4.00")), ("even", D("6.00")), ("cent", D("10.00")), ("off", D("10.00")), ("no order", D("5.00"))]
+    orders = spark.createDataFrame(orders, f"order_id string, total_usd {money}, subtotal_usd {money}")
+    items = spark.createDataFrame(items, f"order_id string, line_total_usd {money}")
+    assert [tuple(r) for r in check_order_totals(orders, items).collect()] == [("off", D("12.00"), D("10.00"))]
+    assert [tuple(r) for r in check_subtotals(orders, items).collect()] == [("cent", D("10.02"), D("10.00"))]

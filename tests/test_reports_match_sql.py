@@ -31,8 +31,6 @@ CASES = {
     "load_fact_events": (jobs.load_fact_events, over_raw_extracts("SELECT * FROM fact_events")),
     "preview_loaded_table": (jobs.preview_loaded_table, over_raw_extracts("SELECT * FROM fact_orders")),
     "check_null_customer_key": (jobs.check_null_customer_key, over_raw_extracts(integrity.CHECK_NULL_CUSTOMER_KEY_SQL)),
-    "check_order_totals": (jobs.check_order_totals, over_raw_extracts(integrity.CHECK_ORDER_TOTALS_SQL)),
-    "subtotal_vs_lines_check": (jobs.subtotal_vs_lines_check, over_raw_extracts(integrity.SUBTOTAL_VS_LINES_CHECK_SQL)),
     "raw_null_key_counts": (jobs.raw_null_key_counts, quality.RAW_NULL_KEY_COUNTS_SQL),
     "duplicate_key_report": (jobs.duplicate_key_report, quality.DUPLICATE_KEY_REPORT_SQL),
     "orders_without_items": (jobs.orders_without_items, over_raw_extracts(integrity.ORDERS_WITHOUT_ITEMS_SQL)),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartwright.operators.sequence import gap_sessions
 from cartwright.plans.curation import checked_rows
+from cartwright.schemas import RAW_COLUMNS
 from cartwright.sources.lake import new_lake
 from cartwright.streaming import events as streams
 from cartwright.streaming import orders as order_streams
@@ -105,10 +106,21 @@ def test_daily_purchases(spark, event_runs):
     p = batch_rows.filter(F.col("event_type") == "purchase")
     want = p.groupBy(F.col("event_timestamp").cast("date").alias("event_date")).agg(
         F.count(F.lit(1)).alias("purchases"),
-        F.coalesce(F.sum(F.col("amount_usd").try_cast("decimal(10,2)")), F.lit(0).cast("decimal(20,2)")).alias("amount"))
+        F.coalesce(F.sum(F.col("amount_usd").try_cast("decimal(20,2)")), F.lit(0).cast("decimal(20,2)")).alias("amount"))
     assert rows(streams.daily_purchase_revenue(spark, lake)) == rows(want)
 
 
+def test_large_purchases_count_in_full(spark, scratch):
+    # Three purchases of one day, made up for the test; the second has no usable amount.
+    amounts = ["123456789.50", "NaN", "10.004"]
+    folder = os.path.join(scratch, "large_purchases")
+    events = [(f"E{k}", "S1", "2024-05-01T10:00:00", "purchase", None, None, None, "card", "0", a) for k, a in enumerate(amounts)]
+    spark.createDataFrame(events, ", ".join(f"{c} string" for c in RAW_COLUMNS["events"])).write.parquet(f"{folder}/raw_events.parquet")
+    lake = new_lake(spark, "t_large")
+    streams.stream_daily_purchase_revenue(spark, folder, lake)
+    assert [tuple(map(str, r)) for r in streams.daily_purchase_revenue(spark, lake).collect()] == [("2024-05-01", "3", "123456799.50")]
+
+
 def test_high_rate_sessions(spark, event_runs):
     lake, batch_rows = event_runs
     want = batch_rows.groupBy("session_id", F.window("event_timestamp", "1 hour").start.alias("window_start")).agg(
