@@ -23,7 +23,7 @@ from cartwright.llm.text_hash import slices
 
 SPACE = "▁"
 #: Words and pairs of pieces that a worker remembers, and how much less an unknown character scores than any piece.
-REMEMBERED, PENALTY = 500_000, 10.0
+REMEMBERED, PENALTY = 800_000, 10.0
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -41,7 +41,8 @@ class Pieces:
         shown = {k: bytes([b]) for b, k in bytes_.items()}
         self.spelled = [shown.get(k, p.replace(SPACE, " ").encode()) for k, p in enumerate(self.names)]
         self.spelled[unknown] = " ⁇ ".encode()
-        self.known: dict[str, bytes] = {}
+        self.packed = [np.int32(k).tobytes() for k in range(len(pieces))]
+        self.known: dict[str, tuple[bytes, int]] = {"": (b"", -1)}  # ids and last piece
         self.joined: dict[int, bool] = {}
 
     @classmethod
@@ -94,7 +95,8 @@ class Pieces:
                     continue
                 if merges:
                     before = pieces[start - done]
-                    if before < 0 or joined.get(before << 32 | own) or self._joins(before, own):
+                    joins = before < 0 or joined.get(before << 32 | own)
+                    if joins or (joins is None and self._joins(before, own)):
                         begin, piece = start, own
                         break
                 elif totals[start - done] + scores[own] > total or (piece < 0 and start == end - 1):
@@ -116,33 +118,50 @@ class Pieces:
                     done = shared
         return ids + self._path(text, begins, pieces, done, len(text))
 
+    def _spell(self, character: str) -> list[int]:
+        """The ids of a character that no piece covers."""
+        return [self.bytes[b] for b in character.encode("utf-8", "replace")] if self.bytes else [self.unknown]
+
     def _path(self, text: str, begins: list[int], pieces: list[int], done: int, end: int) -> list[int]:
         path: list[int] = []
         while end > done:
             begin, piece = begins[end - done], pieces[end - done]
-            if piece >= 0:
-                path.append(piece)
-            elif self.bytes:
-                path += [self.bytes[b] for b in reversed(text[begin:end].encode("utf-8", "replace"))]
-            else:
-                path.append(self.unknown)
+            path += [piece] if piece >= 0 else self._spell(text[begin:end])[::-1]
             end = begin
         return path[::-1]
 
     def _word(self, word: str) -> bytes:
-        ids = np.array(self.search(word), np.int32).tobytes()
-        if len(word) <= 32:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            self.known[word] = ids
-        return ids
+        """The ids of a word. With merges, those of its beginnings are remembered, which many words share."""
+        if not self.merges or len(word) > 32:
+            return np.array(self.search(word), np.int32).tobytes()
+        known, table, joined = self.known, self.table, self.joined
+        if len(known) > REMEMBERED:
+            known.clear()
+            known[""] = b"", -1
+        at = len(word) - 1
+        while word[:at] not in known:
+            at -= 1
+        for end in range(at + 1, len(word) + 1):
+            for start in range(end - 1, max(-1, end - self.longest - 1), -1):
+                own = table.get(word[start:end])
+                if own is None:
+                    continue
+                ids, before = known[word[:start]]
+                joins = before < 0 or joined.get(before << 32 | own)
+                if joins or (joins is None and self._joins(before, own)):
+                    known[word[:end]] = ids + self.packed[own], own
+                    break
+            else:
+                known[word[:end]] = known[word[: end - 1]][0] + np.array(self._spell(word[end - 1]), np.int32).tobytes(), -1
+        return known[word][0]
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
-        text, known = self.normalise(text), self.known
+        text = self.normalise(text)
         if not self.by_word:
             return np.array(self.search(text), np.int32)
-        return np.frombuffer(b"".join([known.get(w) or self._word(w) for w in _WORD.findall(text)]), np.int32)
+        get, word = self.known.get, self._word
+        return np.frombuffer(b"".join([found[0] if (found := get(w)) else word(w) for w in _WORD.findall(text)]), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, without the space that encoding puts in front."""
