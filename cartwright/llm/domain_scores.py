@@ -33,8 +33,11 @@ def _counted(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndar
     target = set(table.filter(pa.compute.invert(table["is_doc"]))["id"].to_pylist())
     words, starts = word_hashes(docs["text"].combine_chunks() if len(docs) else pa.array([], pa.string()))
     chosen = np.array([k in target for k in docs["id"].to_pylist()], bool)
-    distinct, place = np.unique(np.concatenate([words, sequence_hashes(words, 2)]), return_inverse=True)
-    return docs, starts, chosen, distinct, place[: len(words)], place[len(words) :]
+    inside = _within(starts, len(words))
+    distinct, place = np.unique(np.concatenate([words, sequence_hashes(words, 2)[inside]]), return_inverse=True)
+    pairs = np.zeros(len(inside), np.int64)  # those between two documents stand for nothing
+    pairs[inside] = place[len(words) :]
+    return docs, starts, chosen, distinct, place[: len(words)], pairs
 
 
 def _within(starts: np.ndarray, words: int) -> np.ndarray:
