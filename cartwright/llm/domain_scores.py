@@ -27,6 +27,16 @@ _ASKED = "bucket bigint, chunk bigint, keys binary, everywhere binary, target bi
 _ANSWERED = "chunk bigint, bucket bigint, everywhere binary, target binary, words bigint, target_words bigint"
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers by place value, all bytes of one place together: small ones leave long runs of zeros, which compress away."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(value: pa.Scalar, kind: type[np.unsignedinteger]) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(value.as_buffer(), np.uint8).reshape(size, -1).T.copy().view(kind)[:, 0]
+
+
 def _counted(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A chunk's documents with where their words begin, which are target, distinct hashes and those of words and pairs."""
     docs = table.filter(table["is_doc"])
@@ -59,20 +69,20 @@ def _ask(key: tuple[pa.Scalar, ...], table: pa.Table, bits: int) -> pa.Table:
     for bucket, (a, b) in enumerate(zip(bounds, [*bounds[1:], len(distinct)], strict=True)):
         if a < b or not bucket:  # the first bucket adds up the words of all chunks
             sums = (len(words), int(own.sum())) if not bucket else (0, 0)
-            rows.append((bucket, key[0].as_py(), distinct[a:b].tobytes(), everywhere[a:b].astype(np.uint32).tobytes(), target[a:b].astype(np.uint32).tobytes(), *sums))
+            rows.append((bucket, key[0].as_py(), _packed(np.diff(distinct[a:b], prepend=np.uint64(0))), _packed(everywhere[a:b].astype(np.uint32)), _packed(target[a:b].astype(np.uint32)), *sums))
     names = [part.split()[0] for part in _ASKED.split(", ")]
     return pa.table([pa.array(c, pa.binary() if 2 <= k <= 4 else pa.int64()) for k, c in enumerate(zip(*rows, strict=True))], names)
 
 
 def _answer(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-    arrays = lambda name, kind: [np.frombuffer(v.as_buffer(), kind) for v in table[name]]
-    keys = arrays("keys", np.uint64)
+    arrays = lambda name, kind: [_unpacked(v, kind) for v in table[name]]
+    keys = [np.cumsum(steps) for steps in arrays("keys", np.uint64)]
     ends = np.cumsum([len(k) for k in keys])[:-1]
     _, place = np.unique(np.concatenate(keys), return_inverse=True)
     sums = {}
     for name in ("everywhere", "target"):
         total = np.bincount(place, np.concatenate(arrays(name, np.uint32)))
-        sums[name] = pa.array([t.tobytes() for t in np.split(total[place].astype(np.float32) if len(place) else np.empty(0, np.float32), ends)], pa.binary())
+        sums[name] = pa.array([_packed(t) for t in np.split(total[place].astype(np.uint64), ends)], pa.binary())
     whole = {name: pa.array([sum(table[name].to_pylist())] * len(table), pa.int64()) for name in ("words", "target_words")}
     return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], **sums, **whole})
 
@@ -92,7 +102,7 @@ def _score(table: pa.Table, answers: pa.Table, kind: pa.DataType) -> pa.Table:
     if not len(words):
         return pa.table(columns | dict.fromkeys(("target_loss", "background_loss", "difference"), pa.nulls(len(docs), pa.float64())))
     answers = answers.sort_by("bucket")
-    everywhere, target = (np.concatenate([np.frombuffer(v.as_buffer(), np.float32) for v in answers[c]]).astype(np.float64) for c in ("everywhere", "target"))
+    everywhere, target = (np.concatenate([_unpacked(v, np.uint64) for v in answers[c]]).astype(np.float64) for c in ("everywhere", "target"))
     total, target_total = answers["words"][0].as_py(), answers["target_words"][0].as_py()
     inside = _within(starts, len(words))
     # A document is scored as if it had not been counted: its own words are taken out of both models.

@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.llm.letter_runs import count_runs, is_letter, unit, windows
-from cartwright.llm.linear import fit, margins, sigmoid
+from cartwright.llm.linear import fit, margins, matrix, sigmoid
 
 UNKNOWN = "und"
 #: Labelled texts per language to learn from, and the power of two of hashed features.
-PER_LANGUAGE, FEATURE_BITS = 1500, 12
+PER_LANGUAGE, FEATURE_BITS = 500, 12
 
 #: Families of common languages by ISO 639-1 code; any other code is a family of its own.
 FAMILIES = {
@@ -105,7 +105,7 @@ def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Language
     if not len(rows):
         return None
     names = np.array(rows["lang"].to_pylist())
-    x = np.stack([np.frombuffer(v, np.float32) for v in rows["x"].to_pylist()])
+    x = matrix(rows["x"])
     family = np.array([_FAMILY.get(n.lower().replace("_", "-").partition("-")[0], n) for n in names])
     families, family_weights = _one_against_rest(x, family)
     within = {f: _one_against_rest(x[family == f], names[family == f]) for f in families}

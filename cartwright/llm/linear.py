@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 
 def fit(x: np.ndarray, y: np.ndarray, loss: str = "log", ridge: float = 1e-4, steps: int = 300) -> np.ndarray:
@@ -11,15 +12,15 @@ def fit(x: np.ndarray, y: np.ndarray, loss: str = "log", ridge: float = 1e-4, st
     ``loss`` is ``log`` (logistic regression) or ``hinge`` (a support vector machine with the squared
     hinge). Both classes weigh the same in total, however many rows they have.
     """
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     sign = np.where(y, 1.0, -1.0).astype(x.dtype)
     share = np.where(y, 0.5 / max(1, y.sum()), 0.5 / max(1, (~y).sum())).astype(x.dtype)
-    step = 1 / ((0.25 if loss == "log" else 2) * float((share * (x * x).sum(axis=1)).sum()) + ridge)
-    weights = ahead = np.zeros(x.shape[1], x.dtype)
+    step = 1 / ((0.25 if loss == "log" else 2) * float(share @ (np.einsum("ij,ij->i", x, x) + 1)) + ridge)
+    weights = ahead = np.zeros(x.shape[1] + 1, x.dtype)
     for k in range(steps):
-        margin = sign * (x @ ahead)
+        margin = sign * margins(x, ahead)
         pull = 1 / (1 + np.exp(np.minimum(margin, 30))) if loss == "log" else 2 * np.maximum(0, 1 - margin)
-        new = ahead + step * (x.T @ (share * sign * pull) - ridge * ahead)
+        pull *= share * sign
+        new = ahead + step * (np.append(pull @ x, pull.sum()) - ridge * ahead)
         weights, ahead = new, new + k / (k + 3) * (new - weights)
     return weights
 
@@ -37,3 +38,10 @@ def calibrate(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     scale = float(np.abs(margin).mean()) or 1.0
     slope, shift = fit((margin / scale)[:, None].astype(np.float64), y, ridge=1e-3, steps=500)
     return max(float(slope), 1e-3) / scale, float(shift)
+
+
+def matrix(rows: pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long packed vectors as the rows of a matrix, without a copy for each."""
+    held = rows.combine_chunks()
+    held = held.chunk(0) if isinstance(held, pa.ChunkedArray) else held
+    return np.frombuffer(held.buffers()[2], np.float32, count=sum(map(len, held[:1].to_pylist())) // 4 * len(held)).reshape(len(held), -1)

@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.llm.letter_runs import count_runs, is_letter, unit, windows
-from cartwright.llm.linear import calibrate, fit, margins, sigmoid
+from cartwright.llm.linear import calibrate, fit, margins, matrix, sigmoid
 
 #: Labelled and unlabelled documents to learn from at most, and rounds of mutual teaching.
-LABELLED, UNLABELLED, ROUNDS = 4000, 4000, 3
+LABELLED, UNLABELLED, ROUNDS = 3000, 1500, 3
 #: Share of the unlabelled documents that a view labels in each round, and how many bad documents
 #: it may let pass for each good one that it would lose.
 CONFIDENT, WORTH = 0.05, 20
@@ -132,7 +132,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, un
     rows = sample.mapInArrow(_sampled, "label int, text binary, page binary").toArrow()
     if not len(rows):
         return None
-    text, page = (np.stack([np.frombuffer(v, np.float32) for v in rows[c].to_pylist()]) for c in ("text", "page"))
+    text, page = matrix(rows["text"]), matrix(rows["page"])
     return co_train(text, page, rows["label"].to_numpy())
 
 
