@@ -127,24 +127,30 @@ def load_fact_events(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def check_null_customer_key(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Count loaded customers with a NULL customer_id (always 0 after curation)."""
-    return checks.check_null_key(Star.from_raw(spark, raw_dir).table("dim_customers"))
+    return checks.check_null_key(Star.from_raw(spark, raw_dir).table("dim_customers", "customer_id"))
 
 
 def check_order_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Loaded orders whose total differs from their lines by more than a cent."""
     star = Star.from_raw(spark, raw_dir)
-    return checks.check_order_totals(star.table("fact_orders"), star.table("fact_order_items"))
+    return checks.check_order_totals(
+        star.table("fact_orders", "order_id", "total_usd"),
+        star.table("fact_order_items", "line_total_usd", "order_id"),
+    )
 
 
 def daily_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Revenue per calendar day of the order time."""
-    return revenue.daily_revenue(Star.from_raw(spark, raw_dir).table("fact_orders"))
+    return revenue.daily_revenue(Star.from_raw(spark, raw_dir).table("fact_orders", "order_time", "total_usd"))
 
 
 def top_products_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Revenue of every sold product known to the product dimension."""
     star = Star.from_raw(spark, raw_dir)
-    return revenue.top_products_revenue(star.table("fact_order_items"), star.table("dim_products"))
+    return revenue.top_products_revenue(
+        star.table("fact_order_items", "line_total_usd", "product_id"),
+        star.table("dim_products", "name", "product_id"),
+    )
 
 
 def load_events_exactly_once(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -232,128 +238,167 @@ def quarantine_bad_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
 def orders_without_items(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Curated orders with no curated line."""
     star = Star.from_raw(spark, raw_dir)
-    return integrity.orders_without_items(star.curated("orders"), star.curated("order_items"))
+    return integrity.orders_without_items(
+        star.curated("orders", "customer_id", "order_id", "total_usd"),
+        star.curated("order_items", "order_id"),
+    )
 
 
 def orphan_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Curated lines whose order is not curated."""
     star = Star.from_raw(spark, raw_dir)
-    return integrity.orphan_order_items(star.curated("orders"), star.curated("order_items"))
+    return integrity.orphan_order_items(
+        star.curated("orders", "order_id"),
+        star.curated("order_items", "line_total_usd", "order_id", "product_id"),
+    )
 
 
 def orphan_orders_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Curated orders whose customer is not curated."""
     star = Star.from_raw(spark, raw_dir)
-    return integrity.orphan_orders_customer(star.curated("orders"), star.curated("customers"))
+    return integrity.orphan_orders_customer(
+        star.curated("orders", "customer_id", "order_id"),
+        star.curated("customers", "customer_id"),
+    )
 
 
 def orphan_events_session(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Curated events per unknown session id."""
     star = Star.from_raw(spark, raw_dir)
-    return integrity.orphan_events_session(star.curated("events"), star.curated("sessions"))
+    return integrity.orphan_events_session(star.curated("events", "session_id"), star.curated("sessions", "session_id"))
 
 
 def orphan_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Curated reviews matching no curated line."""
     star = Star.from_raw(spark, raw_dir)
-    return integrity.orphan_reviews(star.curated("reviews"), star.curated("orders"), star.curated("order_items"))
+    return integrity.orphan_reviews(
+        star.curated("reviews", "order_id", "product_id", "review_id"),
+        star.curated("orders", "order_id"),
+        star.curated("order_items", "order_id", "product_id"),
+    )
 
 
 def reviews_before_order(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Curated reviews dated before their order."""
     star = Star.from_raw(spark, raw_dir)
-    return integrity.reviews_before_order(star.curated("reviews"), star.curated("orders"))
+    return integrity.reviews_before_order(
+        star.curated("reviews", "order_id", "review_id", "review_time"),
+        star.curated("orders", "order_id", "order_time"),
+    )
 
 
 def subtotal_vs_lines_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Loaded orders whose subtotal differs from their lines by more than a cent."""
     star = Star.from_raw(spark, raw_dir)
-    return checks.check_subtotals(star.table("fact_orders"), star.table("fact_order_items"))
+    return checks.check_subtotals(
+        star.table("fact_orders", "order_id", "subtotal_usd"),
+        star.table("fact_order_items", "line_total_usd", "order_id"),
+    )
 
 
 def discount_consistency_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Loaded orders whose total is not subtotal less discount."""
-    return integrity.discount_consistency_check(Star.from_raw(spark, raw_dir).table("fact_orders"))
+    return integrity.discount_consistency_check(
+        Star.from_raw(spark, raw_dir).table("fact_orders", "discount_pct", "order_id", "subtotal_usd", "total_usd"),
+    )
 
 
 def margin_consistency_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Loaded products whose margin is not price minus cost."""
-    return integrity.margin_consistency_check(Star.from_raw(spark, raw_dir).table("dim_products"))
+    return integrity.margin_consistency_check(
+        Star.from_raw(spark, raw_dir).table("dim_products", "cost_usd", "margin_usd", "price_usd", "product_id"),
+    )
 
 
 def line_total_consistency_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Loaded lines whose total is not unit price times quantity."""
-    return integrity.line_total_consistency_check(Star.from_raw(spark, raw_dir).table("fact_order_items"))
+    return integrity.line_total_consistency_check(
+        Star.from_raw(spark, raw_dir).table(
+            "fact_order_items", "order_id", "product_id", "unit_price_usd", "quantity", "line_total_usd"
+        ),
+    )
 
 
 def item_price_vs_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Loaded lines sold off the catalogue price."""
     star = Star.from_raw(spark, raw_dir)
-    return integrity.item_price_vs_catalog(star.table("fact_order_items"), star.table("dim_products"))
+    return integrity.item_price_vs_catalog(
+        star.table("fact_order_items", "order_id", "product_id", "unit_price_usd"),
+        star.table("dim_products", "price_usd", "product_id"),
+    )
 
 
 # --- revenue ------------------------------------------------------------------
 
-def _orders(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return Star.from_raw(spark, raw_dir).table("fact_orders")
+def _orders(spark: SparkSession, raw_dir: str, *columns: str) -> DataFrame:
+    return Star.from_raw(spark, raw_dir).table("fact_orders", *columns)
 
 
 def monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders and revenue per month."""
-    return revenue.monthly_revenue(_orders(spark, raw_dir))
+    return revenue.monthly_revenue(_orders(spark, raw_dir, "order_time", "total_usd"))
 
 
 def revenue_by_country_day(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders and revenue per day and country."""
-    return revenue.revenue_by_country_day(_orders(spark, raw_dir))
+    return revenue.revenue_by_country_day(_orders(spark, raw_dir, "country", "order_time", "total_usd"))
 
 
 def revenue_by_payment_method(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders, revenue and average order value per payment method."""
-    return revenue.revenue_by_payment_method(_orders(spark, raw_dir))
+    return revenue.revenue_by_payment_method(_orders(spark, raw_dir, "payment_method", "total_usd"))
 
 
 def revenue_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders, revenue and revenue share per device and source."""
-    return revenue.revenue_by_channel(_orders(spark, raw_dir))
+    return revenue.revenue_by_channel(_orders(spark, raw_dir, "device", "source", "total_usd"))
 
 
 def average_order_value_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Average order value per order country."""
-    return revenue.average_order_value_by_country(_orders(spark, raw_dir))
+    return revenue.average_order_value_by_country(_orders(spark, raw_dir, "country", "customer_id", "total_usd"))
 
 
 def discount_band_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Gross and net order value per discount level."""
-    return revenue.discount_band_revenue(_orders(spark, raw_dir))
+    return revenue.discount_band_revenue(_orders(spark, raw_dir, "discount_pct", "subtotal_usd", "total_usd"))
 
 
 def category_revenue_margin(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Units, revenue, cost and margin per product category."""
     star = Star.from_raw(spark, raw_dir)
-    return revenue.category_revenue_margin(star.table("fact_order_items"), star.table("dim_products"))
+    return revenue.category_revenue_margin(
+        star.table("fact_order_items", "line_total_usd", "product_id", "quantity"),
+        star.table("dim_products", "category", "cost_usd", "product_id"),
+    )
 
 
 def top_products_by_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The ten products with the highest revenue."""
     star = Star.from_raw(spark, raw_dir)
-    return revenue.top_products_by_revenue(star.table("fact_order_items"), star.table("dim_products"))
+    return revenue.top_products_by_revenue(
+        star.table("fact_order_items", "line_total_usd", "product_id"),
+        star.table("dim_products", "name", "product_id"),
+    )
 
 
 def running_revenue_total(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily revenue with its running total."""
-    return revenue.running_revenue_total(_orders(spark, raw_dir))
+    return revenue.running_revenue_total(_orders(spark, raw_dir, "order_time", "total_usd"))
 
 
 def revenue_moving_average_7d(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily revenue with its seven-day moving average."""
-    return revenue.revenue_moving_average_7d(_orders(spark, raw_dir))
+    return revenue.revenue_moving_average_7d(_orders(spark, raw_dir, "order_time", "total_usd"))
 
 
 def basket_size_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders and revenue per number of distinct products on the order."""
     star = Star.from_raw(spark, raw_dir)
-    return revenue.basket_size_distribution(star.table("fact_orders"), star.table("fact_order_items"))
+    return revenue.basket_size_distribution(
+        star.table("fact_orders", "order_id", "total_usd"),
+        star.table("fact_order_items", "order_id", "product_id"),
+    )
 
 
 # --- customers ----------------------------------------------------------------
@@ -361,165 +406,202 @@ def basket_size_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
 def customer_order_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Order history per ordering customer."""
     star = Star.from_raw(spark, raw_dir)
-    return customers.customer_order_summary(star.table("fact_orders"), star.table("dim_customers"))
+    return customers.customer_order_summary(
+        star.table("fact_orders", "customer_id", "order_time", "total_usd"),
+        star.table("dim_customers", "customer_id"),
+    )
 
 
 def top_customers_by_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The hundred customers with the highest spend."""
     star = Star.from_raw(spark, raw_dir)
-    return customers.top_customers_by_spend(star.table("fact_orders"), star.table("dim_customers"))
+    return customers.top_customers_by_spend(
+        star.table("fact_orders", "customer_id", "order_time", "total_usd"),
+        star.table("dim_customers", "customer_id"),
+    )
 
 
 def customer_rfm_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Recency, frequency and monetary quintile scores per customer."""
-    return customers.customer_rfm_scores(_orders(spark, raw_dir))
+    return customers.customer_rfm_scores(_orders(spark, raw_dir, "customer_id", "order_time", "total_usd"))
 
 
 def repeat_purchase_rate_by_cohort(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Share of repeat customers per first-order month."""
-    return customers.repeat_purchase_rate_by_cohort(_orders(spark, raw_dir))
+    return customers.repeat_purchase_rate_by_cohort(_orders(spark, raw_dir, "customer_id", "order_time"))
 
 
 def monthly_cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Cohort retention by months since the first order."""
-    return customers.monthly_cohort_retention(_orders(spark, raw_dir))
+    return customers.monthly_cohort_retention(_orders(spark, raw_dir, "customer_id", "order_time"))
 
 
 def new_vs_returning_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
     """New and returning ordering customers per day."""
-    return customers.new_vs_returning_daily(_orders(spark, raw_dir))
+    return customers.new_vs_returning_daily(_orders(spark, raw_dir, "customer_id", "order_time"))
 
 
 def order_gap_days(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Mean and longest gap between orders per repeat customer."""
-    return customers.order_gap_days(_orders(spark, raw_dir))
+    return customers.order_gap_days(_orders(spark, raw_dir, "customer_id", "order_time"))
 
 
 def age_band_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders, customers and revenue per age band."""
     star = Star.from_raw(spark, raw_dir)
-    return customers.age_band_revenue(star.table("fact_orders"), star.table("dim_customers"))
+    return customers.age_band_revenue(
+        star.table("fact_orders", "customer_id", "total_usd"),
+        star.table("dim_customers", "age", "customer_id"),
+    )
 
 
 def opt_in_rate_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Marketing opt-in counts and rate per customer country."""
-    return customers.opt_in_rate_by_country(Star.from_raw(spark, raw_dir).table("dim_customers"))
+    return customers.opt_in_rate_by_country(
+        Star.from_raw(spark, raw_dir).table("dim_customers", "country", "marketing_opt_in"),
+    )
 
 
 def customer_identity_by_email(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customer ids sharing one email address."""
-    return customers.customer_identity_by_email(Star.from_raw(spark, raw_dir).curated("customers"))
+    return customers.customer_identity_by_email(
+        Star.from_raw(spark, raw_dir).curated("customers", "customer_id", "email"),
+    )
 
 
 # --- clickstream --------------------------------------------------------------
 
-def _events(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return Star.from_raw(spark, raw_dir).table("fact_events")
+def _events(spark: SparkSession, raw_dir: str, *columns: str) -> DataFrame:
+    return Star.from_raw(spark, raw_dir).table("fact_events", *columns)
 
 
 def session_event_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Event counts, span and purchase flag per session."""
-    return clickstream.session_event_summary(_events(spark, raw_dir))
+    return clickstream.session_event_summary(_events(spark, raw_dir, "event_timestamp", "event_type", "session_id"))
 
 
 def conversion_funnel_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily session funnel."""
-    return clickstream.conversion_funnel_daily(_events(spark, raw_dir))
+    return clickstream.conversion_funnel_daily(_events(spark, raw_dir, "event_timestamp", "event_type", "session_id"))
 
 
 def cart_abandonment_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly cart abandonment."""
-    return clickstream.cart_abandonment_rate(_events(spark, raw_dir))
+    return clickstream.cart_abandonment_rate(_events(spark, raw_dir, "event_timestamp", "event_type", "session_id"))
 
 
 def event_type_counts_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Events per day and type."""
-    return clickstream.event_type_counts_daily(_events(spark, raw_dir))
+    return clickstream.event_type_counts_daily(_events(spark, raw_dir, "event_timestamp", "event_type"))
 
 
 def product_engagement(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Views, cart activity and viewing sessions per product."""
-    return clickstream.product_engagement(_events(spark, raw_dir))
+    return clickstream.product_engagement(_events(spark, raw_dir, "event_type", "product_id", "qty", "session_id"))
 
 
 def sessions_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Sessions and visitors per device, source and country."""
-    return clickstream.sessions_by_channel(Star.from_raw(spark, raw_dir).table("fact_sessions"))
+    return clickstream.sessions_by_channel(
+        Star.from_raw(spark, raw_dir).table("fact_sessions", "country", "customer_id", "device", "source"),
+    )
 
 
 def session_conversion_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Share of sessions with a purchase per device and traffic source."""
     star = Star.from_raw(spark, raw_dir)
-    return clickstream.session_conversion_by_channel(star.table("fact_sessions"), star.table("fact_events"))
+    return clickstream.session_conversion_by_channel(
+        star.table("fact_sessions", "device", "session_id", "source"),
+        star.table("fact_events", "event_type", "session_id"),
+    )
 
 
 def hourly_traffic_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Events per weekday and hour."""
-    return clickstream.hourly_traffic_profile(_events(spark, raw_dir))
+    return clickstream.hourly_traffic_profile(_events(spark, raw_dir, "event_timestamp", "event_type"))
 
 
 def heavy_sessions_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Sessions with implausibly many events."""
-    return clickstream.heavy_sessions_report(_events(spark, raw_dir))
+    return clickstream.heavy_sessions_report(_events(spark, raw_dir, "event_timestamp", "session_id"))
 
 
 def visits_by_inactivity(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customer visits split at 30 minutes of inactivity."""
     star = Star.from_raw(spark, raw_dir)
-    return clickstream.visits_by_inactivity(star.table("fact_events"), star.table("fact_sessions"))
+    return clickstream.visits_by_inactivity(
+        star.table("fact_events", "event_timestamp", "session_id"),
+        star.table("fact_sessions", "customer_id", "session_id"),
+    )
 
 
 def last_touch_attribution(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each order's latest session within the previous 24 hours."""
     star = Star.from_raw(spark, raw_dir)
-    return clickstream.last_touch_attribution(star.table("fact_orders"), star.table("fact_sessions"))
+    return clickstream.last_touch_attribution(
+        star.table("fact_orders", "customer_id", "order_id", "order_time"),
+        star.table("fact_sessions", "customer_id", "device", "session_id", "source", "start_time"),
+    )
 
 
 # --- reviews and baskets ------------------------------------------------------
 
 def product_rating_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Review count and ratings per product."""
-    return reviews.product_rating_summary(Star.from_raw(spark, raw_dir).table("fact_reviews"))
+    return reviews.product_rating_summary(Star.from_raw(spark, raw_dir).table("fact_reviews", "product_id", "rating"))
 
 
 def rating_distribution_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Reviews per category and rating."""
     star = Star.from_raw(spark, raw_dir)
-    return reviews.rating_distribution_by_category(star.table("fact_reviews"), star.table("dim_products"))
+    return reviews.rating_distribution_by_category(
+        star.table("fact_reviews", "product_id", "rating"),
+        star.table("dim_products", "category", "product_id"),
+    )
 
 
 def review_length_by_rating(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Review length per rating."""
-    return reviews.review_length_by_rating(Star.from_raw(spark, raw_dir).table("fact_reviews"))
+    return reviews.review_length_by_rating(Star.from_raw(spark, raw_dir).table("fact_reviews", "rating", "review_text"))
 
 
 def review_coverage_by_product(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Share of each product's lines that were reviewed."""
     star = Star.from_raw(spark, raw_dir)
-    return reviews.review_coverage_by_product(star.table("fact_order_items"), star.table("fact_reviews"))
+    return reviews.review_coverage_by_product(
+        star.table("fact_order_items", "order_id", "product_id"),
+        star.table("fact_reviews", "order_id", "product_id"),
+    )
 
 
 def review_lag_days(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Days from order to review per review month."""
     star = Star.from_raw(spark, raw_dir)
-    return reviews.review_lag_days(star.table("fact_reviews"), star.table("fact_orders"))
+    return reviews.review_lag_days(
+        star.table("fact_reviews", "order_id", "review_time"),
+        star.table("fact_orders", "order_id", "order_time"),
+    )
 
 
 def monthly_rating_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Reviews and mean rating per month."""
-    return reviews.monthly_rating_trend(Star.from_raw(spark, raw_dir).table("fact_reviews"))
+    return reviews.monthly_rating_trend(Star.from_raw(spark, raw_dir).table("fact_reviews", "rating", "review_time"))
 
 
 def frequently_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Product pairs bought together in at least five orders."""
-    return reviews.frequently_bought_together(Star.from_raw(spark, raw_dir).table("fact_order_items"))
+    return reviews.frequently_bought_together(
+        Star.from_raw(spark, raw_dir).table("fact_order_items", "order_id", "product_id"),
+    )
 
 
 def low_rated_best_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Best-selling products with poor reviews."""
     star = Star.from_raw(spark, raw_dir)
     return reviews.low_rated_best_sellers(
-        star.table("fact_order_items"), star.table("dim_products"), star.table("fact_reviews")
+        star.table("fact_order_items", "line_total_usd", "product_id"),
+        star.table("dim_products", "name", "product_id"),
+        star.table("fact_reviews", "product_id", "rating"),
     )
 
 
@@ -527,22 +609,24 @@ def low_rated_best_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def approx_distinct_customers_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders and estimated distinct customers per day."""
-    return approximate.approx_distinct_customers_daily(_orders(spark, raw_dir))
+    return approximate.approx_distinct_customers_daily(_orders(spark, raw_dir, "customer_id", "order_time"))
 
 
 def approx_distinct_sessions_per_product(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Views and estimated distinct viewing sessions per product."""
-    return approximate.approx_distinct_sessions_per_product(_events(spark, raw_dir))
+    return approximate.approx_distinct_sessions_per_product(
+        _events(spark, raw_dir, "event_type", "product_id", "session_id"),
+    )
 
 
 def approx_heavy_hitter_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Products with at least 0.5% of product page views."""
-    return approximate.approx_heavy_hitter_products(_events(spark, raw_dir))
+    return approximate.approx_heavy_hitter_products(_events(spark, raw_dir, "event_type", "product_id"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Approximate order total percentiles per month."""
-    return approximate.approx_order_value_quantiles(_orders(spark, raw_dir))
+    return approximate.approx_order_value_quantiles(_orders(spark, raw_dir, "order_time", "total_usd"))
 
 
 def sample_orders_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -553,24 +637,26 @@ def sample_orders_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
 # --- keeping tables current ---------------------------------------------------
 
 def upsert_fact_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Merge every passing raw order version, in arrival order, into the loaded fact_orders.
+    """Load fact_orders, then merge every passing raw order version, in arrival order, into the table.
 
     The extract's rows are applied as successive changes: per order_id the
     version arriving last replaces the loaded row, and new order ids are
-    inserted.
+    inserted. Returns the updated table.
     """
-    star = Star.from_raw(spark, raw_dir)
+    lake = new_lake(spark, "upsert")
+    run_curation(spark, raw_dir, lake, "orders")
+    run_load(spark, lake, "fact_orders")
     raw = read_raw(spark, raw_dir, "orders").select(
         "*", F.col("_metadata.file_path").alias("arrival_file"), F.col("_metadata.row_index").alias("arrival_row")
     )
     versions = history.order_versions(raw, ["arrival_file", "arrival_row"])
-    return history.upsert_order_versions(star.table("fact_orders"), versions, ["arrival_file", "arrival_row"])
+    return history.merge_order_versions(spark, lake, versions, ["arrival_file", "arrival_row"])
 
 
 def customer_history_type2(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """A type-2 history of customer email and country, opened from today's curated snapshot."""
-    snapshot = Star.from_raw(spark, raw_dir).curated("customers")
-    return history.apply_customer_snapshot(None, snapshot, F.current_date())
+    """Record today's curated snapshot in a type-2 history of customer email and country; returns the history."""
+    snapshot = Star.from_raw(spark, raw_dir).curated("customers", "customer_id", "email", "country")
+    return history.record_customer_snapshot(spark, new_lake(spark, "history"), snapshot, F.current_date())
 
 
 # --- streams ------------------------------------------------------------------
@@ -634,20 +720,27 @@ def stream_orders_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def customer_segments_kmeans(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Five customer segments from recency, frequency and spend."""
-    return learning.customer_segments_kmeans(_orders(spark, raw_dir))
+    return learning.customer_segments_kmeans(_orders(spark, raw_dir, "customer_id", "order_time", "total_usd"))
 
 
 def rating_from_review_text(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Held-out review ratings predicted from review text."""
-    return learning.rating_from_review_text(Star.from_raw(spark, raw_dir).table("fact_reviews"))
+    return learning.rating_from_review_text(
+        Star.from_raw(spark, raw_dir).table("fact_reviews", "rating", "review_id", "review_text"),
+    )
 
 
 def purchase_propensity(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Held-out sessions scored for purchase from their first three events."""
-    return learning.purchase_propensity(_events(spark, raw_dir))
+    return learning.purchase_propensity(
+        _events(spark, raw_dir, "event_id", "event_timestamp", "event_type", "product_id", "session_id"),
+    )
 
 
 def product_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Ten unreviewed products per reviewing customer."""
     star = Star.from_raw(spark, raw_dir)
-    return learning.product_recommendations(star.table("fact_reviews"), star.table("fact_orders"))
+    return learning.product_recommendations(
+        star.table("fact_reviews", "order_id", "product_id", "rating"),
+        star.table("fact_orders", "customer_id", "order_id"),
+    )

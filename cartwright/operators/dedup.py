@@ -24,6 +24,7 @@ def keep_first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str] |
     key = list(key)
     if order is None:
         order = [c for c in df.columns if c not in key]
+    order = order or key  # rows with nothing beyond their key are all alike
     ranking = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
     rn = "__row_in_key"
     return df.withColumn(rn, F.row_number().over(ranking)).filter(F.col(rn) == 1).drop(rn)

@@ -8,20 +8,23 @@ Every entity follows the same four steps, driven by a small specification:
 4. **dedup**: keep one row per key; keys compare as raw, untrimmed text.
 
 Keep rules run before deduplication, so a key survives whenever any of its
-copies passes, and the surviving copy is chosen by value so that reruns agree.
+copies passes, and the surviving copy is chosen by value so that reruns agree. The
+columns that rules and loads check rank first, so a report that needs few columns
+can leave the others unread and still see the same copy.
 The require filter sits directly on the scan and is pushed into the Parquet
 reader; the only shuffle of a job is the one on its key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from cartwright.functions.convert import (
     DATE_SHAPE,
@@ -40,7 +43,7 @@ from cartwright.functions.convert import (
     upper_code,
 )
 from cartwright.operators.dedup import keep_first_per_key
-from cartwright.schemas import KEYS, RAW_COLUMNS
+from cartwright.schemas import ENTITY_OF_TABLE, KEYS, RAW_COLUMNS, TABLE_SCHEMAS
 from cartwright.sources.lake import Lake
 from cartwright.sources.raw import read_raw
 from cartwright.sources.tables import write_parquet_overwrite
@@ -77,6 +80,27 @@ class CurationSpec:
     def columns(self) -> tuple[str, ...]:
         return RAW_COLUMNS[self.entity]
 
+    @property
+    def checked(self) -> tuple[str, ...]:
+        """Columns outside the key that decide whether a row is curated and loaded, in export order."""
+        table = next(t for t, e in ENTITY_OF_TABLE.items() if e == self.entity)
+        decimals = {f.name for f in TABLE_SCHEMAS[table].fields if isinstance(f.dataType, DecimalType)}
+        tested = {*self.required, *(rule.column for rule in self.keep), *decimals}
+        return tuple(c for c in self.columns if c in tested and c not in self.key)
+
+    @property
+    def ranking(self) -> tuple[str, ...]:
+        """All columns outside the key, in the order that picks the surviving copy: the checked ones lead."""
+        return self.checked + tuple(c for c in self.columns if c not in self.checked and c not in self.key)
+
+    def ranking_for(self, columns: Sequence[str]) -> tuple[str, ...]:
+        """The shortest start of ``ranking`` that holds all checked columns and ``columns``."""
+        unknown = set(columns) - set(self.columns)
+        if unknown:
+            raise ValueError(f"{self.entity} has no columns {sorted(unknown)}")
+        last = max((i for i, c in enumerate(self.ranking, 1) if c in columns), default=0)
+        return self.ranking[: max(last, len(self.checked))]
+
 
 def _non_negative(column: str, reason: str) -> Rule:
     return Rule(column, lambda c: c >= 0, reason)
@@ -231,16 +255,24 @@ def checked_rows(raw: DataFrame, entity: str) -> DataFrame:
     return keep(rows, spec)
 
 
-def curate(raw: DataFrame, entity: str) -> DataFrame:
-    """Require, convert, keep and dedup one raw extract (every column text)."""
+def curate(raw: DataFrame, entity: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Require, convert, keep and dedup one raw extract (every column text).
+
+    With ``columns``, only those, the checked ones and what ranks before them are read. The copies of
+    a key are then ranked by fewer columns, which can't change the values of the columns that remain.
+    """
     spec = SPECS[entity]
+    ranking = spec.ranking if columns is None else spec.ranking_for(columns)
     rows = keep(convert(require(raw, spec.required), spec), spec)
-    return keep_first_per_key(rows, spec.key)
+    rows = rows.select([c for c in spec.columns if c in spec.key or c in ranking])
+    return keep_first_per_key(rows, spec.key, ranking)
 
 
-def curate_extract(spark: SparkSession, raw_dir: str, entity: str, fmt: str = "parquet") -> DataFrame:
-    """The curated rows of an entity, computed lazily from its raw extract."""
-    return curate(read_raw(spark, raw_dir, entity, fmt), entity)
+def curate_extract(
+    spark: SparkSession, raw_dir: str, entity: str, fmt: str = "parquet", columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The curated rows of an entity, computed lazily from its raw extract; see ``curate`` for ``columns``."""
+    return curate(read_raw(spark, raw_dir, entity, fmt), entity, columns)
 
 
 def run_curation(spark: SparkSession, raw_dir: str, lake: Lake, entity: str, fmt: str = "parquet") -> DataFrame:
@@ -349,7 +381,7 @@ def _curated_sql(entity: str) -> str:
     conv = _SQL_CONVERSIONS[entity]
     select = ", ".join(f"{conv[c](c)} AS {c}" for c in spec.columns)
     required = " AND ".join(f"{c} IS NOT NULL" for c in spec.required)
-    order = ", ".join(f"{c} ASC NULLS LAST" for c in spec.columns if c not in spec.key)
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in spec.ranking)
     keep_sql = " AND ".join(t.format(v=c) for c, t in SQL_RULES[entity].items()) or "TRUE"
     return (
         f"SELECT * FROM (SELECT {select} FROM raw_{entity} WHERE {required}) "

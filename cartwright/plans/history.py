@@ -9,12 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.operators.load import fit_to_schema
 from cartwright.plans.curation import checked_rows
 from cartwright.schemas import RAW_COLUMNS, TABLE_SCHEMAS
+from cartwright.sources.lake import Lake
+from cartwright.sources.tables import read_if_present, write_parquet_overwrite
 
 
 def newest_per_key(changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -50,6 +52,17 @@ def upsert_order_versions(current: DataFrame, versions: DataFrame, position: Seq
     return upsert(current, newest_per_key(versions, ["order_id"], position), ["order_id"])
 
 
+def merge_order_versions(spark: SparkSession, lake: Lake, versions: DataFrame, position: Sequence[str]) -> DataFrame:
+    """Update the lake's fact_orders with ``versions`` (see ``upsert_order_versions``) and return the table.
+
+    The merged rows are stored beside the table first, since a table can't be overwritten while it is read.
+    """
+    table, merged = lake.table("fact_orders"), lake.output("fact_orders_merged")
+    write_parquet_overwrite(upsert_order_versions(spark.table(table), versions, position), merged)
+    spark.read.parquet(merged).write.insertInto(table, overwrite=True)
+    return spark.table(table)
+
+
 # --- type-2 history -------------------------------------------------------------
 
 HISTORY_COLUMNS = ("customer_id", "email", "country", "valid_from", "valid_to", "is_current", "version")
@@ -109,3 +122,14 @@ def apply_customer_snapshot(
     return closed.select("customer_id", *tracked, "valid_from", "valid_to", "is_current", "version").unionByName(
         updated
     )
+
+
+def record_customer_snapshot(spark: SparkSession, lake: Lake, snapshot: DataFrame, as_of: date | Column) -> DataFrame:
+    """Apply ``snapshot`` to the history stored in the lake, store the result and return it.
+
+    The first snapshot starts the history. See ``apply_customer_snapshot`` for the rules.
+    """
+    stored, updated = lake.output("customer_history"), lake.output("customer_history_updated")
+    write_parquet_overwrite(apply_customer_snapshot(read_if_present(spark, stored), snapshot, as_of), updated)
+    write_parquet_overwrite(spark.read.parquet(updated), stored)
+    return spark.read.parquet(stored)

@@ -4,7 +4,7 @@ Reports take DataFrames, so they run the same over any source of the tables:
 
 * ``Star.from_raw`` derives curated rows and table rows lazily from the raw
   extracts. Nothing is written; Spark plans the curation and the report as one
-  job and prunes every column the report does not read.
+  job. Name the columns that a report needs, since deduplication otherwise reads all.
 * ``Star.from_lake`` reads a lake a full refresh has built: curated folders
   and catalog tables. This is the form to use on a production cluster, where
   the star schema is loaded once and queried many times.
@@ -23,43 +23,39 @@ from cartwright.sources.lake import Lake
 
 
 class Star:
-    """Curated entities and loaded tables, each built once per instance."""
+    """Curated entities and loaded tables. A source takes a name and the columns wanted (None: all)."""
 
-    def __init__(self, curated: Callable[[str], DataFrame], table: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        curated: Callable[[str, tuple[str, ...] | None], DataFrame],
+        table: Callable[[str, tuple[str, ...] | None], DataFrame],
+    ):
         self._curated_source = curated
         self._table_source = table
-        self._cache: dict[tuple[str, str], DataFrame] = {}
 
     @classmethod
     def from_raw(cls, spark: SparkSession, raw_dir: str) -> Star:
-        star: Star
+        def curated(entity: str, columns: tuple[str, ...] | None) -> DataFrame:
+            return curate_extract(spark, raw_dir, entity, columns=columns)
 
-        def curated(entity: str) -> DataFrame:
-            return curate_extract(spark, raw_dir, entity)
+        def table(name: str, columns: tuple[str, ...] | None) -> DataFrame:
+            return table_rows(curated(ENTITY_OF_TABLE[name], columns), name)
 
-        def table(name: str) -> DataFrame:
-            return table_rows(star.curated(ENTITY_OF_TABLE[name]), name)
-
-        star = cls(curated, table)
-        return star
+        return cls(curated, table)
 
     @classmethod
     def from_lake(cls, spark: SparkSession, lake: Lake) -> Star:
-        return cls(lambda e: spark.read.parquet(lake.curated(e)), lambda t: spark.table(lake.table(t)))
-
-    def curated(self, entity: str) -> DataFrame:
-        """Curated rows of ``entity`` (money as double)."""
-        key = ("curated", entity)
-        if key not in self._cache:
-            self._cache[key] = self._curated_source(entity)
-        return self._cache[key]
-
-    def table(self, name: str) -> DataFrame:
-        """Rows of the loaded table ``name`` (money as exact decimals)."""
-        key = ("table", name)
-        if key not in self._cache:
-            self._cache[key] = self._table_source(name)
-        return self._cache[key]
+        return cls(lambda e, _: spark.read.parquet(lake.curated(e)), lambda t, _: spark.table(lake.table(t)))
+
+    def curated(self, entity: str, *columns: str) -> DataFrame:
+        """Curated rows of ``entity`` (money as double), with all columns or only those named."""
+        rows = self._curated_source(entity, columns or None)
+        return rows.select(*columns) if columns else rows
+
+    def table(self, name: str, *columns: str) -> DataFrame:
+        """Rows of the loaded table ``name`` (money as exact decimals), with all columns or only those named."""
+        rows = self._table_source(name, columns or None)
+        return rows.select(*columns) if columns else rows
 
 
 def over_raw_extracts(query: str) -> str:

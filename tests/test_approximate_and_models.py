@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from cartwright import jobs
 from cartwright.plans import approximate, history, learning
+from cartwright.plans.curation import run_curation
+from cartwright.plans.loads import run_load
 from cartwright.plans.star import Star
+from cartwright.sources.lake import new_lake
 
 
 @pytest.fixture(scope="module")
@@ -191,6 +194,29 @@ def test_history_job_opens_one_version_per_customer(spark, sf001, star):
         assert (r["valid_from"], r["valid_to"], r["is_current"], r["version"]) == (today, None, True, 1)
 
 
+def test_second_snapshot_changes_the_stored_history(spark):
+    lake = new_lake(spark, "t_history")
+    first = spark.createDataFrame([("1", "a@x", "DE"), ("2", "b@x", "FR")], "customer_id string, email string, country string")
+    second = spark.createDataFrame([("1", "a@y", "DE"), ("2", "b@x", "FR")], first.schema)
+    history.record_customer_snapshot(spark, lake, first, date(2025, 1, 1))
+    got = history.record_customer_snapshot(spark, lake, second, date(2025, 2, 1))
+    assert sorted((r["customer_id"], r["version"], r["email"], r["is_current"]) for r in got.collect()) == [
+        ("1", 1, "a@x", False), ("1", 2, "a@y", True), ("2", 1, "b@x", True)]
+
+
+def test_second_batch_of_order_versions_changes_the_stored_table(spark, sf001):
+    lake = new_lake(spark, "t_merge")
+    run_curation(spark, sf001, lake, "orders")
+    before = run_load(spark, lake, "fact_orders")
+    n, one = before.count(), before.orderBy("order_id").first()
+    change = before.where(F.col("order_id") == one["order_id"]).withColumn("device", F.lit("kiosk")).withColumn("at", F.lit(1))
+    new = change.withColumn("order_id", F.lit("brand new"))
+    history.merge_order_versions(spark, lake, change.unionByName(new), ["at"])
+    after = spark.table(lake.table("fact_orders"))
+    assert after.count() == n + 1
+    assert {r["order_id"] for r in after.where("device = 'kiosk'").collect()} == {one["order_id"], "brand new"}
+
+
 def test_recommendations_fill_heavy_reviewers(spark):
     # Made-up ratings: one customer reviewed most products, others a few.
     rows = [("heavy", f"p{i:02d}", 4.0 + (i % 2)) for i in range(25)]

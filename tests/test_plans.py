@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwright import jobs
 from cartwright.plans.curation import curate_extract
-from cartwright.schemas import ENTITIES
+from cartwright.schemas import ENTITIES, KEYS
 
 
 def plan_text(df) -> str:
@@ -32,6 +33,20 @@ def test_no_python_evaluation(spark, sf001, name):
     assert "PythonUDF" not in plan and "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_report_over_raw_extracts_leaves_unneeded_columns_unread(spark, sf001):
+    assert "review_text" not in plan_text(jobs.product_rating_summary(spark, sf001))
+    assert "payment_method" not in plan_text(jobs.daily_revenue(spark, sf001))
+
+
+@pytest.mark.parametrize("entity", ENTITIES)
+def test_fewer_columns_keep_the_same_copy_of_each_key(spark, odd, entity):
+    whole = curate_extract(spark, odd, entity)
+    for column in whole.columns:
+        few = curate_extract(spark, odd, entity, columns=[column]).select(*KEYS[entity], F.col(column).alias("value"))
+        all_ = whole.select(*KEYS[entity], F.col(column).alias("value"))
+        assert few.exceptAll(all_).isEmpty() and all_.exceptAll(few).isEmpty()
+
+
 def test_report_over_loaded_table_reads_only_its_columns(spark, sf001):
     from cartwright.plans.revenue import daily_revenue
     from cartwright.plans.refresh import full_refresh
