@@ -68,7 +68,7 @@ def record(page_id: int | None, url: str | None, html: str | None, original: int
 
 def _write(batches: Iterable[pa.RecordBatch], folder: str, date: str, roll_bytes: int) -> Iterator[pa.RecordBatch]:
     store, root = _store(folder)
-    shard = out = None
+    shard = out = mark = None
     number = records = size = 0
     done = []
 
@@ -80,6 +80,11 @@ def _write(batches: Iterable[pa.RecordBatch], folder: str, date: str, roll_bytes
     for whole in batches:
         for batch in slices(whole, "html"):
             for row in batch.to_pylist():
+                if row["html"] is None:  # what the next rows with this id and payload revisit
+                    mark = row
+                    continue
+                revisit = mark is not None and (mark["page_id"], mark["sha"]) == (row["page_id"], row["sha"])
+                original = mark["original"] if revisit else None
                 if out is not None and (row["shard"] != shard or size >= roll_bytes):
                     close()
                     out = None
@@ -90,7 +95,7 @@ def _write(batches: Iterable[pa.RecordBatch], folder: str, date: str, roll_bytes
                     temporary = posixpath.join(root, f".{name}.{uuid.uuid4().hex}")
                     out, number, records, size = store.open_output_stream(temporary, compression=None), number + 1, 0, 0
                 member = zlib.compressobj(6, zlib.DEFLATED, 31)
-                data = member.compress(record(row["page_id"], row["url"], row["html"], row["original"], date)) + member.flush()
+                data = member.compress(record(row["page_id"], row["url"], row["html"], original, date)) + member.flush()
                 out.write(data)
                 records, size = records + 1, size + len(data)
     if out is not None:
@@ -110,20 +115,17 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
     an id has the same payload. Other columns are ignored, whatever their names.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    source = pages
-    pages = pages.withColumn("sha", F.unhex(F.sha1(F.col("html").cast("binary"))))
-    leaders = pages.where(F.octet_length("html") >= min_revisit_bytes).groupBy("sha").agg(F.max("page_id").alias("leader"), F.count("*").alias("n"))
-    pages = pages.join(leaders.where("n > 1").drop("n"), "sha", "left")
-    total = source.agg(F.min("page_id"), F.max("page_id"), F.sum(F.octet_length("html"))).first()
+    total = pages.agg(F.min("page_id"), F.max("page_id"), F.sum(F.octet_length("html"))).first()
     shards = max(SHARDS, (total[2] or 0) // shard_bytes)
     first, width = total[0] or 0, ((total[1] or 0) - (total[0] or 0)) // shards + 1
     unnamed = F.pmod(F.xxhash64("url", "html"), F.lit(shards)) + shards
-    rows = pages.select(
-        F.coalesce(F.floor((F.col("page_id") - first) / width), unnamed).cast("long").alias("shard"),
-        "page_id", "url", "html",
-        F.when(~F.col("leader").eqNullSafe(F.col("page_id")), F.col("leader")).alias("original"),
-    )
-    rows = rows.repartition("shard").sortWithinPartitions("shard", "page_id", "url", "html")
+    shard = F.coalesce(F.floor((F.col("page_id") - first) / width), unnamed).cast("long")
+    pages = pages.select(shard.alias("shard"), "page_id", F.unhex(F.sha1(F.col("html").cast("binary"))).alias("sha"), "url", "html")
+    leaders = pages.where(F.octet_length("html") >= min_revisit_bytes).groupBy("sha").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
+    # Payloads move once, to their shard. A row without one goes ahead of each page that revisits another.
+    marks = pages.select("shard", "page_id", "sha").join(leaders.where("n > 1 AND original IS NOT NULL").drop("n"), "sha")
+    rows = pages.unionByName(marks.where("NOT original <=> page_id"), allowMissingColumns=True)
+    rows = rows.repartition("shard").sortWithinPartitions("shard", "page_id", "sha", F.col("html").asc_nulls_first(), "url")
     fs_, root = _store(folder)
     fs_.create_dir(root, recursive=True)
     written = rows.mapInArrow(functools.partial(_write, folder=folder, date=date, roll_bytes=roll_bytes), _MANIFEST)
@@ -196,4 +198,5 @@ def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> Da
     ``payload`` is NULL for revisits, and for all records unless ``with_payload``.
     """
     files = spark.read.parquet(f"{folder}/manifest").select("file")
-    return files.repartition(F.col("file")).mapInArrow(functools.partial(_read, folder=folder, with_payload=with_payload), _READ)
+    # A stated number of tasks, since adaptive execution would put these few, short rows into one.
+    return files.repartition(max(1, files.count()), "file").mapInArrow(functools.partial(_read, folder=folder, with_payload=with_payload), _READ)
