@@ -605,6 +605,41 @@ def low_rated_best_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+# --- customers and journeys across sources ------------------------------------
+
+def clickstream_transitions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Which event follows which within sessions, how soon, and where sessions end."""
+    return clickstream.clickstream_transitions(
+        _events(spark, raw_dir, "event_id", "event_timestamp", "event_type", "session_id"),
+    )
+
+
+def customer_360(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders, purchases, web activity and reviews of every known customer."""
+    star = Star.from_raw(spark, raw_dir)
+    return customers.customer_360(
+        star.table("dim_customers", "customer_id"),
+        star.table("dim_products", "category", "product_id"),
+        star.table("fact_orders", "customer_id", "order_id", "order_time", "total_usd"),
+        star.table("fact_order_items", "line_total_usd", "order_id", "product_id", "quantity"),
+        star.table("fact_sessions", "customer_id", "session_id"),
+        star.table("fact_events", "session_id"),
+        star.table("fact_reviews", "order_id", "rating"),
+    )
+
+
+def repeat_buyers_by_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """First orders per device and source whose customer orders again within 90 days."""
+    return customers.repeat_buyers_by_channel(
+        _orders(spark, raw_dir, "customer_id", "device", "order_id", "order_time", "source"),
+    )
+
+
+def linked_customer_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Accounts tied together by the email addresses of all monthly exports."""
+    return customers.linked_customer_accounts(spark.read.parquet(f"{raw_dir}/raw_customer_extracts.parquet"))
+
+
 # --- approximate reports and sampling ----------------------------------------
 
 def approx_distinct_customers_daily(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ bucketed as-of join instead of pairing every order with every session.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions.convert import calendar_month
@@ -196,6 +196,37 @@ def session_conversion_by_channel(sessions: DataFrame, events: DataFrame) -> Dat
     )
 
 
+def clickstream_transitions(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Steps from one event type to the next within sessions, with their share and mean delay, and where sessions end.
+
+    Events of a session are ordered by time, then id. Neighbours are found within each hour of a
+    session, and across hours from one row per session and hour, so a session with very many events is
+    spread over tasks.
+    """
+    event = F.struct("event_timestamp", "event_id", "event_type")
+    steps = events.select(
+        "session_id", F.floor(epoch_seconds("event_timestamp") / bucket_seconds).alias("bucket"), event.alias("at")
+    )
+    inner = Window.partitionBy("session_id", "bucket").orderBy("at.event_timestamp", "at.event_id")
+    within = steps.withColumn("next", F.lead("at").over(inner)).filter(F.col("next").isNotNull())
+    edges = steps.groupBy("session_id", "bucket").agg(F.min("at").alias("first"), F.max("at").alias("at"))
+    across = edges.withColumn("next", F.lead("first").over(Window.partitionBy("session_id").orderBy("bucket")))
+    seconds = F.timestamp_diff("SECOND", F.col("at.event_timestamp"), F.col("next.event_timestamp"))
+    counted = (
+        within.select("at", "next").unionByName(across.select("at", "next"))
+        .groupBy(
+            F.col("at.event_type").alias("event_type"), F.col("next.event_type").alias("next_event_type"),
+            F.col("next").isNull().alias("session_ends"),
+        )
+        .agg(F.count(F.lit(1)).alias("steps"), F.avg(seconds).alias("average_seconds"))
+    )
+    of_type = F.sum("steps").over(Window.partitionBy("event_type"))
+    return counted.select(
+        "event_type", "next_event_type", "session_ends", "steps", (F.col("steps") / of_type).alias("share"),
+        "average_seconds",
+    )
+
+
 # DuckDB statements over views named like the loaded tables.
 SESSION_CONVERSION_BY_CHANNEL_SQL = """
 SELECT s.device, s.source, COUNT(*) AS sessions,
@@ -296,3 +327,12 @@ LEFT JOIN LATERAL (
     AND s.start_time >= o.order_time - INTERVAL 24 HOURS
   ORDER BY s.start_time DESC, s.session_id ASC LIMIT 1) s ON TRUE
 """
+
+CLICKSTREAM_TRANSITIONS_SQL = """
+SELECT event_type, next_event_type, session_ends, COUNT(*) AS steps,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY event_type) AS share, AVG(seconds) AS average_seconds
+FROM (SELECT event_type, LEAD(event_type) OVER w AS next_event_type, LEAD(event_id) OVER w IS NULL AS session_ends,
+             date_diff('second', event_timestamp, LEAD(event_timestamp) OVER w) AS seconds
+      FROM fact_events WINDOW w AS (PARTITION BY session_id ORDER BY event_timestamp, event_id))
+GROUP BY event_type, next_event_type, session_ends
+"""

@@ -8,10 +8,11 @@ between orders) uses the bucketed scans of ``operators.sequence``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions.convert import calendar_month
+from cartwright.operators.components import components, materialise
 from cartwright.operators.ranking import with_global_position
 from cartwright.operators.sequence import gap_statistics
 from cartwright.plans.revenue import ranked
@@ -189,6 +190,88 @@ def customer_identity_by_email(customers: DataFrame) -> DataFrame:
     ).select("email_key", "customer_ids", F.col("group_size").cast("int").alias("group_size"))
 
 
+def linked_customer_accounts(extracts: DataFrame) -> DataFrame:
+    """Groups of customer ids that have ever used the same email address, directly or through other accounts.
+
+    ``extracts`` holds every known ``customer_id`` and ``email``, one row per export. Each address ties its
+    ids to the smallest of them, so an address that many accounts share adds one link per account.
+    Returns each id with the smallest id of its group and the group's size; an id without links is a
+    group of its own.
+    """
+    email_key = F.lower(F.regexp_replace("email", OUTER_WHITE_SPACE, ""))
+    used = extracts.filter("customer_id IS NOT NULL").select("customer_id", email_key.alias("email_key")).distinct()
+    used = materialise(used)
+    keyed = used.filter("email_key <> ''")
+    smallest = keyed.groupBy("email_key").agg(F.min("customer_id").alias("b"), F.count(F.lit(1)).alias("n"))
+    links = keyed.join(smallest.filter("n > 1"), "email_key").select(F.col("customer_id").alias("a"), "b")
+    found = components(links).withColumnsRenamed({"id": "customer_id", "component": "group_id"})
+    grouped = used.select("customer_id").distinct().join(found, "customer_id", "left").withColumn(
+        "group_id", F.coalesce("group_id", "customer_id")
+    )
+    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, "group_id").select("customer_id", "group_id", "group_size")
+
+
+def repeat_buyers_by_channel(orders: DataFrame, days: int = 90) -> DataFrame:
+    """First orders per device and traffic source, and how many of their customers order again within ``days``.
+
+    Only the first two orders of a customer matter; Spark drops the others before the shuffle.
+    """
+    by_time = Window.partitionBy("customer_id").orderBy("order_time", "order_id")
+    first_two = orders.withColumn("nth", F.row_number().over(by_time)).filter("nth <= 2")
+    customers = first_two.groupBy("customer_id").agg(
+        F.min_by(F.struct("device", "source"), "nth").alias("first"),
+        F.count(F.lit(1)).alias("n"),
+        F.timestamp_diff("SECOND", F.min("order_time"), F.max("order_time")).alias("seconds"),
+    )
+    repeats = F.count(F.when((F.col("n") == 2) & (F.col("seconds") <= days * SECONDS_PER_DAY), 1))
+    return (
+        customers.groupBy("first.device", "first.source")
+        .agg(F.count(F.lit(1)).alias("first_orders"), repeats.alias("repeat_buyers"))
+        .withColumn("repeat_share", F.col("repeat_buyers") / F.col("first_orders"))
+    )
+
+
+def customer_360(
+    customers: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame, sessions: DataFrame,
+    events: DataFrame, reviews: DataFrame,
+) -> DataFrame:
+    """Each known customer's orders, purchases, web activity and reviews side by side.
+
+    Every source is summed per customer before it meets the others, so none multiplies another.
+    ``top_category`` is the category with the greatest sales, the first by name on ties.
+    """
+    ordered = orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_usd").alias("revenue"), F.max("order_time").alias("last_order_time")
+    )
+    buyers = orders.select("order_id", "customer_id")
+    bought = items.join(buyers, "order_id").groupBy("customer_id", "product_id").agg(
+        F.sum("quantity").alias("units"), F.sum("line_total_usd").alias("sales")
+    )
+    known = products.select("product_id", "category")
+    bought = bought.join(known, "product_id", "left").groupBy("customer_id", "category").agg(
+        F.sum("units").alias("units"), F.sum("sales").alias("sales")
+    )
+    best = F.min(F.when(F.col("category").isNotNull(), F.struct((-F.col("sales")).alias("least"), "category")))
+    bought = bought.groupBy("customer_id").agg(F.sum("units").alias("units"), best["category"].alias("top_category"))
+    clicks = events.groupBy("session_id").agg(F.count(F.lit(1)).alias("events"))
+    visited = sessions.join(clicks, "session_id", "left").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("events").alias("events")
+    )
+    reviewed = reviews.join(buyers, "order_id").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("average_rating")
+    )
+    whole = customers.select("customer_id")
+    for part in (ordered, bought, visited, reviewed):
+        whole = whole.join(part, "customer_id", "left")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return whole.select(
+        "customer_id", count("orders"), F.coalesce("revenue", F.lit(0)).cast("decimal(20,2)").alias("revenue"),
+        "last_order_time", count("units"), "top_category", count("sessions"), count("events"), count("reviews"),
+        "average_rating",
+    )
+
+
 # DuckDB statements over views named like the loaded tables.
 CUSTOMER_ORDER_SUMMARY_SQL = """
 SELECT o.customer_id, COUNT(*) AS orders, SUM(total_usd) AS revenue, MIN(order_time) AS first_order_time,
@@ -285,3 +368,36 @@ FROM (SELECT lower(regexp_replace(email, '^[\s\x{0B}\p{Z}\x{85}]+|[\s\x{0B}\p{Z}
 WHERE email_key IS NOT NULL AND email_key <> '' AND customer_id IS NOT NULL
 GROUP BY email_key HAVING COUNT(DISTINCT customer_id) >= 2
 """
+
+REPEAT_BUYERS_BY_CHANNEL_SQL = """
+WITH numbered AS (
+  SELECT *, ROW_NUMBER() OVER w AS nth, LEAD(order_time) OVER w AS next_time
+  FROM fact_orders WINDOW w AS (PARTITION BY customer_id ORDER BY order_time, order_id))
+SELECT device, source, COUNT(*) AS first_orders,
+       COUNT(*) FILTER (next_time <= order_time + INTERVAL 90 DAY) AS repeat_buyers,
+       COUNT(*) FILTER (next_time <= order_time + INTERVAL 90 DAY) / COUNT(*) AS repeat_share
+FROM numbered WHERE nth = 1 GROUP BY device, source
+"""
+
+CUSTOMER_360_SQL = """
+SELECT c.customer_id,
+  (SELECT COUNT(*) FROM fact_orders o WHERE o.customer_id = c.customer_id) AS orders,
+  COALESCE((SELECT SUM(total_usd) FROM fact_orders o WHERE o.customer_id = c.customer_id), 0) AS revenue,
+  (SELECT MAX(order_time) FROM fact_orders o WHERE o.customer_id = c.customer_id) AS last_order_time,
+  COALESCE((SELECT SUM(quantity) FROM fact_order_items i JOIN fact_orders o USING (order_id)
+            WHERE o.customer_id = c.customer_id), 0) AS units,
+  t.category AS top_category,
+  (SELECT COUNT(*) FROM fact_sessions s WHERE s.customer_id = c.customer_id) AS sessions,
+  (SELECT COUNT(*) FROM fact_events e JOIN fact_sessions s USING (session_id)
+   WHERE s.customer_id = c.customer_id) AS events,
+  (SELECT COUNT(*) FROM fact_reviews r JOIN fact_orders o USING (order_id)
+   WHERE o.customer_id = c.customer_id) AS reviews,
+  (SELECT AVG(rating) FROM fact_reviews r JOIN fact_orders o USING (order_id)
+   WHERE o.customer_id = c.customer_id) AS average_rating
+FROM dim_customers c LEFT JOIN (
+  SELECT o.customer_id, p.category,
+         ROW_NUMBER() OVER (PARTITION BY o.customer_id ORDER BY SUM(i.line_total_usd) DESC, p.category) AS nth
+  FROM fact_order_items i JOIN fact_orders o USING (order_id) JOIN dim_products p ON p.product_id = i.product_id
+  WHERE p.category IS NOT NULL GROUP BY o.customer_id, p.category) t
+ON t.customer_id = c.customer_id AND t.nth = 1
+"""

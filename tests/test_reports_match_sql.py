@@ -100,6 +100,11 @@ CASES = {
         jobs.session_conversion_by_channel, over_raw_extracts(clickstream.SESSION_CONVERSION_BY_CHANNEL_SQL)),
     "basket_size_distribution": (
         jobs.basket_size_distribution, over_raw_extracts(revenue.BASKET_SIZE_DISTRIBUTION_SQL)),
+    "clickstream_transitions": (
+        jobs.clickstream_transitions, over_raw_extracts(clickstream.CLICKSTREAM_TRANSITIONS_SQL)),
+    "repeat_buyers_by_channel": (
+        jobs.repeat_buyers_by_channel, over_raw_extracts(customers.REPEAT_BUYERS_BY_CHANNEL_SQL)),
+    "customer_360": (jobs.customer_360, over_raw_extracts(customers.CUSTOMER_360_SQL)),
     "null_profile": (jobs.null_profile, quality.NULL_PROFILE_SQL),
     "rejected_rows_by_rule": (jobs.rejected_rows_by_rule, quality.REJECTED_ROWS_BY_RULE_SQL),
     "unparseable_value_counts": (jobs.unparseable_value_counts, quality.UNPARSEABLE_VALUE_COUNTS_SQL),
