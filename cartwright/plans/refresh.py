@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cartwright.plans import checks
 from cartwright.plans.curation import run_curation
 from cartwright.plans.loads import prepare_database, replace_star_table, run_load
-from cartwright.schemas import ENTITIES, TABLES
+from cartwright.schemas import ENTITIES, ENTITY_OF_TABLE, TABLES
 from cartwright.sources.lake import Lake
 from cartwright.sources.tables import read_if_present, replace_view, write_parquet_overwrite
 
@@ -140,6 +140,16 @@ def table_row_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     )
 
 
+def entity_row_counts(spark: SparkSession, lake: Lake) -> DataFrame:
+    """One row per entity: the rows of its curated folder and of the table loaded from it."""
+    return reduce(
+        DataFrame.unionByName,
+        [spark.read.parquet(lake.curated(e)).agg(F.count(F.lit(1)).alias("curated_rows"))
+         .crossJoin(spark.table(lake.table(t)).agg(F.count(F.lit(1)).alias("loaded_rows")))
+         .select(F.lit(e).alias("entity"), "curated_rows", "loaded_rows") for t, e in ENTITY_OF_TABLE.items()],
+    )
+
+
 def full_refresh(
     spark: SparkSession,
     raw_dir: str,
