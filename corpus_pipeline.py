@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwright.llm.jobs import table, tokenizer_file
 from cartwright.llm.language import UNKNOWN, fit_languages, predicted_language
-from cartwright.llm.links import materialise
 from cartwright.llm.packing import pack_documents
 from cartwright.llm.quality import fit_quality, quality_of
 from cartwright.llm.shingle_join import one_per_group
+from cartwright.operators.components import materialise
 
 #: A document whose language is less sure than this is in none that the corpus is made of.
 LEAST_SURE = 0.3
