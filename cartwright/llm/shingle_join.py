@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.llm.links import by_cell, cells, components, each_cell, materialise
+from cartwright.llm.links import by_cell, cells, each_cell
 from cartwright.llm.text_hash import mix, shingle_sets, slices
+from cartwright.operators.components import components, materialise
 
 BITS = 2048
 #: Keys per text and least hashes per key. Two sets of similarity 0.8 share no key with a chance of 1e-9.

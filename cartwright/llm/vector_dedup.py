@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.llm.links import by_cell, cells, components, each_cell, materialise
+from cartwright.llm.links import by_cell, cells, each_cell
 from cartwright.llm.text_hash import mix
+from cartwright.operators.components import components, materialise
 
 #: At cosine 0.93 a pair shares no bucket with a chance of 0.001; at 0.98 with one below 1e-9.
 TABLES, DIRECTIONS, STEP = 45, 12, 2.0

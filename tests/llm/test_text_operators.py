@@ -12,11 +12,12 @@ import pytest
 from cartwright.llm import jobs
 from cartwright.llm.domain_scores import cross_entropy_difference
 from cartwright.llm.language import UNKNOWN, fit_languages, held_out, identify_languages
-from cartwright.llm.links import cells, components
+from cartwright.llm.links import cells
 from cartwright.llm.packing import pack_documents, packing_plan
 from cartwright.llm.pieces import Pieces, decode_pieces, encode_pieces
 from cartwright.llm.quality import fit_quality, score_quality
 from cartwright.llm.shingle_join import one_per_group, shingle_groups
+from cartwright.operators.components import components
 from pyspark.sql import functions as F
 
 DOCS = "doc_id bigint, text string, lang string, source string, id string, n bigint"
