@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 from cartwright.llm.labelled_pages import LABELLED_PAGES
 from cartwright.llm.text_hash import slices
 
-#: Comments and declarations, elements whose content is no text, tags, and a stray less-than sign.
+#: Comments and declarations, an empty drawing, elements whose content is no text, and tags. A slash
+#: ends a drawing's tag only outside of attribute values; in the other elements it has no meaning.
 _TOKEN = re.compile(
     r"<!--(?:>|->|.*?(?:-->|--!>|\Z))|<[!?][^>]*>?"
-    r"|<(?P<raw>script|style|noscript|template|svg|iframe|title|head\s*/)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg(?=[\s/])(?:[^>=/]|/(?!>)|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*))*+/>"
+    r"|<(?P<raw>script|style|noscript|template|svg|iframe|title)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>?",
     re.DOTALL | re.IGNORECASE,
 )

@@ -8,6 +8,7 @@ import os
 import uuid
 
 import numpy as np
+import pytest
 from cartwright.llm import jobs
 from cartwright.llm.main_text import extract_main_text, fit_weights, main_text
 from cartwright.llm.vector_dedup import near_vectors
@@ -92,6 +93,11 @@ def test_main_text_of_several_layouts():
     assert len(main_text("<article><p>" + "long text " * 300_000, weights)) == 2_999_999
 
 
+@pytest.mark.parametrize("tag", ["<svg/>", "<svg class='a > b' href=/x />", "<SVG viewBox='0 0 9 9'/>", "<svg-icon name=x></svg-icon>", "<title-bar></title-bar>", "<svg href=/x/>drawn</svg>", "<svg><text>drawn</text></svg>", "<head/x>"])
+def test_main_text_goes_on_after_drawings_and_custom_elements(tag):
+    assert main_text(f"{tag}<article>{STORY}</article>", fit_weights()) == WANT
+
+
 def test_main_text_of_the_sample_pages(spark, odd):
     pages = jobs.table(spark, odd, "pages")
     found = extract_main_text(pages.withColumn("text", F.lit("clash")))
