@@ -2,30 +2,37 @@
 
 One classifier reads the text, as hashed runs of characters. The other sees only what is known about
 the page: its source, language, length and layout. Both learn from labelled documents; in each round
-either one then labels the unlabelled documents it is surest of, for the other to learn from. Both
+either one then labels those of all unlabelled documents it is surest of, for the other to learn from.
+Features stay on the executors, where both are fitted, so the pool can be as large as the corpus. Both
 are calibrated on labelled documents that neither has seen, and their calibrated odds are combined.
 """
 
 from __future__ import annotations
 
+import functools
 import zlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.llm.letter_runs import count_runs, is_letter, unit, windows
-from cartwright.llm.linear import calibrate, fit, margins, matrix, sigmoid
+from cartwright.llm.linear import calibrate, fit, margins, sigmoid
+from cartwright.operators.components import materialise
 
-#: Labelled and unlabelled documents to learn from at most, and rounds of mutual teaching.
-LABELLED, UNLABELLED, ROUNDS = 3000, 1500, 3
+#: Labelled documents to learn from at most, rounds of mutual teaching, and steps of each fit at most.
+LABELLED, ROUNDS, STEPS = 4000, 3, 50
 #: Share of the unlabelled documents that a view labels in each round, and how many bad documents
 #: it may let pass for each good one that it would lose.
 CONFIDENT, WORTH = 0.05, 20
 _BITS, _HASHED = 11, 64
+_TEXT, _PAGE = (1 << _BITS) + 2, 10 + _HASHED
+_SURE = "label int, text double, page double"
 
 
 def text_view(text: str) -> np.ndarray:
@@ -66,39 +73,12 @@ class QualityModel:
         return sigmoid(margins(np.clip(np.stack(odds, axis=1), -8, 8), self.combine))
 
 
-def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray, rounds: int = ROUNDS) -> QualityModel | None:
-    """Train both views; ``label`` is 1, 0, or -1 where unknown. None unless both labels occur often enough."""
-    known = np.flatnonzero(label >= 0)
-    check = np.zeros(len(label), bool)
-    for value in (0, 1):
-        check[known[label[known] == value][::3]] = True
-    train = (label >= 0) & ~check
-    if min((label[train] == v).sum() for v in (0, 1)) < 5:
-        return None
-    good = float((label[train] == 1).mean())
-    taught = [np.where(train, label, -1) for _ in range(2)]
-    views = (text, page)
-    for turn in range(rounds + 1):
-        weights = [fit(x[t >= 0], t[t >= 0] == 1) for x, t in zip(views, taught, strict=True)]
-        if turn == rounds:
-            break
-        for own, other in ((0, 1), (1, 0)):
-            open_ = np.flatnonzero((taught[other] < 0) & ~check)
-            order = open_[np.argsort(margins(views[own][open_], weights[own]))]
-            n = int(len(open_) * CONFIDENT)
-            bad = min(n, round(n * (1 - good)))
-            taught[other][order[:bad]] = 0
-            taught[other][order[len(order) - (n - bad) :]] = 1
-    truth = label[check] == 1
-    odds = [calibrate(margins(x[check], w), truth) for x, w in zip(views, weights, strict=True)]
-    both = np.stack([np.clip(margins(x[check], w) * a + b, -8, 8) for x, w, (a, b) in zip(views, weights, odds, strict=True)], axis=1)
-    model = QualityModel(weights[0], weights[1], odds[0], odds[1], fit(both, truth, ridge=1e-3), 0.5)
-    scores = model.score(text[check], page[check])
-    order = np.argsort(scores)
-    cost = np.r_[0, np.cumsum(np.where(truth[order], WORTH, -1))]  # of rejecting the lowest 0, 1, 2 ...
-    cut = int(cost.argmin())
-    least = float(scores[order[cut]] + scores[order[cut - 1]]) / 2 if 0 < cut < len(order) else 0.0
-    return replace(model, least=min(0.5, least))
+@dataclass(frozen=True)
+class _Turn:
+    """Weights of both views in one round, and the margins below and above which each of them teaches the other."""
+
+    weights: tuple[np.ndarray, np.ndarray]
+    cuts: tuple[tuple[float, float], tuple[float, float]]
 
 
 def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -108,32 +88,124 @@ def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([text_view(t) for t in texts]), np.stack(pages)
 
 
-def _sampled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for at in range(0, len(whole), 256):
             batch = whole.slice(at, 256)
-            text, page = _views(batch)
-            columns = [batch.column("label"), pa.array([x.tobytes() for x in text]), pa.array([x.tobytes() for x in page])]
-            yield pa.RecordBatch.from_arrays(columns, ["label", "text", "page"])
+            packed = [pa.compress(x.tobytes(), "zstd", asbytes=True) for x in np.hstack(_views(batch))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "x"])
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, tuple[np.ndarray, np.ndarray]]]:
+    """Batches with the features of both views."""
+    for whole in batches:
+        for at in range(0, len(whole), 1024):
+            batch = whole.slice(at, 1024)
+            x = np.stack([np.frombuffer(pa.decompress(v.as_buffer(), 4 * (_TEXT + _PAGE), "zstd"), np.float32) for v in batch.column("x")])
+            yield batch, (x[:, :_TEXT], x[:, _TEXT:])
+
+
+def _taught(batch: pa.RecordBatch, views: tuple[np.ndarray, np.ndarray], turns: list[_Turn]) -> list[np.ndarray]:
+    """What each view has been told of the documents so far: 1, 0, or -1 for nothing."""
+    label, tie = batch.column("label").to_numpy(), batch.column("tie").to_numpy()
+    taught = [label.copy(), label.copy()]
+    for turn in turns:
+        for own, other in ((0, 1), (1, 0)):
+            sure, (low, high) = margins(views[own], turn.weights[own]) + tie, turn.cuts[own]
+            open_ = taught[other] < 0
+            taught[other][open_ & (sure < low)] = 0
+            taught[other][open_ & (sure > high)] = 1
+    return taught
+
+
+def _lessons(batches: Iterable[pa.RecordBatch], turns: list[_Turn]) -> Iterator[pa.RecordBatch]:
+    for batch, views in _unpacked(batches):
+        text, page = _taught(batch, views, turns)
+        found = pa.RecordBatch.from_arrays([pa.array(text), pa.array(page), batch.column("x")], ["text", "page", "x"])
+        yield found.filter(pa.array((text >= 0) | (page >= 0)))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabelled: int = UNLABELLED) -> QualityModel | None:
-    """Learn from at most ``labelled`` and ``unlabelled`` rows of ``docs``, those whose ids hash lowest.
+def _margins(batches: Iterable[pa.RecordBatch], weights: tuple[np.ndarray, np.ndarray], turns: list[_Turn]) -> Iterator[pa.RecordBatch]:
+    """How sure each view is of the documents of which the other has been told nothing."""
+    for batch, views in _unpacked(batches):
+        told = _taught(batch, views, turns)[::-1]
+        sure = [margins(x, w) + batch.column("tie").to_numpy() for x, w in zip(views, weights, strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column("label"), *(pa.array(m, mask=(t >= 0) & (batch.column("label").to_numpy() < 0)) for m, t in zip(sure, told, strict=True))], ["label", "text", "page"])
+
+
+def _vectors(batches: Iterable[pa.RecordBatch], view: int) -> Iterator[pa.RecordBatch]:
+    for batch, views in _unpacked(batches):
+        x = views[view]
+        ends = pa.array(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1])
+        yield pa.RecordBatch.from_arrays([batch.column("label"), batch.column("weight"), pa.ListArray.from_arrays(ends, pa.array(x.ravel()))], ["label", "weight", "x"])
+
+
+def _fit(lessons: DataFrame, view: int) -> np.ndarray:
+    """Weights, then the intercept, of one view over all that it has been told; both labels weigh the same in total."""
+    name = ("text", "page")[view]
+    told = lessons.where(F.col(name) >= 0).select(F.col(name).cast("double").alias("label"), "x")
+    count = {r["label"]: r["count"] for r in told.groupBy("label").count().collect()}
+    weight = F.when(F.col("label") == 1, sum(count.values()) / 2 / count[1]).otherwise(sum(count.values()) / 2 / count[0])
+    rows = told.withColumn("weight", weight).mapInArrow(functools.partial(_vectors, view=view), "label double, weight double, x array<float>")
+    learner = LogisticRegression(featuresCol="features", weightCol="weight", regParam=1e-4, standardization=False, maxIter=STEPS)
+    model = learner.fit(rows.select("label", "weight", array_to_vector("x").alias("features")))
+    return np.append(model.coefficients.toArray(), model.intercept)
+
+
+def co_train(pool: DataFrame, rounds: int = ROUNDS) -> QualityModel | None:
+    """Train both views on all rows of ``pool``. None unless both labels occur often enough.
+
+    ``pool`` has packed features ``x``, ``label`` (1, 0, or -1 where unknown), ``tie`` (a tiny number
+    that ranks equal documents) and ``check`` (whether a labelled row is kept for calibration).
+    """
+    learn, turns = pool.where("NOT check"), []
+    count = {r["label"]: r["count"] for r in learn.where("label >= 0").groupBy("label").count().collect()}
+    if min(count.get(v, 0) for v in (0, 1)) < 5:
+        return None
+    good = count[1] / (count[0] + count[1])
+    for turn in range(rounds + 1):
+        lessons = learn.mapInArrow(functools.partial(_lessons, turns=list(turns)), "text int, page int, x binary")
+        lessons = materialise(lessons.coalesce(pool.sparkSession.sparkContext.defaultParallelism))
+        weights = (_fit(lessons, 0), _fit(lessons, 1))
+        if turn < rounds:
+            sure = learn.where("label < 0").mapInArrow(functools.partial(_margins, weights=weights, turns=list(turns)), _SURE)
+            cuts = sure.approxQuantile(["text", "page"], [CONFIDENT * (1 - good), 1 - CONFIDENT * good], 1e-4)
+            if not all(cuts):
+                break
+            turns.append(_Turn(weights, tuple(map(tuple, cuts))))
+    seen = pool.where("check").mapInArrow(functools.partial(_margins, weights=weights, turns=[]), _SURE).toArrow()
+    truth = seen["label"].to_numpy() == 1
+    sure = [seen[name].to_numpy() for name in ("text", "page")]
+    odds = [calibrate(m, truth) for m in sure]
+    both = np.stack([np.clip(m * a + b, -8, 8) for m, (a, b) in zip(sure, odds, strict=True)], axis=1)
+    combine = fit(both, truth, ridge=1e-3)
+    scores = sigmoid(margins(both, combine))
+    order = np.argsort(scores)
+    cost = np.r_[0, np.cumsum(np.where(truth[order], WORTH, -1))]  # of rejecting the lowest 0, 1, 2 ...
+    cut = int(cost.argmin())
+    least = float(scores[order[cut]] + scores[order[cut - 1]]) / 2 if 0 < cut < len(order) else 0.0
+    text, page = (w.astype(np.float32) for w in weights)
+    return QualityModel(text, page, odds[0], odds[1], combine, min(0.5, least))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> QualityModel | None:
+    """Learn from all unlabelled rows of ``docs`` and at most ``labelled`` others, those whose ids hash lowest.
 
     ``docs`` has ``doc_id``, ``text``, ``source`` and ``lang``; ``labels`` has ``doc_id`` and
     ``quality`` (1 good, 0 bad; NULL teaches nothing). None if one of the two labels is missing.
     """
-    marks = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
+    docs = docs.where("text IS NOT NULL").select("doc_id", "text", "source", "lang")
+    marks = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("mark"))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    ids = docs.where("text IS NOT NULL").select("doc_id").distinct()
-    chosen = ids.join(marks, "doc_id").orderBy(*order).limit(labelled)
-    others = ids.join(marks, "doc_id", "left_anti").orderBy(*order).limit(unlabelled).withColumn("label", F.lit(-1))
-    sample = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen.union(others)), "doc_id")
-    rows = sample.mapInArrow(_sampled, "label int, text binary, page binary").toArrow()
-    if not len(rows):
-        return None
-    text, page = matrix(rows["text"]), matrix(rows["page"])
-    return co_train(text, page, rows["label"].to_numpy())
+    chosen = docs.select("doc_id").distinct().join(marks, "doc_id").orderBy(*order).limit(labelled)
+    nth = F.row_number().over(Window.partitionBy("mark").orderBy(*order))
+    chosen = chosen.select("doc_id", F.col("mark").alias("label"), (nth % 3 == 1).alias("check"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    # Features are a fraction of the texts, so they and not the texts move if the labels are many.
+    rows = docs.mapInArrow(_features, f"doc_id {kind}, x binary").join(marks, "doc_id", "left").join(F.broadcast(chosen), "doc_id", "left")
+    label, check = F.coalesce("label", F.lit(-1)).alias("label"), F.coalesce("check", F.lit(False)).alias("check")
+    tie = (F.xxhash64("doc_id") * F.lit(1e-28)).alias("tie")
+    return co_train(materialise(rows.where("mark IS NULL OR label IS NOT NULL").select(label, check, tie, "x")))
 
 
 def quality_of(docs: DataFrame, model: QualityModel | None) -> Column:

@@ -12,10 +12,11 @@ import pytest
 from cartwright.llm import jobs
 from cartwright.llm.domain_scores import cross_entropy_difference
 from cartwright.llm.language import UNKNOWN, fit_languages, held_out, identify_languages
+from cartwright.llm.linear import margins
 from cartwright.llm.links import cells
 from cartwright.llm.packing import pack_documents, packing_plan
 from cartwright.llm.pieces import Pieces, decode_pieces, encode_pieces
-from cartwright.llm.quality import fit_quality, score_quality
+from cartwright.llm.quality import fit_quality, score_quality, text_view
 from cartwright.llm.shingle_join import one_per_group, shingle_groups
 from cartwright.operators.components import components
 from pyspark.sql import functions as F
@@ -195,5 +196,19 @@ def test_quality_on_labels_not_learned_from(spark, sf001, odd):
     assert score_quality(frame(spark, ["a", None]), None).where("kept AND quality IS NULL").count() == 2
 
 
+def test_quality_is_taught_by_every_unlabelled_document(spark):
+    """Advert words of a kind that no label covers are learned, though few documents of thousands hold them."""
+    rng = random.Random(8)
+    some = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(40))
+    ids = [r[0] for r in spark.range(4000).orderBy(F.xxhash64("id")).collect()]
+    kinds = ["good"] * 60 + ["bad"] * 60 + ["good"] * 3760 + ["new"] * 120
+    letters = {"good": "abcdefg", "bad": "hijklmn", "new": "opqrstu"}
+    rows = [(i, some(letters[k]), "en", "site" if k == "good" else "adverts") for i, k in zip(ids, kinds, strict=True)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    model = fit_quality(docs, spark.createDataFrame([(i, int(k == "good")) for i, k in zip(ids[:120], kinds, strict=False)], "doc_id bigint, quality int"))
+    new, unseen = (np.mean([margins(text_view(some(a)), model.text) for _ in range(20)]) for a in (letters["new"], "vwxyz"))
+    assert new < unseen - 1
+
+
 def test_tokenizer_folder_can_be_given():
     assert jobs.tokenizer_file("x", "/some/folder").as_posix() == "/some/folder/x" and os.environ["TOKENIZER_DIR"]
