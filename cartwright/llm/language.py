@@ -132,6 +132,16 @@ def predicted_language(text: Column, model: LanguageModel | None) -> Column:
     return predict(text.cast("string"))
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has a letter of any script; False for NULL."""
+
+    @F.arrow_udf("boolean")
+    def some(texts: pa.Array) -> pa.Array:
+        return pa.array([any(is_letter(codes).any() for codes, _ in windows((text.as_py() or "").lower(), overlap=0)) for text in texts], pa.bool_())
+
+    return some(text.cast("string"))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id column, ``lang_pred`` and ``score`` of every row; see ``predicted_language``.
 

@@ -12,7 +12,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwright.llm.jobs import table, tokenizer_file
-from cartwright.llm.language import UNKNOWN, fit_languages, predicted_language
+from cartwright.llm.language import UNKNOWN, fit_languages, has_letters, predicted_language
 from cartwright.llm.packing import pack_documents
 from cartwright.llm.quality import fit_quality, quality_of
 from cartwright.llm.shingle_join import one_per_group
@@ -23,8 +23,14 @@ LEAST_SURE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters, and those whose language the classifier can't tell."""
-    found = predicted_language(docs["text"], fit_languages(docs))
+    """Drop documents without letters, and those whose language the classifier can't tell.
+
+    If no document names its language, there is nothing to tell them by, and all with letters stay.
+    """
+    model = fit_languages(docs)
+    if model is None:
+        return docs.where(has_letters(docs["text"]))
+    found = predicted_language(docs["text"], model)
     return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= LEAST_SURE))
 
 

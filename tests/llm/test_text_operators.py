@@ -19,6 +19,7 @@ from cartwright.llm.pieces import Pieces, decode_pieces, encode_pieces
 from cartwright.llm.quality import fit_quality, score_quality, text_view
 from cartwright.llm.shingle_join import one_per_group, shingle_groups
 from cartwright.operators.components import components
+from corpus_pipeline import keep_known_languages
 from pyspark.sql import functions as F
 
 DOCS = "doc_id bigint, text string, lang string, source string, id string, n bigint"
@@ -185,6 +186,11 @@ def test_languages_on_held_out_texts(spark, sf001, odd):
     assert jobs.document_languages(spark, odd).count() == jobs.table(spark, odd, "documents").count()
 
 
+def test_documents_with_letters_stay_where_none_names_its_language(spark):
+    docs = frame(spark, ["some words", "слова", None, "", "12 !?"])
+    assert sorted(r["doc_id"] for r in keep_known_languages(spark, docs, "").collect()) == [0, 1]
+
+
 def test_quality_on_labels_not_learned_from(spark, sf001, odd):
     docs, labels = (jobs.table(spark, sf001, t) for t in ("documents", "labels"))
     unseen = F.pmod(F.col("doc_id"), F.lit(3)) == 0
