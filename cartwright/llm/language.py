@@ -1,13 +1,14 @@
 """Language identification in two steps: the family first, then the language within it.
 
 A linear classifier per language family, one against the rest, picks the family; linear support
-vector machines, one against the rest of the family, then separate its languages. Texts are seen as
+vector machines, one for each pair of its languages, then vote on the language. Texts are seen as
 hashed runs of one to three letters, so a classifier within a family can weigh what tells its close
 relatives apart.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -54,7 +55,7 @@ def letter_features(text: str, bits: int = FEATURE_BITS) -> np.ndarray | None:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Family names with their weights, and for each family its languages with theirs."""
+    """Family names with their weights, and for each family its languages with the weights of each pair."""
 
     families: tuple[str, ...]
     family_weights: np.ndarray
@@ -64,7 +65,7 @@ class LanguageModel:
     def predict(self, x: np.ndarray) -> tuple[str, float]:
         """The language of a text with features ``x``, and how sure the two steps are (0 to 1)."""
         family, sure = self._pick(self.families, self.family_weights, x)
-        language, within = self._pick(self.languages[family], self.language_weights[family], x)
+        language, within = self._vote(self.languages[family], self.language_weights[family], x)
         return language, sure * within
 
     @staticmethod
@@ -75,6 +76,18 @@ class LanguageModel:
         best = int(odds.argmax())
         return names[best], float(sigmoid(4 * odds[best]))
 
+    @staticmethod
+    def _vote(names: tuple[str, ...], weights: np.ndarray, x: np.ndarray) -> tuple[str, float]:
+        """The name that wins most pairs, by the larger sum of margins if several do, and its closest pair's chance."""
+        if len(names) == 1:
+            return names[0], 1.0
+        odds = np.zeros((len(names), len(names)))
+        first, second = np.triu_indices(len(names), 1)
+        odds[first, second] = weights[:, :-1] @ x + weights[:, -1]
+        odds -= odds.T
+        best = max(range(len(names)), key=lambda k: ((odds[k] > 0).sum(), odds[k].sum()))
+        return names[best], float(sigmoid(4 * np.delete(odds[best], best).min()))
+
 
 def _one_against_rest(x: np.ndarray, names: np.ndarray) -> tuple[tuple[str, ...], np.ndarray]:
     kinds = tuple(sorted(set(names.tolist())))
@@ -84,6 +97,12 @@ def _one_against_rest(x: np.ndarray, names: np.ndarray) -> tuple[tuple[str, ...]
     return kinds, np.stack([fit(x, names == k, "hinge") for k in kinds]) if len(kinds) > 1 else np.zeros((1, x.shape[1] + 1), x.dtype)
 
 
+def _one_against_one(x: np.ndarray, names: np.ndarray) -> tuple[tuple[str, ...], np.ndarray]:
+    kinds = tuple(sorted(set(names.tolist())))
+    pairs = [(names == a, (names == a) | (names == b)) for a, b in itertools.combinations(kinds, 2)]
+    return kinds, np.stack([fit(x[both], first[both], "hinge") for first, both in pairs]) if pairs else np.zeros((0, x.shape[1] + 1), x.dtype)
+
+
 def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [(lang, letter_features(text)) for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True)]
@@ -108,7 +127,7 @@ def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Language
     x = matrix(rows["x"])
     family = np.array([_FAMILY.get(n.lower().replace("_", "-").partition("-")[0], n) for n in names])
     families, family_weights = _one_against_rest(x, family)
-    within = {f: _one_against_rest(x[family == f], names[family == f]) for f in families}
+    within = {f: _one_against_one(x[family == f], names[family == f]) for f in families}
     return LanguageModel(families, family_weights, {f: w[0] for f, w in within.items()}, {f: w[1] for f, w in within.items()})
 
 

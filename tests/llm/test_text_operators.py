@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from cartwright.llm import jobs
 from cartwright.llm.domain_scores import cross_entropy_difference
-from cartwright.llm.language import UNKNOWN, fit_languages, held_out, identify_languages
+from cartwright.llm.language import UNKNOWN, fit_languages, held_out, identify_languages, letter_features
 from cartwright.llm.linear import margins
 from cartwright.llm.links import cells
 from cartwright.llm.packing import pack_documents, packing_plan
@@ -186,6 +186,18 @@ def test_languages_on_held_out_texts(spark, sf001, odd):
     assert jobs.document_languages(spark, odd).count() == jobs.table(spark, odd, "documents").count()
 
 
+def test_each_pair_of_related_languages_has_its_own_classifier(spark):
+    rng = random.Random(4)
+    letters = {"da": "abcdef", "no": "defghi", "sv": "ghijkl", "fr": "uvwxyz"}
+    langs = [k for k in letters for _ in range(30)]
+    model = fit_languages(frame(spark, [" ".join("".join(rng.choices(letters[k], k=4)) for _ in range(30)) for k in langs], langs))
+    assert model.languages["Germanic"] == ("da", "no", "sv")
+    for k, (a, b) in enumerate([("da", "no"), ("da", "sv"), ("no", "sv")]):
+        odds = [margins(letter_features(" ".join(letters[n] * 3)), model.language_weights["Germanic"][k]) for n in (a, b)]
+        assert odds[0] > 0 > odds[1]
+    assert [model.predict(letter_features(" ".join(v * 3)))[0] for v in letters.values()] == list(letters)
+
+
 def test_documents_with_letters_stay_where_none_names_its_language(spark):
     docs = frame(spark, ["some words", "слова", None, "", "12 !?"])
     assert sorted(r["doc_id"] for r in keep_known_languages(spark, docs, "").collect()) == [0, 1]
