@@ -33,17 +33,16 @@ _PLACED = "id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint,
 
 @functools.lru_cache(maxsize=2)
 def _encoder(tokenizer_json: str):
-    """A function from texts to lists of ids, as the tokenizer file gives them without special tokens.
+    """A function from texts to lists of ids, as the tokenizer file gives them with no special tokens added.
 
     The merges of a byte-level BPE file rank its vocabulary, which the faster of the two tokenizer
-    libraries can use as it stands. Any other kind of file, and any text that library cannot take,
-    goes to the file's own library.
+    libraries can use as it stands. Any other kind of file, any text that holds one of the file's added
+    tokens (which has an id of its own), and any that library cannot take, goes to the file's own library.
     """
     import tiktoken
     from tokenizers import Tokenizer
 
     slow = Tokenizer.from_str(tokenizer_json)
-    slow.encode_special_tokens = True
     model = json.loads(tokenizer_json)
     merges = [m.split(" ") if isinstance(m, str) else m for m in model["model"].get("merges", [])]
     vocab = model["model"].get("vocab", {})
@@ -54,11 +53,15 @@ def _encoder(tokenizer_json: str):
     shown = {s: b for b, s in _byte_letters().items()}
     special = {t["id"] for t in model.get("added_tokens", [])}
     ranks = {bytes(shown[c] for c in piece): i for piece, i in vocab.items() if i not in special}
+    added = [t["content"] for t in model.get("added_tokens", [])]
     fast = tiktoken.Encoding("from-file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(texts: list[str]) -> list[list[int]]:
         out = []
         for text in texts:
+            if any(token in text for token in added):
+                out.append(slow.encode(text, add_special_tokens=False).ids)
+                continue
             try:
                 out.append(fast.encode_ordinary(text))
             except BaseException as error:  # a pattern that gives up on a text raises a panic, no Exception

@@ -129,7 +129,6 @@ def test_packed_documents_hold_their_tokens(spark):
     texts = [None, "", "a b", "<|endoftext|> é ퟿", "word " * 5000, " " * 70_000 + "end", "^" * 200_000, *["same text"] * 40]
     rows = pack_documents(frame(spark, texts), content).orderBy("doc_id", "piece").collect()
     slow = Tokenizer.from_str(content)
-    slow.encode_special_tokens = True
     for k, text in enumerate(texts):
         ids = np.array([*slow.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         own = [r for r in rows if r["doc_id"] == k]
