@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from cartwright.llm.domain_scores import cross_entropy_difference
 from cartwright.llm.language import fit_languages, held_out, identify_languages
+from cartwright.llm.lexical_search import ranked_search
 from cartwright.llm.main_text import extract_main_text
 from cartwright.llm.packing import pack_documents
 from cartwright.llm.pieces import encode_pieces
 from cartwright.llm.quality import fit_quality, score_quality
 from cartwright.llm.shingle_join import shingle_groups
+from cartwright.llm.token_alignment import align_tokens
+from cartwright.llm.token_store import read_tokens, write_tokens
 from cartwright.llm.vector_dedup import near_vectors
 from cartwright.llm.vector_search import top_k_vectors
 from cartwright.llm.warc import read_warc, write_warc
@@ -85,3 +88,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").withColumn("held_out", held_out())
     found = identify_languages(docs, fit_languages(docs.where("NOT held_out")))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents most like each benchmark item, by the terms that they share."""
+    return ranked_search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=10)
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids written to binary files in the shared folder, and found there again by its id."""
+    docs, folder = table(spark, data_dir, "documents"), f"{shared_root(spark)}/tokens-{uuid.uuid4().hex}"
+    write_tokens(docs, folder, tokenizer_file("byte_bpe_50k.json").read_text())
+    return read_tokens(spark, folder, docs).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tokens of a byte-level and of a SentencePiece vocabulary cover the same text, counted per document."""
+    model = tokenizer_file("piece_bpe_32k.model").read_bytes()
+    return align_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json").read_text(), model)

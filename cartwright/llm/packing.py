@@ -32,9 +32,11 @@ _PLACED = "id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint,
 
 
 @functools.lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str):
+def text_encoder(tokenizer_json: str, added_as_text: bool = False):
     """A function from texts to lists of ids, as the tokenizer file gives them with no special tokens added.
 
+    With ``added_as_text``, special tokens that a text spells out are ordinary text.
+
     The merges of a byte-level BPE file rank its vocabulary, which the faster of the two tokenizer
     libraries can use as it stands. Any other kind of file, any text that holds one of the file's added
     tokens (which has an id of its own), and any that library cannot take, goes to the file's own library.
@@ -43,6 +45,7 @@ def _encoder(tokenizer_json: str):
     from tokenizers import Tokenizer
 
     slow = Tokenizer.from_str(tokenizer_json)
+    slow.encode_special_tokens = added_as_text
     model = json.loads(tokenizer_json)
     merges = [m.split(" ") if isinstance(m, str) else m for m in model["model"].get("merges", [])]
     vocab = model["model"].get("vocab", {})
@@ -50,10 +53,10 @@ def _encoder(tokenizer_json: str):
     plain = (model.get("pre_tokenizer") or {}).get("type") == "ByteLevel" and not model["pre_tokenizer"].get("add_prefix_space")
     if not (ranked and plain and model.get("normalizer") is None):
         return lambda texts: [e.ids for e in slow.encode_batch(texts, add_special_tokens=False)]
-    shown = {s: b for b, s in _byte_letters().items()}
+    shown = {s: b for b, s in byte_letters().items()}
     special = {t["id"] for t in model.get("added_tokens", [])}
     ranks = {bytes(shown[c] for c in piece): i for piece, i in vocab.items() if i not in special}
-    added = [t["content"] for t in model.get("added_tokens", [])]
+    added = [t["content"] for t in model.get("added_tokens", []) if not added_as_text]
     fast = tiktoken.Encoding("from-file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(texts: list[str]) -> list[list[int]]:
@@ -73,7 +76,7 @@ def _encoder(tokenizer_json: str):
     return encode
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in a byte-level vocabulary: itself if printable, else the next free one."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in printable]
@@ -81,7 +84,7 @@ def _byte_letters() -> dict[int, str]:
 
 
 def _cut(batches: Iterable[pa.RecordBatch], tokenizer, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
-    encode, part = _encoder(tokenizer.value), TaskContext.get().partitionId()
+    encode, part = text_encoder(tokenizer.value), TaskContext.get().partitionId()
     seen = np.zeros(capacity + 1, np.int64)
     for batch in batches:
         ids, rows = batch.column("id"), []

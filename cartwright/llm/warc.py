@@ -1,7 +1,7 @@
 """Writing web pages as WARC archives in a deterministic set of files, and reading them back.
 
-Pages are cut into shards by ranges of their ids and sorted within them. A shard's records go to
-gzip files that roll over at a compressed size. Headers, digests and record ids are made from the
+Pages are cut into shards by ranges of their ids, of about as many pages each, and sorted within them.
+A shard's records go to gzip files that roll over at a compressed size. Headers, digests and record ids are made from the
 page alone, so a task that runs again writes the same bytes. Each file is written under a temporary
 name and renamed when it is complete; a manifest, written last, lists the files that count.
 """
@@ -20,6 +20,7 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ _READ = "page_id bigint, url string, payload_bytes bigint, payload_digest string
 _NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")
 
 
-def _store(folder: str) -> tuple[fs.FileSystem, str]:
+def file_store(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder's URI, and the folder's path in it."""
     return fs.FileSystem.from_uri(re.sub("^file:/+", "/", folder))
 
@@ -67,8 +68,8 @@ def record(page_id: int | None, url: str | None, html: str | None, original: int
 
 
 def _write(batches: Iterable[pa.RecordBatch], folder: str, date: str, roll_bytes: int) -> Iterator[pa.RecordBatch]:
-    store, root = _store(folder)
-    shard = out = mark = None
+    store, root = file_store(folder)
+    shard, out, mark = TaskContext.get().partitionId(), None, None
     number = records = size = 0
     done = []
 
@@ -85,11 +86,9 @@ def _write(batches: Iterable[pa.RecordBatch], folder: str, date: str, roll_bytes
                     continue
                 revisit = mark is not None and (mark["page_id"], mark["sha"]) == (row["page_id"], row["sha"])
                 original = mark["original"] if revisit else None
-                if out is not None and (row["shard"] != shard or size >= roll_bytes):
+                if out is not None and size >= roll_bytes:
                     close()
                     out = None
-                if row["shard"] != shard:
-                    shard, number = row["shard"], 0
                 if out is None:
                     name = f"pages-{shard:012d}-{number:05d}.warc.gz"
                     temporary = posixpath.join(root, f".{name}.{uuid.uuid4().hex}")
@@ -107,26 +106,21 @@ def _write(batches: Iterable[pa.RecordBatch], folder: str, date: str, roll_bytes
 def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", shard_bytes: int = SHARD_BYTES, roll_bytes: int = ROLL_BYTES, min_revisit_bytes: int = 0) -> DataFrame:
     """Write a record for each row of ``pages`` (``page_id``, ``url``, ``html``) to a new ``folder``; return its manifest.
 
-    The range of ids is cut into equal shards, by the bytes of all payloads and never fewer than
-    ``SHARDS``. ``folder`` is a URI that every executor can write to. Of pages with the same payload of at least
+    The number of shards follows from the bytes of all payloads and is never below ``SHARDS``. ``folder`` is a URI that every executor can write to. Of pages with the same payload of at least
     ``min_revisit_bytes``, the one with the largest id is a response and the others are revisits of
     it; rows that repeat that id and payload are responses too. A NULL html is an empty payload.
-    Rows with a NULL id are spread over shards of their own; they are responses, unless a page with
-    an id has the same payload. Other columns are ignored, whatever their names.
+    Rows with a NULL id are responses, unless a page with an id has the same payload. Other columns are ignored, whatever their names.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    total = pages.agg(F.min("page_id"), F.max("page_id"), F.sum(F.octet_length("html"))).first()
-    shards = max(SHARDS, (total[2] or 0) // shard_bytes)
-    first, width = total[0] or 0, ((total[1] or 0) - (total[0] or 0)) // shards + 1
-    unnamed = F.pmod(F.xxhash64("url", "html"), F.lit(shards)) + shards
-    shard = F.coalesce(F.floor((F.col("page_id") - first) / width), unnamed).cast("long")
-    pages = pages.select(shard.alias("shard"), "page_id", F.unhex(F.sha1(F.col("html").cast("binary"))).alias("sha"), "url", "html")
+    shards = max(SHARDS, (pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0) // shard_bytes)
+    unnamed = F.when(F.col("page_id").isNull(), F.xxhash64("url", "html")).otherwise(0)  # so that many can be parted
+    pages = pages.select("page_id", unnamed.alias("unnamed"), F.unhex(F.sha1(F.col("html").cast("binary"))).alias("sha"), "url", "html")
     leaders = pages.where(F.octet_length("html") >= min_revisit_bytes).groupBy("sha").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
     # Payloads move once, to their shard. A row without one goes ahead of each page that revisits another.
-    marks = pages.select("shard", "page_id", "sha").join(leaders.where("n > 1 AND original IS NOT NULL").drop("n"), "sha")
+    marks = pages.select("page_id", "unnamed", "sha").join(leaders.where("n > 1 AND original IS NOT NULL").drop("n"), "sha")
     rows = pages.unionByName(marks.where("NOT original <=> page_id"), allowMissingColumns=True)
-    rows = rows.repartition("shard").sortWithinPartitions("shard", "page_id", "sha", F.col("html").asc_nulls_first(), "url")
-    fs_, root = _store(folder)
+    rows = rows.repartitionByRange(shards, "page_id", "unnamed").sortWithinPartitions("page_id", "unnamed", "sha", F.col("html").asc_nulls_first(), "url")
+    fs_, root = file_store(folder)
     fs_.create_dir(root, recursive=True)
     written = rows.mapInArrow(functools.partial(_write, folder=folder, date=date, roll_bytes=roll_bytes), _MANIFEST)
     written.write.parquet(f"{folder}/manifest")
@@ -149,7 +143,7 @@ def records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _read(batches: Iterable[pa.RecordBatch], folder: str, with_payload: bool) -> Iterator[pa.RecordBatch]:
-    store, root = _store(folder)
+    store, root = file_store(folder)
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.string())])
     number = lambda text: None if text is None else int(text)
     for batch in batches:
