@@ -19,6 +19,6 @@ LABELLED_PAGES = (
     f"<body><div id='header' class='top-bar'>{_MENU}</div><div class='ad advert'>{_ADS}</div><div id='content' class='post-content'>{_STORY}</div><section id='comments' class='comment-list'>{_TALK}</section><div id='footer' class='copyright'><p>Terms and conditions apply to all</p></div></body>",
     f"<body><div class='breadcrumbs'>{_MENU}</div><div class='entry-content article-body'>{_STORY}</div><div class='share social'>{_MENU}</div><div class='related-posts'><h3>You may also like</h3>{_MENU}</div>{_FORM}</body>",
     f"<body><div class='banner promo sponsored'>{_ADS}</div><article class='post story'>{_TABLE}<aside class='ad-slot ads'>{_ADS}</aside>{_STORY}<div class='newsletter signup subscribe'>{_FORM}</div></article><div class='comments reader-comments discussion'>{_TALK}</div></body>",
-    f"<body><div class='navbar navigation nav-menu'>{_MENU}</div><div class='popup modal consent gdpr'><p>Please accept our privacy terms first</p></div><div class='text main-content'>{_STORY}</div><div class='widget side rail'>{_MENU}</div><div class='author-box tags pagination'>{_MENU}</div><div class='disqus responses replies'>{_TALK}</div></body>",
+    f"<body><div class='navbar navigation nav-menu'>{_MENU}</div><div class='popup modal consent gdpr'><p>Please accept our privacy terms first</p></div><div class='text main-content'>{_STORY}</div><div class='widget side rail'>{_MENU}</div><div class='author-box tags pagination'>{_MENU}</div><div class='disqus responses replies thread'>{_TALK}</div></body>",
     f"<body><div class='alert notice warning'><p>This site will be closed for work tonight</p></div><div role='navigation'>{_MENU}</div><div role='main'>{_STORY}</div><div role='complementary'>{_ADS}</div><div role='contentinfo'><p>Printed and made in the town</p></div><div role='search'>{_FORM}</div></body>",
 )

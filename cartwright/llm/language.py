@@ -10,19 +10,24 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.classification import LinearSVC
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.llm.letter_runs import count_runs, is_letter, unit, windows
-from cartwright.llm.linear import fit, margins, matrix, sigmoid
+from cartwright.llm.linear import margins, sigmoid
+from cartwright.llm.text_hash import slices
+from cartwright.operators.components import materialise
 
 UNKNOWN = "und"
-#: Labelled texts per language to learn from, and the power of two of hashed features.
-PER_LANGUAGE, FEATURE_BITS = 1500, 12
+#: Labelled texts per language to learn from, the power of two of hashed features, and steps of each fit at most.
+PER_LANGUAGE, FEATURE_BITS, STEPS = 1500, 12, 25
 
 #: Families of common languages by ISO 639-1 code; any other code is a family of its own.
 FAMILIES = {
@@ -89,46 +94,56 @@ class LanguageModel:
         return names[best], float(sigmoid(4 * np.delete(odds[best], best).min()))
 
 
-def _one_against_rest(x: np.ndarray, names: np.ndarray) -> tuple[tuple[str, ...], np.ndarray]:
-    kinds = tuple(sorted(set(names.tolist())))
-    if len(kinds) == 2:
-        first = fit(x, names == kinds[0], "hinge")
-        return kinds, np.stack([first, -first])
-    return kinds, np.stack([fit(x, names == k, "hinge") for k in kinds]) if len(kinds) > 1 else np.zeros((1, x.shape[1] + 1), x.dtype)
-
-
-def _one_against_one(x: np.ndarray, names: np.ndarray) -> tuple[tuple[str, ...], np.ndarray]:
-    kinds = tuple(sorted(set(names.tolist())))
-    pairs = [(names == a, (names == a) | (names == b)) for a, b in itertools.combinations(kinds, 2)]
-    return kinds, np.stack([fit(x[both], first[both], "hinge") for first, both in pairs]) if pairs else np.zeros((0, x.shape[1] + 1), x.dtype)
+def _svm(rows: DataFrame, first: Iterable[str], second: Iterable[str]) -> np.ndarray:
+    """Weights, then the intercept, of a support vector machine that tells the ``first`` languages from the ``second``."""
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    first, second = [*first], [*second]
+    share = {True: 0.5 / sum(counts[k] for k in first), False: 0.5 / sum(counts[k] for k in second)}
+    own = F.col("lang").isin(first)
+    told = rows.where(F.col("lang").isin(first + second))
+    told = told.select(own.cast("double").alias("label"), F.when(own, share[True]).otherwise(share[False]).alias("weight"), array_to_vector("x").alias("features"))
+    model = LinearSVC(weightCol="weight", regParam=1e-4, standardization=False, maxIter=STEPS).fit(told)
+    return np.append(model.coefficients.toArray(), model.intercept).astype(np.float32)
 
 
 def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [(lang, letter_features(text)) for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True)]
-        found = [(lang, x.tobytes()) for lang, x in found if x is not None]
-        yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.binary())], ["lang", "x"])
+    for whole in batches:
+        for batch in slices(whole, "text"):
+            found = [(lang, letter_features(text)) for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True)]
+            found = [(lang, x) for lang, x in found if x is not None]
+            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.list_(pa.float32()))], ["lang", "x"])
 
 
 def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel | None:
-    """Learn from at most ``per_language`` rows of ``docs`` (``doc_id``, ``text``, ``lang``) in each language.
+    """Learn from about ``per_language`` rows of ``docs`` (``doc_id``, ``text``, ``lang``) in each language, or all if there are fewer.
 
     The rows are those whose ids hash lowest. Rows with a NULL language or no letters teach nothing;
-    None if no row is left.
+    None if no row is left. Features stay on the executors; the driver sees only counts and weights.
     """
-    chosen = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = chosen.withColumn("nth", nth).where(F.col("nth") <= per_language).select("doc_id", "lang")
-    texts = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
-    rows = texts.mapInArrow(_features, "lang string, x binary").toArrow()
-    if not len(rows):
+    named = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)).alias("draw"))
+    counts = {r["lang"]: r["count"] for r in named.groupBy("lang").count().collect()}
+    if not counts:
+        return None
+    limits = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, (per_language << 30) // n)))
+    rows = materialise(named.where(F.col("draw") < limits[F.col("lang")]).select("lang", "text").mapInArrow(_features, "lang string, x array<float>"))
+    families: dict[str, tuple[str, ...]] = {}
+    for name in sorted(r["lang"] for r in rows.select("lang").distinct().collect()):
+        family = _FAMILY.get(name.lower().replace("_", "-").partition("-")[0], name)
+        families[family] = (*families.get(family, ()), name)
+    if not families:
         return None
-    names = np.array(rows["lang"].to_pylist())
-    x = matrix(rows["x"])
-    family = np.array([_FAMILY.get(n.lower().replace("_", "-").partition("-")[0], n) for n in names])
-    families, family_weights = _one_against_rest(x, family)
-    within = {f: _one_against_one(x[family == f], names[family == f]) for f in families}
-    return LanguageModel(families, family_weights, {f: w[0] for f, w in within.items()}, {f: w[1] for f, w in within.items()})
+    tasks = [(names, [n for other in families if other != f for n in families[other]]) for f, names in families.items()]
+    tasks = tasks[:1] if len(families) == 2 else tasks * (len(families) > 2)
+    among = {f: [((a,), (b,)) for a, b in itertools.combinations(names, 2)] for f, names in families.items()}
+    with ThreadPoolExecutor(max_workers=4) as pool:  # the fits do not depend on each other
+        fitted = pool.map(lambda pair: _svm(rows, *pair), [*tasks, *(pair for pairs in among.values() for pair in pairs)])
+        none = np.zeros((0, (1 << FEATURE_BITS) + 1), np.float32)
+        stack = lambda n: np.stack([next(fitted) for _ in range(n)]) if n else none
+        family_weights = stack(len(tasks))
+        language_weights = {f: stack(len(pairs)) for f, pairs in among.items()}
+    if len(families) == 2:
+        family_weights = np.concatenate([family_weights, -family_weights])
+    return LanguageModel(tuple(families), family_weights, families, language_weights)
 
 
 def predicted_language(text: Column, model: LanguageModel | None) -> Column:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 
 
 def fit(x: np.ndarray, y: np.ndarray, loss: str = "log", ridge: float = 1e-4, steps: int = 300) -> np.ndarray:
@@ -38,10 +37,3 @@ def calibrate(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     scale = float(np.abs(margin).mean()) or 1.0
     slope, shift = fit((margin / scale)[:, None].astype(np.float64), y, ridge=1e-3, steps=500)
     return max(float(slope), 1e-3) / scale, float(shift)
-
-
-def matrix(rows: pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long packed vectors as the rows of a matrix, without a copy for each."""
-    held = rows.combine_chunks()
-    held = held.chunk(0) if isinstance(held, pa.ChunkedArray) else held
-    return np.frombuffer(held.buffers()[2], np.float32, count=sum(map(len, held[:1].to_pylist())) // 4 * len(held)).reshape(len(held), -1)

@@ -14,6 +14,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,35 +38,78 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label main-text mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that end an open paragraph or an element of their own kind.
 _SIBLINGS = {"li": "li", "dt": "dd dt", "dd": "dd dt", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
-TAG_COST, FLOOR = 0.05, -0.3
+#: Elements that part a page into sections, and those that never hold its main text.
+_SECTIONS, _BESIDE = frozenset("article body div main section td".split()), frozenset("aside footer header nav".split())
+#: Words by which a class tells how a page or an element behaves, not what it holds.
+_STATES = frozenset("active closed disabled enabled fixed has hidden is js loaded no not off on open ready sticky with without".split())
+#: What a tag costs, the least that a word counts, the share of a page's words that is nearly all, and the cost of an aside.
+TAG_COST, FLOOR, WHOLE, ASIDE_COST = 0.05, -0.3, 0.9, 1.0
 
 
-def _blocks(page: str) -> Iterator[tuple[str, tuple[frozenset[str], ...], int, bool]]:
-    """Text of each block with the names around it, the number of tags before it, and whether it is marked."""
-    around: list[tuple[str, frozenset[str]]] = []
+@dataclass
+class Page:
+    """The elements of a page in order, and its blocks of text.
+
+    Elements have a ``parent`` (the page itself is element 0, its own parent), a ``tag`` and ``names``. A block is
+    (text, the innermost element around all of it, number of tags before it, whether it is marked).
+    """
+
+    parent: list[int] = field(default_factory=lambda: [0])
+    tag: list[str] = field(default_factory=lambda: [""])
+    names: list[frozenset[str]] = field(default_factory=lambda: [frozenset()])
+    blocks: list[tuple[str, int, int, bool]] = field(default_factory=list)
+
+    def around(self, element: int) -> set[str]:
+        """The names of an element and of all around it."""
+        found: set[str] = set()
+        while element:
+            found |= self.names[element]
+            element = self.parent[element]
+        return found
+
+
+def _names(tag: str, rest: str) -> frozenset[str]:
+    """The tag and the words of class, id and role, except in names that tell a state, such as ``has-sidebar``."""
+    words = [_WORD.findall(name) for value in _NAMED.findall(rest) for name in "".join(value).lower().split()]
+    return frozenset((tag, *(f".{w}" for name in words if _STATES.isdisjoint(name) for w in name)))
+
+
+def read_page(html_text: str) -> Page:
+    """Take a page apart, in time that grows with its length however deep elements are nested."""
+    page, open_ = Page(), [0]
     parts: list[str] = []
-    held: tuple[frozenset[str], ...] = ()
-    tags, at, marked, own_mark = 0, 0, False, False
+    held = low = tags = at = 0  # ``low``: the fewest elements open since the last piece of text
+    marked = own_mark = False
 
     def text(piece: str) -> None:
-        nonlocal held, own_mark
-        now = tuple(names for _, names in around)
-        if parts:  # a block is inside what is around all of its text
-            now = now[: next((k for k, (a, b) in enumerate(zip(held, now, strict=False)) if a != b), min(len(held), len(now)))]
-        held, own_mark = now, marked
+        nonlocal held, low, depth, own_mark
+        if not parts:
+            held, depth = open_[-1], len(open_)
+        elif low < depth:
+            held, depth = open_[low - 1], low
+        low, own_mark = len(open_), marked
         parts.append(piece)
 
-    def block() -> Iterator[tuple[str, tuple[frozenset[str], ...], int, bool]]:
+    def block() -> None:
         nonlocal tags
         words = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if words:
-            yield words, held, tags, own_mark
+            page.blocks.append((words, held, tags, own_mark))
             tags = 0
 
-    for found in _TOKEN.finditer(page):
+    def close(first: int) -> None:
+        nonlocal low
+        for element in open_[first:]:
+            places[page.tag[element]].pop()
+        del open_[first:]
+        low = min(low, first)
+
+    depth = 0
+    places: dict[str, list[int]] = defaultdict(list)  # where elements of each tag are among the open ones
+    for found in _TOKEN.finditer(html_text):
         if found.start() > at:
-            piece = page[at : found.start()]
+            piece = html_text[at : found.start()]
             if not piece.isspace():
                 text(piece)
             elif parts:
@@ -75,7 +119,7 @@ def _blocks(page: str) -> Iterator[tuple[str, tuple[frozenset[str], ...], int, b
             continue
         tag = found["tag"].lower()
         if tag == "main-text":
-            yield from block()
+            block()
             marked = not found["close"]
             continue
         tags += 1
@@ -84,61 +128,81 @@ def _blocks(page: str) -> Iterator[tuple[str, tuple[frozenset[str], ...], int, b
                 parts.append(" ")
             continue
         if tag not in _INLINE:
-            yield from block()
+            block()
         if found["close"]:
-            for k in range(len(around) - 1, -1, -1):
-                if around[k][0] == tag:
-                    del around[k:]
-                    break
+            if places[tag]:
+                close(places[tag][-1])
             continue
         if tag in _VOID or found["rest"].endswith("/"):
             continue
         ends = _SIBLINGS.get(tag, "").split() or ([] if tag in _INLINE else ["p"])
-        for k in range(len(around) - 1, -1, -1):
-            if around[k][0] in ends:
-                del around[k:]
-                break
-            if around[k][0] not in _INLINE:
-                break
-        names = {tag}
-        if found["rest"]:
-            for value in _NAMED.findall(found["rest"]):
-                names.update(f".{w}" for w in _WORD.findall("".join(value).lower()))
-        around.append((tag, frozenset(names)))
-    if at < len(page) and not page[at:].isspace():
-        text(page[at:])
-    yield from block()
+        last = max((places[e][-1] for e in ends if places[e]), default=0)
+        if last and all(page.tag[e] in _INLINE for e in open_[last + 1 : last + 9]) and len(open_) - last < 9:
+            close(last)
+        places[tag].append(len(open_))
+        page.parent.append(open_[-1])
+        page.tag.append(tag)
+        page.names.append(_names(tag, found["rest"]))
+        open_.append(len(page.tag) - 1)
+    if at < len(html_text) and not html_text[at:].isspace():
+        text(html_text[at:])
+    block()
+    return page
 
 
 def fit_weights(pages: Iterable[str] = LABELLED_PAGES) -> dict[str, float]:
     """How much more often words inside an element, or with a class or id word, are main text than not."""
     seen: dict[bool, Counter] = defaultdict(Counter)
-    for page in pages:
-        for _, around, _, marked in _blocks(page):
-            seen[marked].update(set().union(*around))
+    for page in map(read_page, pages):
+        for _, element, _, marked in page.blocks:
+            seen[marked].update(page.around(element))
             seen[marked][""] += 1
     total = {marked: count[""] for marked, count in seen.items()}
     share = lambda name, marked: (seen[marked][name] + 0.5) / (total[marked] + 1)
     return {name: math.log(share(name, True) / share(name, False)) for name in {*seen[True], *seen[False]} - {""}}
 
 
-def main_text(page: str, weights: dict[str, float]) -> str:
-    """The blocks of the best-scoring stretch of a page, one to a line."""
-    blocks, worth = [], {}
-    for text, around, tags, _ in _blocks(page):
-        if around not in worth:
-            odds = 0.5 + sum(weights.get(name, 0.0) for names in around for name in names)
-            worth[around] = max(FLOOR, min(1.0, odds))
-        blocks.append((text, worth[around], worth[around] * (text.count(" ") + 1) - TAG_COST * min(tags, 10)))
+def best_stretch(scores: list[float]) -> tuple[int, int]:
+    """Begin and end of the contiguous stretch with the highest sum; an empty one if nothing is above 0."""
     best = total = 0.0
     first = begin = end = 0
-    for k, (_, _, score) in enumerate(blocks):
+    for k, score in enumerate(scores):
         if total <= 0:
             total, first = 0.0, k
         total += score
         if total > best:
             best, begin, end = total, first, k + 1
-    return "\n".join(text for text, own, _ in blocks[begin:end] if own > 0)
+    return begin, end
+
+
+def main_text(html_text: str, weights: dict[str, float]) -> str:
+    """The blocks of the best-scoring stretch of a page, one to a line."""
+    page = read_page(html_text)
+    size = [0] * len(page.tag)
+    for text, element, _, _ in page.blocks:
+        size[element] += text.count(" ") + 1
+    for element in range(len(size) - 1, 0, -1):
+        size[page.parent[element]] += size[element]
+    odds, section, source = [0.5] * len(size), [0] * len(size), [0] * len(size)
+    for element in range(1, len(size)):
+        parent, tag = page.parent[element], page.tag[element]
+        # What surrounds nearly the whole page says nothing about any part of it.
+        whole = size[element] >= WHOLE * size[0] and tag not in _BESIDE
+        odds[element] = odds[parent] + (0.0 if whole else sum(weights.get(name, 0.0) for name in page.names[element]))
+        section[element] = element if tag in _SECTIONS else section[parent]
+        source[element] = source[parent] or (element if odds[element] <= 0 else 0)
+    scored, within, aside = [], 0, 0
+    for text, element, tags, _ in page.blocks:
+        worth = max(FLOOR, min(1.0, odds[element]))
+        score = worth * (text.count(" ") + 1) - TAG_COST * min(tags, 10)
+        if worth > 0:
+            within, aside = section[element], 0
+        elif source[element] and section[page.parent[source[element]]] == within:
+            # An element that stands between the paragraphs of a text parts them no more than a few tags do.
+            score, aside = (0.0 if aside == source[element] else max(score, -ASIDE_COST)), source[element]
+        scored.append((text, worth, score))
+    begin, end = best_stretch([score for _, _, score in scored])
+    return "\n".join(text for text, own, _ in scored[begin:end] if own > 0)
 
 
 def _extract(batches: Iterable[pa.RecordBatch], weights: dict[str, float]) -> Iterator[pa.RecordBatch]:

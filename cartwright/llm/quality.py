@@ -165,7 +165,8 @@ def co_train(pool: DataFrame, rounds: int = ROUNDS) -> QualityModel | None:
     good = count[1] / (count[0] + count[1])
     for turn in range(rounds + 1):
         lessons = learn.mapInArrow(functools.partial(_lessons, turns=list(turns)), "text int, page int, x binary")
-        lessons = materialise(lessons.coalesce(pool.sparkSession.sparkContext.defaultParallelism))
+        # The fits pass over these few rows again and again, in no more tasks than run at once.
+        lessons = materialise(lessons).coalesce(pool.sparkSession.sparkContext.defaultParallelism)
         weights = (_fit(lessons, 0), _fit(lessons, 1))
         if turn < rounds:
             sure = learn.where("label < 0").mapInArrow(functools.partial(_margins, weights=weights, turns=list(turns)), _SURE)
@@ -189,7 +190,7 @@ def co_train(pool: DataFrame, rounds: int = ROUNDS) -> QualityModel | None:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> QualityModel | None:
-    """Learn from all unlabelled rows of ``docs`` and at most ``labelled`` others, those whose ids hash lowest.
+    """Learn from the labels of at most ``labelled`` rows of ``docs``, those whose ids hash lowest, and from all others without.
 
     ``docs`` has ``doc_id``, ``text``, ``source`` and ``lang``; ``labels`` has ``doc_id`` and
     ``quality`` (1 good, 0 bad; NULL teaches nothing). None if one of the two labels is missing.
@@ -201,11 +202,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) ->
     nth = F.row_number().over(Window.partitionBy("mark").orderBy(*order))
     chosen = chosen.select("doc_id", F.col("mark").alias("label"), (nth % 3 == 1).alias("check"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    # Features are a fraction of the texts, so they and not the texts move if the labels are many.
-    rows = docs.mapInArrow(_features, f"doc_id {kind}, x binary").join(marks, "doc_id", "left").join(F.broadcast(chosen), "doc_id", "left")
+    rows = docs.mapInArrow(_features, f"doc_id {kind}, x binary").join(F.broadcast(chosen), "doc_id", "left")
     label, check = F.coalesce("label", F.lit(-1)).alias("label"), F.coalesce("check", F.lit(False)).alias("check")
     tie = (F.xxhash64("doc_id") * F.lit(1e-28)).alias("tie")
-    return co_train(materialise(rows.where("mark IS NULL OR label IS NOT NULL").select(label, check, tie, "x")))
+    return co_train(materialise(rows.select(label, check, tie, "x")))
 
 
 def quality_of(docs: DataFrame, model: QualityModel | None) -> Column:

@@ -27,12 +27,11 @@ from cartwright.llm.text_hash import slices, text_bytes
 from cartwright.operators.components import materialise
 
 #: Bytes of text to an as-of join, and links to a chunk of documents.
-JOIN_BYTES, CHUNK_LINKS = 2 << 20, 4 << 20
+JOIN_BYTES, CHUNK_LINKS = 1 << 20, 2 << 20
 #: Words whose ids a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 _ALIGNED = pa.schema([("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()), ("groups_sha256", pa.string())])
-_COUNTED = [("n_best", pa.int64()), ("count_sum", pa.int64())]
 _CHUNK = "chunk bigint, pairs array<bigint>, times array<bigint>, docs binary, links binary"
 
 
