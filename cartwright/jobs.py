@@ -14,14 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.operators.components import materialise
 from cartwright.plans import (
     approximate,
     checks,
     clickstream,
     customers,
+    forecast,
     history,
     integrity,
     learning,
+    order_changes,
     quality,
     revenue,
     reviews,
@@ -694,6 +697,23 @@ def customer_history_type2(spark: SparkSession, raw_dir: str) -> DataFrame:
     return history.record_customer_snapshot(spark, new_lake(spark, "history"), snapshot, F.current_date())
 
 
+def revenue_by_country_at_order(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly revenue by the country that customers had on file when they ordered."""
+    orders = order_changes.newest_versions(spark.read.parquet(f"{raw_dir}/raw_order_changes.parquet"))
+    versions = order_changes.customer_versions(spark.read.parquet(f"{raw_dir}/raw_customer_extracts.parquet"))
+    return order_changes.revenue_by_country_at_order(orders, versions)
+
+
+def product_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Units that each product will sell in each of the next four weeks."""
+    star = Star.from_raw(spark, raw_dir)
+    return forecast.demand_forecast(
+        materialise(star.table("fact_orders", "order_id", "order_time")),
+        star.table("fact_order_items", "order_id", "product_id", "quantity"),
+        star.table("dim_products", "product_id"),
+    )
+
+
 # --- streams ------------------------------------------------------------------
 
 def _stream_twice(run, spark: SparkSession, raw_dir: str, lake) -> None:
@@ -751,6 +771,13 @@ def stream_orders_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
     return order_streams.orders_after_changes(spark, lake)
 
 
+def stream_revenue_restated(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stream order changes into a stored daily revenue table, taking replaced versions out; returns the table."""
+    lake = new_lake(spark, "stream_restated")
+    _stream_twice(order_streams.stream_revenue_restated, spark, raw_dir, lake)
+    return order_streams.restated_revenue(spark, lake)
+
+
 # --- models -------------------------------------------------------------------
 
 def customer_segments_kmeans(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ from cartwright.operators.load import fit_to_schema
 from cartwright.plans.curation import checked_rows
 from cartwright.schemas import RAW_COLUMNS, TABLE_SCHEMAS
 from cartwright.sources.lake import Lake
-from cartwright.sources.tables import read_if_present, write_parquet_overwrite
+from cartwright.sources.releases import read_whole, replace_whole
+from cartwright.sources.tables import write_parquet_overwrite
 
 
 def newest_per_key(changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -127,9 +128,8 @@ def apply_customer_snapshot(
 def record_customer_snapshot(spark: SparkSession, lake: Lake, snapshot: DataFrame, as_of: date | Column) -> DataFrame:
     """Apply ``snapshot`` to the history stored in the lake, store the result and return it.
 
-    The first snapshot starts the history. See ``apply_customer_snapshot`` for the rules.
+    The first snapshot starts the history. The new history is stored beside the old one, which stays
+    readable until the new one is complete. See ``apply_customer_snapshot`` for the rules.
     """
-    stored, updated = lake.output("customer_history"), lake.output("customer_history_updated")
-    write_parquet_overwrite(apply_customer_snapshot(read_if_present(spark, stored), snapshot, as_of), updated)
-    write_parquet_overwrite(spark.read.parquet(updated), stored)
-    return spark.read.parquet(stored)
+    stored = lake.output("customer_history")
+    return replace_whole(spark, stored, apply_customer_snapshot(read_whole(spark, stored), snapshot, as_of))
