@@ -71,7 +71,7 @@ def test_merged_orders_are_the_same_in_any_deliveries(spark, odd):
 
 
 def change(seq, order_id, time, total="5.00"):
-    return (seq, order_id, "c", time, "card", "0", total, total, "DE", "mobile", "paid")
+    return (seq, order_id, "c", f"{time}T10:00:00", "card", "0", total, total, "DE", "mobile", "paid")
 
 
 CHANGE = "change_seq bigint, order_id string, customer_id string, order_time string, payment_method string, discount_pct string, subtotal_usd string, total_usd string, country string, device string, source string"
