@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cartwright.operators.components import materialise
 from cartwright.plans import (
     approximate,
+    attribution,
     checks,
     clickstream,
     customers,
@@ -704,6 +705,21 @@ def revenue_by_country_at_order(spark: SparkSession, raw_dir: str) -> DataFrame:
     return order_changes.revenue_by_country_at_order(orders, versions)
 
 
+def audience_overlap_by_source(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers that traffic sources share per month, estimated from summaries stored per day and source."""
+    sessions = Star.from_raw(spark, raw_dir).table("fact_sessions", "customer_id", "source", "start_time")
+    stored = new_lake(spark, "audiences").output("daily_audiences")
+    write_parquet_overwrite(approximate.daily_audiences(sessions), stored)
+    return approximate.audience_overlap(spark.read.parquet(stored))
+
+
+def order_credit_by_source(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders credited to each traffic source by what would be lost without it."""
+    star = Star.from_raw(spark, raw_dir)
+    orders = star.table("fact_orders", "customer_id", "order_id", "order_time")
+    return attribution.order_credit(orders, star.table("fact_sessions", "customer_id", "session_id", "source", "start_time"))
+
+
 def product_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Units that each product will sell in each of the next four weeks."""
     star = Star.from_raw(spark, raw_dir)

@@ -82,3 +82,58 @@ def sample_by_key(df: DataFrame, key: str, fraction: float, seed: int) -> DataFr
 def sample_orders_by_country(orders: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
     """A ``fraction`` sample of curated orders drawn within each country (NULL country a stratum)."""
     return sample_by_key(orders, "order_id", fraction, seed)
+
+
+# --- audiences of traffic sources, from stored summaries ------------------------------
+
+#: Summaries keep up to 2 ** 14 hashed ids: exact below that, and within about 2.5% above.
+AUDIENCE_LG_SIZE = 14
+
+
+def daily_audiences(sessions: DataFrame) -> DataFrame:
+    """One summary of the visiting customers per calendar day and traffic source, to be stored."""
+    day = F.col("start_time").cast("date").alias("session_day")
+    known = sessions.where("source IS NOT NULL AND customer_id IS NOT NULL")
+    return known.groupBy(day, "source").agg(F.theta_sketch_agg("customer_id", AUDIENCE_LG_SIZE).alias("audience"))
+
+
+def audience_overlap(summaries: DataFrame) -> DataFrame:
+    """How many customers each two traffic sources share per month, from daily summaries alone.
+
+    The summaries of a month are merged first, so a customer who comes back on several days counts
+    once. Their number depends on days and sources, not on how many sessions there were.
+    """
+    monthly = summaries.groupBy(F.trunc("session_day", "month").alias("session_month"), "source").agg(
+        F.theta_union_agg("audience", AUDIENCE_LG_SIZE).alias("audience")
+    )
+    a = monthly.select("session_month", F.col("source").alias("source_a"), F.col("audience").alias("a"))
+    b = monthly.select("session_month", F.col("source").alias("source_b"), F.col("audience").alias("b"))
+    pairs = a.join(b, "session_month").where("source_a < source_b")
+    estimate = lambda sketch: F.theta_sketch_estimate(sketch).cast("bigint")
+    return pairs.select(
+        "session_month", "source_a", "source_b",
+        estimate(F.theta_union("a", "b", AUDIENCE_LG_SIZE)).alias("in_either"),
+        estimate(F.theta_intersection("a", "b")).alias("in_both"),
+        estimate(F.theta_difference("a", "b")).alias("only_a"),
+        estimate(F.theta_difference("b", "a")).alias("only_b"),
+    )
+
+
+# The exact numbers, over the loaded table fact_sessions.
+AUDIENCE_OVERLAP_SQL = """
+WITH seen AS (
+    SELECT DISTINCT CAST(date_trunc('month', start_time) AS DATE) AS session_month, source, customer_id
+    FROM fact_sessions WHERE source IS NOT NULL AND customer_id IS NOT NULL
+), sized AS (
+    SELECT session_month, source, count(*) AS n FROM seen GROUP BY ALL
+), shared AS (
+    SELECT session_month, a.source AS source_a, b.source AS source_b, count(*) AS met
+    FROM seen a JOIN seen b USING (session_month, customer_id) WHERE a.source < b.source GROUP BY ALL
+), pairs AS (
+    SELECT session_month, a.source AS source_a, b.source AS source_b, a.n AS n_a, b.n AS n_b
+    FROM sized a JOIN sized b USING (session_month) WHERE a.source < b.source
+)
+SELECT session_month, source_a, source_b, n_a + n_b - coalesce(met, 0) AS in_either, coalesce(met, 0) AS in_both,
+       n_a - coalesce(met, 0) AS only_a, n_b - coalesce(met, 0) AS only_b
+FROM pairs LEFT JOIN shared USING (session_month, source_a, source_b)
+"""
