@@ -5,7 +5,7 @@ unigram vocabulary, the path that merging arrives at for one made of merges. The
 only as far as the longest piece. Whenever all paths that can still win come through one boundary,
 the ids before it are final and leave the window, so texts of any length are encoded in little
 memory. No piece reaches over the start of a word; the search therefore starts afresh there, and
-words that occur again are looked up.
+what it found for a word is remembered for the next time.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cartwright.llm.text_hash import slices
 
 SPACE = "▁"
-#: Words and pairs of pieces that a worker remembers, and how much less an unknown character scores than any piece.
+#: Words, and pairs of pieces, that a worker remembers, and how much less an unknown character scores than any piece.
 REMEMBERED, PENALTY = 800_000, 10.0
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -36,13 +36,13 @@ class Pieces:
         self.names, self.scores = [p for p, _ in pieces], [s for _, s in pieces]
         self.table = {p: k for k, p in enumerate(self.names) if p}
         self.longest = max(map(len, self.table), default=1)
+        self.tails = {p[k:]: -1 for p in self.table for k in range(len(p))} | self.table  # a piece's id, -1 for the end of one
         self.least = min((s for p, s in pieces if p), default=0.0) - PENALTY
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in self.table)
         shown = {k: bytes([b]) for b, k in bytes_.items()}
         self.spelled = [shown.get(k, p.replace(SPACE, " ").encode()) for k, p in enumerate(self.names)]
         self.spelled[unknown] = " ⁇ ".encode()
-        self.packed = [np.int32(k).tobytes() for k in range(len(pieces))]
-        self.known: dict[str, tuple[bytes, int]] = {"": (b"", -1)}  # ids and last piece
+        self.known: dict[str, list[int]] = {}
         self.joined: dict[int, bool] = {}
 
     @classmethod
@@ -85,13 +85,15 @@ class Pieces:
         apart; one such path leads to every boundary. Otherwise the highest sum of scores wins.
         """
         ids: list[int] = []
-        table, scores, longest, merges, joined = self.table, self.scores, self.longest, self.merges, self.joined
+        tails, scores, longest, merges, joined = self.tails, self.scores, self.longest, self.merges, self.joined
         done, begins, pieces, totals = 0, [0], [-1], [0.0]  # by boundary, from ``done`` on
         for end in range(1, len(text) + 1):
             begin, piece, total = end - 1, -1, totals[-1] + self.least
-            for start in range(max(done, end - longest), end):
-                own = table.get(text[start:end])
+            for start in range(end - 1, max(done, end - longest) - 1, -1):
+                own = tails.get(text[start:end])
                 if own is None:
+                    break
+                if own < 0:
                     continue
                 if merges:
                     before = pieces[start - done]
@@ -99,7 +101,7 @@ class Pieces:
                     if joins or (joins is None and self._joins(before, own)):
                         begin, piece = start, own
                         break
-                elif totals[start - done] + scores[own] > total or (piece < 0 and start == end - 1):
+                elif start == end - 1 or totals[start - done] + scores[own] >= total:
                     begin, piece, total = start, own, totals[start - done] + scores[own]
             begins.append(begin)
             pieces.append(piece)
@@ -130,42 +132,28 @@ class Pieces:
             end = begin
         return path[::-1]
 
-    def _word(self, word: str) -> bytes:
-        """The ids of a word. With merges, those of its beginnings are remembered, which many words share."""
-        if not self.merges or len(word) > 32:
-            return np.array(self.search(word), np.int32).tobytes()
-        known, table, joined = self.known, self.table, self.joined
-        if len(known) > REMEMBERED:
-            known.clear()
-            known[""] = b"", -1
-        at = len(word) - 1
-        while word[:at] not in known:
-            at -= 1
-        for end in range(at + 1, len(word) + 1):
-            for start in range(end - 1, max(-1, end - self.longest - 1), -1):
-                own = table.get(word[start:end])
-                if own is None:
-                    continue
-                ids, before = known[word[:start]]
-                joins = before < 0 or joined.get(before << 32 | own)
-                if joins or (joins is None and self._joins(before, own)):
-                    known[word[:end]] = ids + self.packed[own], own
-                    break
-            else:
-                known[word[:end]] = known[word[: end - 1]][0] + np.array(self._spell(word[end - 1]), np.int32).tobytes(), -1
-        return known[word][0]
+    def _word(self, word: str) -> list[int]:
+        """The ids that the search finds for a word, remembered unless it is very long."""
+        ids = self.search(word)
+        if len(word) <= 64:
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            self.known[word] = ids
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
         text = self.normalise(text)
         if not self.by_word:
             return np.array(self.search(text), np.int32)
-        get, word = self.known.get, self._word
-        return np.frombuffer(b"".join([found[0] if (found := get(w)) else word(w) for w in _WORD.findall(text)]), np.int32)
+        get, word, ids = self.known.get, self._word, []
+        for w in _WORD.findall(text):
+            ids += get(w) or word(w)
+        return np.array(ids, np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, without the space that encoding puts in front."""
-        text = b"".join(map(self.spelled.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        text = b"".join([self.spelled[k if 0 <= k < len(self.spelled) else self.unknown] for k in ids.tolist()]).decode("utf-8", "replace")
         return text[1:] if text.startswith(" ") else text
 
 
@@ -200,12 +188,15 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
 def _decode(batches: Iterable[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     pieces = _load(model.value)
     for batch in batches:
-        texts = [None if ids is None else pieces.decode(np.array(ids, np.int32)) for ids in batch.column("ids").to_pylist()]
+        texts = [None if ids is None else pieces.decode(np.array([-1 if k is None else k for k in ids], np.int32)) for ids in batch.column("ids").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string())], ["id", "text"])
 
 
 def decode_pieces(encoded: DataFrame, model: bytes, id_col: str = "doc_id") -> DataFrame:
-    """The id column and ``text`` for rows with ``ids``; NULL ids give a NULL text."""
+    """The id column and ``text`` for rows with ``ids``; a NULL array gives a NULL text.
+
+    An id that is NULL or outside the vocabulary reads like the unknown id.
+    """
     rows = encoded.select(F.col(id_col).alias("id"), F.col("ids").cast("array<int>").alias("ids"))
     decode = functools.partial(_decode, model=encoded.sparkSession.sparkContext.broadcast(model))
     kind = rows.schema["id"].dataType.simpleString()
