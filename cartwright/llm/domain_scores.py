@@ -1,8 +1,10 @@
 """Scoring documents by how much better a target language model predicts them than a background one.
 
-Both models are word bigram models with the same smoothing over one vocabulary, every word of the
-corpus: the background counts all documents, the target those chosen as examples. A document's score
-is the difference of its losses per word.
+Both models are word bigram models over one vocabulary, every word of the corpus, and differ only in
+what they count: the background all documents, the target those chosen as examples. In both, a word's
+own chance is its share of the counted words mixed with its share of the corpus, and smooths its chance
+after the word before it. What the chances after a word lack to 1 is the chance that the document ends
+there. A document's score is the difference of its losses per word.
 
 Counting and looking up run on packed arrays. Documents are dealt into chunks of a few megabytes.
 Each chunk sends its distinct words and word pairs, with their counts in it, to buckets by hash; a
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 
 from cartwright.llm.text_hash import sequence_hashes, word_hashes
 
-#: Bytes of text to a chunk, how many words' worth of the shorter history smooth a longer one, and
-#: the background's share in the target's single words.
+#: Bytes of text to a chunk, how many words' worth of a word's own chance smooth the one after another
+#: word, and the corpus's part in a word's own chance.
 CHUNK_BYTES, WEIGHT, SHARE = 8 << 20, 2.0, 0.1
 _ASKED = "bucket bigint, chunk bigint, keys binary, everywhere binary, target binary, words bigint, target_words bigint"
 _ANSWERED = "chunk bigint, bucket bigint, everywhere binary, target binary, words bigint, target_words bigint"
@@ -87,8 +89,9 @@ def _answer(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], **sums, **whole})
 
 
-def _loss(starts: np.ndarray, inside: np.ndarray, word: np.ndarray, pair: np.ndarray, chance: np.ndarray) -> np.ndarray:
-    """Summed loss of each document, from the counts of its words and pairs and the words' own chances."""
+def _loss(starts: np.ndarray, inside: np.ndarray, word: np.ndarray, pair: np.ndarray, counted: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Summed loss of each document in a model that counted each ``word`` and ``pair`` so often among ``counted`` words."""
+    chance = np.where(counted > 0, SHARE * share + (1 - SHARE) * word / np.maximum(counted, 1), share)
     p = chance.copy()
     p[1:][inside] = ((pair + WEIGHT * chance[1:]) / (word[:-1] + WEIGHT))[inside]
     sums = np.r_[0, np.cumsum(-np.log(p))]
@@ -105,20 +108,16 @@ def _score(table: pa.Table, answers: pa.Table, kind: pa.DataType) -> pa.Table:
     everywhere, target = (np.concatenate([_unpacked(v, np.uint64) for v in answers[c]]).astype(np.float64) for c in ("everywhere", "target"))
     total, target_total = answers["words"][0].as_py(), answers["target_words"][0].as_py()
     inside = _within(starts, len(words))
-    # A document is scored as if it had not been counted: its own words are taken out of both models.
+    # A document is scored as if neither model had counted it.
     own = np.zeros(len(words)), np.zeros(len(pairs))
     for a, b in zip(starts[:-1], starts[1:], strict=True):
         for times, keys in ((own[0][a:b], words[a:b]), (own[1][a : b - 1], pairs[a : b - 1])):
             if len(keys):
                 _, place, count = np.unique(keys, return_inverse=True, return_counts=True)
                 times[:] = count[place]
-    example = np.repeat(chosen, n)
-    word, pair = everywhere[words] - own[0], everywhere[pairs] - own[1]
-    chance = (word + 0.5) / total
-    background = _loss(starts, inside, word, np.maximum(pair, 0), chance)
-    word, pair = target[words] - own[0] * example, target[pairs] - own[1] * example[1:]
-    rest = np.maximum(target_total - np.repeat(n, n) * example, 1)
-    own_loss = _loss(starts, inside, word, np.maximum(pair, 0), SHARE * chance + (1 - SHARE) * word / rest)
+    example, length, share = np.repeat(chosen, n), np.repeat(n, n), everywhere[words] / total
+    background = _loss(starts, inside, everywhere[words] - own[0], np.maximum(everywhere[pairs] - own[1], 0), total - length, share)
+    own_loss = _loss(starts, inside, target[words] - own[0] * example, np.maximum(target[pairs] - own[1] * example[1:], 0), target_total - length * example, share)
     with np.errstate(invalid="ignore", divide="ignore"):
         columns |= {"target_loss": pa.array(own_loss / n, from_pandas=True), "background_loss": pa.array(background / n, from_pandas=True), "difference": pa.array((own_loss - background) / n, from_pandas=True)}
     return pa.table(columns)
@@ -132,8 +131,8 @@ def cross_entropy_difference(docs: DataFrame, examples: DataFrame, id_col: str =
     words are left out of both models when it is scored.
 
     A NULL or wordless text has no loss (NULL). Ids of ``examples`` that are NULL or unknown teach
-    nothing, and repeated ones count once. Without examples the target model knows no
-    more than the background's share in it.
+    nothing, and repeated ones count once. Without examples the target model knows only how frequent
+    each word is in the corpus.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), F.lit(True).alias("is_doc"))
     kind = rows.schema["id"].dataType
@@ -141,7 +140,7 @@ def cross_entropy_difference(docs: DataFrame, examples: DataFrame, id_col: str =
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = size // CHUNK_BYTES + 1
     bits = (chunks - 1).bit_length()
-    rows = rows.union(chosen).withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)))
+    rows = rows.union(chosen).withColumn("chunk", F.pmod(F.xxhash64("id", F.when(F.col("id").isNull(), F.col("text"))), F.lit(chunks)))
 
     def ask(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         return _ask(key, table, bits)
