@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cartwright.llm.vector_dedup import usable, vectors_of
 
-#: Vectors to a pack and to a block, queries to a pack, and places to which query packs are copied.
+#: Vectors to a pack and to a block, queries to a pack, and the fewest places to which query packs are copied.
 PACK, BLOCK, QUERIES, PLACES = 8192, 16, 512, 64
 _PACKED = "size int, ids binary, vectors binary"
 
@@ -102,9 +102,10 @@ def top_k_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     numbers = rows.select(F.col("vec_id").cast("long").alias("id"), whole.alias("vector"))
     asked = rows.where(is_query).select(F.col("vec_id").cast("long").alias("id"), whole.alias("vector"))
     packs = numbers.mapInArrow(functools.partial(_pack, most=PACK), _PACKED)
-    packs = packs.withColumn("place", F.pmod(F.xxhash64("ids"), F.lit(PLACES)))
+    places = max(PLACES, vectors.count() // (4 * PACK))  # about four packs to each
+    packs = packs.withColumn("place", F.pmod(F.xxhash64("ids"), F.lit(places)))
     queries = asked.repartition(PLACES, "id").mapInArrow(functools.partial(_pack, most=QUERIES), _PACKED)
-    queries = queries.select("size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PLACES - 1).cast("long"))).alias("place"))
+    queries = queries.select("size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(places - 1).cast("long"))).alias("place"))
     found = packs.join(queries, ["size", "place"]).mapInArrow(functools.partial(_search, k=k), "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -150,6 +152,15 @@ def test_pieces_match_the_library_and_decode_exactly(spark, sf001):
     assert {r[0]: r[1] for r in decode_pieces(encoded, model).collect()} == {k: t or "" for k, t in enumerate(texts)}
 
 
+def test_ids_outside_the_vocabulary_read_like_the_unknown_one(spark):
+    model = jobs.tokenizer_file("piece_bpe_32k.model").read_bytes()
+    word = Pieces.load(model).encode("word").tolist()
+    rows = [(1, word), (2, [*word, None, -5, 10**9]), (3, [*word, 0, 0, 0]), (4, []), (5, None)]
+    got = dict(decode_pieces(spark.createDataFrame(rows, "doc_id bigint, ids array<int>"), model).collect())
+    assert got[1] == "word" and got[2] == got[3] != "word" and got[4] == "" and got[5] is None
+    assert encode_pieces(frame(spark, []), model).count() == 0
+
+
 def test_unigram_pieces_take_the_best_sum_and_commit_early():
     names = [("", 0.0), ("a", -3.0), ("b", -3.1), ("ab", -4.0), ("ba", -4.2), ("aba", -5.5), ("bb", -7.0)]
     pieces, rng = Pieces(names, {}, 0, merges=False), random.Random(1)
@@ -173,6 +184,52 @@ def test_likeness_prefers_the_examples_topic(spark):
     assert max(got[k]["difference"] for k in range(60)) < min(got[k]["difference"] for k in range(60, 120))
 
 
+def test_losses_match_direct_counts(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices("abcdefgh", range(1, 9), k=rng.randrange(1, 30))) for _ in range(25)] + ["a", "only here here", None]
+    docs, chosen = frame(spark, texts), set(range(0, 25, 3))
+    words = [(t or "").split() for t in texts]
+    everywhere = Counter(w for own in words for w in own)
+
+    def model(members):
+        single = Counter(w for k in members for w in words[k])
+        pairs = Counter(p for k in members for p in zip(words[k], words[k][1:], strict=False))
+        counted = single.total()
+
+        def chance(word, before=None):
+            share = everywhere[word] / everywhere.total()
+            alone = 0.1 * share + 0.9 * single[word] / counted if counted else share
+            return alone if before is None else (pairs[before, word] + 2 * alone) / (single[before] + 2)
+
+        ends = Counter(words[k][-1] for k in members if words[k])
+        return chance, lambda word: ends[word] / (single[word] + 2)
+
+    for members in (chosen, set()):
+        examples = docs.where(F.col("doc_id").isin(*members)) if members else docs.limit(0)
+        got = {r["doc_id"]: r for r in cross_entropy_difference(docs, examples).collect()}
+        for k, own in enumerate(words):
+            if not own:
+                assert got[k]["difference"] is None
+                continue
+            losses = []
+            for counted in (members - {k}, set(range(len(texts))) - {k}):
+                chance, ends = model(counted)
+                assert sum(map(chance, everywhere)) == pytest.approx(1)
+                assert sum(chance(w, "a") for w in everywhere) + ends("a") == pytest.approx(1)
+                losses.append(-sum(math.log(chance(w, before)) for before, w in zip([None, *own], own, strict=False)) / len(own))
+            assert (got[k]["target_loss"], got[k]["background_loss"]) == pytest.approx(losses)
+            assert got[k]["difference"] == pytest.approx(losses[0] - losses[1], abs=1e-9)
+
+
+def test_likeness_of_long_texts_and_missing_ids(spark):
+    rows = [(None, "sea wind"), (None, "sea wind"), (None, None), (1, "sea salt " * 300_000), (2, "law court"), (2, "law court")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = cross_entropy_difference(docs, docs.where("doc_id = 1 OR doc_id IS NULL")).collect()
+    assert sorted(r["n_words"] for r in got) == [0, 2, 2, 2, 2, 600_000]
+    assert all(math.isfinite(r["difference"]) for r in got if r["n_words"])
+    assert cross_entropy_difference(docs.limit(0), docs).count() == 0
+
+
 def test_languages_on_held_out_texts(spark, sf001, odd):
     docs = jobs.table(spark, sf001, "documents")
     model = fit_languages(docs.where(~held_out()))
