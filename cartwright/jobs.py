@@ -21,6 +21,7 @@ from cartwright.plans import (
     checks,
     clickstream,
     customers,
+    discovery,
     forecast,
     history,
     integrity,
@@ -29,12 +30,13 @@ from cartwright.plans import (
     quality,
     revenue,
     reviews,
+    segments,
 )
 from cartwright.plans.curation import run_curation
 from cartwright.plans.loads import run_load
 from cartwright.plans.refresh import RefreshStopped, full_refresh as run_full_refresh
 from cartwright.plans.star import Star
-from cartwright.schemas import ENTITY_OF_TABLE
+from cartwright.schemas import ENTITIES, ENTITY_OF_TABLE, RAW_COLUMNS, raw_table_name
 from cartwright.sources.lake import new_lake
 from cartwright.sources.raw import read_raw
 from cartwright.sources.tables import preview_table, write_parquet_overwrite
@@ -730,6 +732,26 @@ def product_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def revenue_change_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The narrowest combinations of country, device, source and payment method that carry each month's change in revenue."""
+    columns = ("country", "device", "order_time", "payment_method", "source", "total_usd")
+    return segments.revenue_change_segments(Star.from_raw(spark, raw_dir).table("fact_orders", *columns))
+
+
+def _extracts(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    return {raw_table_name(e): read_raw(spark, raw_dir, e).select(*RAW_COLUMNS[e]) for e in ENTITIES}
+
+
+def keys_in_raw_extracts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Which columns, alone or together, identify the rows of each raw extract."""
+    return discovery.keys_in_extracts(_extracts(spark, raw_dir))
+
+
+def references_in_raw_extracts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Which columns of the raw extracts hold the key of another extract."""
+    return discovery.references_in_extracts(_extracts(spark, raw_dir))
+
+
 # --- streams ------------------------------------------------------------------
 
 def _stream_twice(run, spark: SparkSession, raw_dir: str, lake) -> None:
