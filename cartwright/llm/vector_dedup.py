@@ -1,14 +1,17 @@
 """Near-duplicate vectors by p-stable hashing for Euclidean distance, with exact cosine checks.
 
 On unit vectors a cosine is a distance. Each table projects them on Gaussian directions and cuts the
-results into steps; vectors with equal steps in all directions of a table share a bucket. Every pair
-that shares a bucket is checked by its cosine in double precision, in the first table where it meets.
+results into steps; vectors with equal steps in all directions of a table share a bucket. Only ids and
+the signs of 128 projections travel to the buckets, where vectors with mostly equal signs are grouped.
+The vectors of each group are then brought together once, and every pair of them is checked by its
+cosine in double precision.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +22,26 @@ from cartwright.llm.links import by_cell, cells, each_cell
 from cartwright.llm.text_hash import mix
 from cartwright.operators.components import components, materialise
 
-#: At cosine 0.93 a pair shares no bucket with a chance of 0.001; at 0.98 with one below 1e-9.
-TABLES, DIRECTIONS, STEP = 45, 12, 2.0
+#: Width of a step, about how many unrelated vectors share a bucket, and the chance that a pair at the threshold shares none.
+STEP, BUCKET, MISSED = 2.0, 256, 0.001
+SIGNS = 128
+
+
+def _same_step(distance: float) -> float:
+    """The chance that two vectors at this distance fall into the same step of one direction."""
+    r = STEP / max(distance, 0.01)
+    return math.erf(r / math.sqrt(2)) - 2 / (math.sqrt(2 * math.pi) * r) * (1 - math.exp(-r * r / 2))
+
+
+def hash_sizes(vectors: int, cosine: float) -> tuple[int, int]:
+    """Tables, and directions in each, for so many vectors under one label.
+
+    Directions keep buckets small as labels grow; tables make up for the pairs that they part. Both
+    grow so slowly that the work rises with about the 1.2th power of the vectors.
+    """
+    directions = max(1, round(math.log(max(vectors, 1) / BUCKET) / -math.log(_same_step(math.sqrt(2)))))
+    together = _same_step(math.sqrt(max(0.0, 2 - 2 * cosine))) ** directions
+    return math.ceil(math.log(MISSED) / math.log1p(-together)), directions
 
 
 def usable(vector: str) -> Column:
@@ -36,62 +57,71 @@ def vectors_of(column: pa.ChunkedArray | pa.Array, kind: type = np.float64) -> l
 
 
 @functools.lru_cache(maxsize=4)
-def _directions(size: int) -> tuple[np.ndarray, np.ndarray]:
+def _directions(size: int, count: int) -> tuple[np.ndarray, np.ndarray]:
     draw = np.random.default_rng(size)
-    return draw.standard_normal((size, TABLES * DIRECTIONS)), draw.uniform(0, STEP, TABLES * DIRECTIONS)
+    return draw.standard_normal((size, count)), draw.uniform(0, STEP, count)
 
 
-def _hash(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash(batches: Iterable[pa.RecordBatch], tables: int, directions: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys, units = [], []
+        keys, signs, units = [], [], []
         for v in vectors_of(batch.column("vector")):
             v = v / np.abs(v).max()
             v = v / np.linalg.norm(v)
-            a, b = _directions(len(v))
-            steps = np.floor((v @ a + b) / STEP).astype(np.int64).view(np.uint64).reshape(TABLES, DIRECTIONS)
-            key = np.arange(TABLES, dtype=np.uint64) + np.uint64(len(v) * TABLES)
-            for column in steps.T:
+            a, b = _directions(len(v), max(SIGNS, tables * directions))
+            along = v @ a
+            steps = np.floor((along + b) / STEP).astype(np.int64).view(np.uint64)[: tables * directions]
+            key = np.arange(tables, dtype=np.uint64) + np.uint64(len(v) * tables)
+            for column in steps.reshape(tables, directions).T:
                 key = mix(key + column)
             keys.append(key.view(np.int64))
+            signs.append(np.packbits(along[:SIGNS] > 0).tobytes())
             units.append(v.tobytes())
-        columns = {"id": batch.column("id"), "label": batch.column("label"), "copies": batch.column("copies"), "keys": pa.array(keys, pa.list_(pa.int64())), "unit": pa.array(units, pa.binary())}
+        columns = {"id": batch.column("id"), "label": batch.column("label"), "copies": batch.column("copies"), "keys": pa.array(keys, pa.list_(pa.int64())), "signs": pa.array(signs, pa.binary()), "unit": pa.array(units, pa.binary())}
         yield pa.RecordBatch.from_pydict(columns)
 
 
-def _compare(batches: Iterable[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
+def _linked(cell: pa.Table, near: Callable[[int, int], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Members of a cell that are ``near`` another: their ids, links by copies of each, and smallest reachable id.
+
+    ``near`` compares a stretch of members with all; ``cross`` cells link only members on different sides.
+    """
+    ids, copies = cell["id"].to_numpy(), cell["copies"].to_numpy()
+    side = cell["side"].to_numpy() if cell["cross"][0].as_py() else None
+    linked = np.zeros((len(ids), len(ids)), bool)
+    for at in range(0, len(ids), 256):
+        linked[at : at + 256] = near(at, at + 256) if side is None else near(at, at + 256) & (side[at : at + 256, None] != side[None])
+    np.fill_diagonal(linked, False)
+    some = linked.any(axis=1)
+    if not some.any():
+        return
+    linked, ids, copies = linked[some][:, some], ids[some], copies[some]
+    least = ids
+    while True:
+        new = np.concatenate([np.where(linked[at : at + 256], least, ids.max()).min(axis=1) for at in range(0, len(ids), 256)])
+        new = np.minimum(new, least)
+        if (new == least).all():
+            break
+        least = new
+    yield ids, linked @ copies, least
+
+
+def _compare(batches: Iterable[pa.RecordBatch], what: str, cosine: float) -> Iterator[pa.RecordBatch]:
+    """Links within cells by the ``signs`` of projections, which may be wrong, or by the ``unit`` vectors, which are exact."""
+    apart = math.acos(min(cosine, 1.0)) / math.pi  # the share of signs that differ at the threshold
+    most = SIGNS * apart + 6 * math.sqrt(SIGNS * apart * (1 - apart))
     found: list[tuple[np.ndarray, ...]] = []
     for cell in each_cell(batches):
         if len(cell) < 2:
             continue
-        unit = np.frombuffer(b"".join(cell["unit"].to_pylist()), np.float64).reshape(len(cell), -1)
-        ids, copies, table = cell["id"].to_numpy(), cell["copies"].to_numpy(), cell["table"][0].as_py()
-        side = cell["side"].to_numpy() if cell["cross"][0].as_py() else None
-        linked = np.zeros((len(ids), len(ids)), bool)
-        keys = None
-        for at in range(0, len(ids), 256):
-            near = unit[at : at + 256] @ unit.T >= cosine
-            near[np.arange(len(near)), np.arange(at, at + len(near))] = False
-            if side is not None:
-                near &= side[at : at + 256, None] != side[None]
-            x, y = np.nonzero(near)
-            if len(x) and keys is None:
-                keys = np.stack(vectors_of(cell["keys"], np.int64), axis=1)
-            for earlier in range(table if len(x) else 0):
-                new = keys[earlier, at + x] != keys[earlier, y]
-                x, y = x[new], y[new]
-            linked[at + x, y] = True
-        some = linked.any(axis=1)
-        if not some.any():
-            continue
-        linked, ids, copies = linked[some][:, some], ids[some], copies[some]
-        least = ids
-        while True:
-            new = np.concatenate([np.where(linked[at : at + 256], least, ids.max()).min(axis=1) for at in range(0, len(ids), 256)])
-            new = np.minimum(new, least)
-            if (new == least).all():
-                break
-            least = new
-        found.append((ids, linked @ copies, least))
+        data = b"".join(cell[what].to_pylist())
+        if what == "signs":
+            words = np.frombuffer(data, np.uint64).reshape(len(cell), -1)
+            near = lambda a, b, w=words: sum(np.bitwise_count(w[a:b, None, k] ^ w[None, :, k]) for k in range(w.shape[1])) <= most
+        else:
+            unit = np.frombuffer(data, np.float64).reshape(len(cell), -1)
+            near = lambda a, b, u=unit: u[a:b] @ u.T >= cosine
+        found.extend(_linked(cell, near))
         if len(found) > 2000:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["a", "links", "b"])
             found = []
@@ -115,12 +145,17 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     rows = rows.withColumn("ok", usable("vector") & F.exists("vector", lambda x: x != 0) & F.col("label").isNotNull())
     same = ["label", "h1", "h2"]
     classes = rows.where("ok").groupBy(*same).agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-    hashed = classes.where("id IS NOT NULL").select("id", "label", "copies", "vector").mapInArrow(_hash, "id bigint, label string, copies bigint, keys array<bigint>, unit binary")
-    hashed = materialise(hashed)
-    keys = hashed.select("id", "label", F.posexplode("keys").alias("table", "key"))
-    tiles = cells(keys.select("id", "table", F.xxhash64("label", "table", "key").alias("key")), "table")
-    compared = by_cell(tiles.join(hashed.drop("label"), "id")).mapInArrow(functools.partial(_compare, cosine=cosine), "a bigint, links bigint, b bigint")
-    found = materialise(compared)
+    largest = rows.where("ok").groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    tables, directions = hash_sizes(largest, cosine)
+    hashed = classes.where("id IS NOT NULL").select("id", "label", "copies", "vector")
+    hashed = materialise(hashed.mapInArrow(functools.partial(_hash, tables=tables, directions=directions), "id bigint, label string, copies bigint, keys array<bigint>, signs binary, unit binary"))
+    links = "a bigint, links bigint, b bigint"
+    keys = hashed.select("id", "label", "signs", F.explode("keys").alias("key")).select("id", "signs", F.xxhash64("label", "key").alias("key"))
+    alike = by_cell(cells(keys, "signs").withColumn("copies", F.lit(1).cast("long"))).mapInArrow(functools.partial(_compare, what="signs", cosine=cosine), links)
+    chains = components(alike)
+    members = chains.select("id", F.col("component").alias("key")).union(chains.select("component", "component").distinct())
+    compared = by_cell(cells(members).join(hashed.select("id", "copies", "unit"), "id"))
+    found = materialise(compared.mapInArrow(functools.partial(_compare, what="unit", cosine=cosine), links))
     counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     groups = classes.select(*same, "id", "copies").join(counts, "id", "left").join(components(found), "id", "left")
     groups = groups.select(*same, (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n"), F.coalesce("component", "id").alias("component"), F.lit(True).alias("ok"))

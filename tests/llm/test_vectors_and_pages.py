@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from cartwright.llm import jobs
 from cartwright.llm.main_text import extract_main_text, fit_weights, main_text
-from cartwright.llm.vector_dedup import near_vectors
+from cartwright.llm.vector_dedup import hash_sizes, near_vectors
 from cartwright.llm.vector_search import search_pack, top_k_vectors
 from cartwright.llm.warc import read_warc, write_warc
 from pyspark.sql import functions as F
@@ -48,6 +48,25 @@ def test_near_vectors_match_brute_force(spark):
     assert sum(got[i] != want[i] for i in want) <= 2
 
 
+def test_pairs_just_above_the_threshold_are_found_in_a_large_label(spark):
+    rng = np.random.default_rng(5)
+    base = rng.standard_normal((6000, 64))
+    base /= np.linalg.norm(base, axis=1)[:, None]
+    aside = rng.standard_normal((500, 64))
+    aside -= (aside * base[:500]).sum(axis=1)[:, None] * base[:500]
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    near = np.concatenate([c * base[a : a + 250] + np.sqrt(1 - c * c) * aside[a : a + 250] for a, c in ((0, 0.9305), (250, 0.9295))])
+    rows = [(k, v.tolist(), 1) for k, v in enumerate(np.concatenate([base, near]))]
+    got = {r["vec_id"]: r["component_id"] for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).where("n_links > 0").collect()}
+    assert sum(got.get(6000 + k) == k for k in range(250)) >= 247
+    assert set(got) <= {*range(250), *range(6000, 6250)}
+
+
+def test_hashing_grows_slower_than_the_vectors():
+    work = [tables * (256 + 2 * directions) for tables, directions in (hash_sizes(10**n, 0.93) for n in range(4, 10))]
+    assert all(more < 2.5 * less for less, more in zip(work[:-1], work[1:], strict=True))
+
+
 def test_search_matches_brute_force_with_ties(spark):
     rows = sample_vectors()
     found = top_k_vectors(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 7 == 0, k=5).collect()
