@@ -21,9 +21,10 @@ LEVELS = {"name": EDITS + 2, "email": EDITS + 2, "age": 2, "country": 2}
 
 
 def _profiles(people: DataFrame) -> DataFrame:
-    """Distinct names and emails, in lower case and without outer white space; blank ones are left out."""
+    """People with their name and email in lower case and without outer white space, and a hash of both; blank ones are left out."""
     plain = [F.lower(F.regexp_replace(c, r"^\s+|\s+$", "")).alias(c) for c in ("name", "email")]
-    return people.withColumns({f"plain_{c}": p for c, p in zip(("name", "email"), plain, strict=True)}).where("plain_name <> '' AND plain_email <> ''")
+    known = people.withColumns({f"plain_{c}": p for c, p in zip(("name", "email"), plain, strict=True)}).where("plain_name <> '' AND plain_email <> ''")
+    return known.withColumn("profile", F.xxhash64("plain_name", "plain_email"))
 
 
 def _keys(name: Column, email: Column) -> Column:
@@ -35,12 +36,16 @@ def _keys(name: Column, email: Column) -> Column:
 
 
 def near_profiles(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pairs of distinct profiles (``left_name``, ``left_email``, ``right_name``, ``right_email``) that share a key."""
+    """Pairs of profiles (``left_profile``, ``right_profile``) that share a key.
+
+    A profile has some fifty keys, so hashes travel in place of texts, and neither side is broadcast
+    however small its people look.
+    """
     sides = []
     for side, people in (("left", left), ("right", right)):
-        own = people.select(F.col("plain_name").alias(f"{side}_name"), F.col("plain_email").alias(f"{side}_email")).distinct()
-        sides.append(own.withColumn("key", F.explode(_keys(F.col(f"{side}_name"), F.col(f"{side}_email")))))
-    return sides[0].join(sides[1], "key").drop("key").distinct()
+        own = people.select("profile", "plain_name", "plain_email").distinct()
+        sides.append(own.select(F.col("profile").alias(f"{side}_profile"), F.explode(_keys(F.col("plain_name"), F.col("plain_email"))).alias("key")))
+    return sides[0].hint("merge").join(sides[1].hint("merge"), "key").drop("key").distinct()
 
 
 def learn_weights(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -72,14 +77,14 @@ def match_registrations(registrations: DataFrame, customers: DataFrame) -> DataF
     of agreement, at most 144, reach the driver.
     """
     left, right = _profiles(registrations), _profiles(customers)
+    own = lambda people, side, name: people.select(name, *(F.col(c).alias(f"{side}_{c.removeprefix('plain_')}") for c in ("profile", "plain_name", "plain_email", "age", "country"))).hint("merge")
+    near = materialise(near_profiles(left, right))
+    pairs = near.join(own(left, "left", "registration_id"), "left_profile").join(own(right, "right", "customer_id"), "right_profile")
     edits = lambda c: F.levenshtein(f"left_{c}", f"right_{c}", EDITS)
     level = lambda c: F.when(edits(c) < 0, EDITS + 1).otherwise(edits(c)).alias(f"{c}_level")
-    near = materialise(near_profiles(left, right).select("*", level("name"), level("email")))
-    own = lambda people, side, name: people.select(name, F.col("plain_name").alias(f"{side}_name"), F.col("plain_email").alias(f"{side}_email"), F.col("age").alias(f"{side}_age"), F.col("country").alias(f"{side}_country"))
-    pairs = near.join(own(left, "left", "registration_id"), ["left_name", "left_email"]).join(own(right, "right", "customer_id"), ["right_name", "right_email"])
     same = lambda c: F.coalesce((F.col(f"left_{c}") != F.col(f"right_{c}")).cast("int"), F.lit(-1)).alias(f"{c}_level")
     levels = [f"{c}_level" for c in LEVELS]
-    pairs = pairs.select("registration_id", "customer_id", "name_level", "email_level", same("age"), same("country"))
+    pairs = pairs.select("registration_id", "customer_id", level("name"), level("email"), same("age"), same("country"))
     found = pairs.groupBy(*levels).count().collect()
     patterns = np.array([r[:-1] for r in found], int).reshape(-1, len(LEVELS))
     chances = learn_weights(patterns, np.array([r["count"] for r in found], float))

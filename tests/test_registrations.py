@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
-from cartwright.plans.registrations import match_registrations
+from cartwright.plans.registrations import _profiles, match_registrations, near_profiles
 
 PERSON = "name string, email string, age int, country string, extra string"
 
@@ -43,3 +43,10 @@ def test_everyone_who_shares_a_profile_is_found(spark):
     same = spark.createDataFrame([(f"c{k}", "Ann Example", "ann@shop.test", None, None, None) for k in range(30)], "customer_id string, " + PERSON)
     one = spark.createDataFrame([("r", "Ann Exmaple", "an@shop.test", 30, "DE", None)], "registration_id string, " + PERSON)
     assert {r["customer_id"] for r in match_registrations(one, same).collect()} == {f"c{k}" for k in range(30)}
+
+
+def test_keys_of_few_people_are_not_broadcast(spark, people):
+    known = _profiles(spark.createDataFrame([(f"c{k}", *p) for k, p in enumerate(people)], "customer_id string, " + PERSON))
+    near = near_profiles(known, known)
+    near.collect()
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
