@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 from cartwright import jobs
+from cartwright.plans import discovery
 from cartwright.plans.discovery import keys_in_extracts, minimal_keys, references_in_extracts
 from cartwright.plans.segments import REVENUE_CHANGE_SEGMENTS_SQL, revenue_change_segments
 from cartwright.plans.star import over_raw_extracts
@@ -92,3 +93,11 @@ def test_the_segment_that_carries_a_change_is_named(spark):
     assert (found["order_month"].month, found["country"], found["device"], found["change"]) == (2, None, "mobile", 400)
     assert found["fixed_columns"] == ["country", "device", "payment_method", "source"]
     assert revenue_change_segments(orders.limit(0)).count() == 0
+
+
+def test_keys_of_large_extracts_match_a_full_search(spark, monkeypatch):
+    monkeypatch.setattr(discovery, "SLICE", 1 << 9)  # so that these few rows are searched like a large extract
+    rows = [(str(k % 70), str(k // 70), None if k % 3 else "x", str(k % 2), str(k // 2)) for k in range(4200)]
+    total, keys = minimal_keys(spark.createDataFrame(rows + rows[:500], "a string, b string, c string, d string, e string"))
+    assert {k: (total, n) for k, n in keys.items()} == all_minimal_keys(list("abcde"), rows)
+    assert keys["a", "b"] == keys["d", "e"] == 4200
