@@ -101,3 +101,13 @@ def test_keys_of_large_extracts_match_a_full_search(spark, monkeypatch):
     total, keys = minimal_keys(spark.createDataFrame(rows + rows[:500], "a string, b string, c string, d string, e string"))
     assert {k: (total, n) for k, n in keys.items()} == all_minimal_keys(list("abcde"), rows)
     assert keys["a", "b"] == keys["d", "e"] == 4200
+
+
+def test_references_among_many_columns_take_one_pass(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(discovery, "distinct_combinations", lambda rows, sets, count=discovery.distinct_combinations: counted.extend(sets) or count(rows, sets))
+    wide = [f"c{k}" for k in range(70)]
+    tables = {"wide": (wide, [tuple(str(r + k // 35 * 50) if k % 35 else None for k in range(70)) for r in range(9)]), "ids": (["id"], [(str(r),) for r in range(52)])}
+    frames = {t: spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)) for t, (columns, rows) in tables.items()}
+    assert {tuple(r) for r in references_in_extracts(frames).collect()} == all_references(tables)
+    assert sorted(map(len, counted)) == [1, 70]  # whole rows only
