@@ -107,3 +107,10 @@ def test_a_replaced_table_stays_readable_until_the_next_is_complete(spark):
     assert read_whole(spark, root).count() == 3
     replace_whole(spark, root, held.union(held))
     assert (held.count(), read_whole(spark, root).count()) == (3, 6)
+
+
+def test_daily_totals_are_summed_apart_from_the_task_that_writes_them(spark):
+    moves = spark.createDataFrame([(date(2024, 1, k % 3 + 1), 1, 100) for k in range(9)], "order_date date, orders bigint, cents bigint")
+    totals = streams.daily_totals(moves)
+    assert totals.rdd.getNumPartitions() == 1 and sorted(map(tuple, totals.collect())) == [(date(2024, 1, k), 3, 300) for k in (1, 2, 3)]
+    assert "Coalesce" not in totals._jdf.queryExecution().executedPlan().toString()
