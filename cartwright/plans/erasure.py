@@ -43,14 +43,17 @@ class Erasure:
 
 
 def replacement_ids(requests: DataFrame) -> DataFrame:
-    """Each requested ``customer_id`` once, with its ``replacement``; NULL asks for nothing."""
+    """Each requested ``customer_id`` once, with its ``replacement``; NULL asks for nothing.
+
+    Some fifteen joins take them side by side, so they are shuffled: the driver would hold a copy for each broadcast.
+    """
     secret = secrets.token_bytes(32)
 
     @F.arrow_udf("string")
     def digest(ids: pa.Array) -> pa.Array:
         return pa.array([hmac.digest(secret, i.encode(), "sha256").hex() for i in ids.to_pylist()], pa.string())
 
-    return requests.where("customer_id IS NOT NULL").select("customer_id").distinct().select("customer_id", digest("customer_id").alias("replacement"))
+    return requests.where("customer_id IS NOT NULL").select("customer_id").distinct().select("customer_id", digest("customer_id").alias("replacement")).hint("merge")
 
 
 def cleaned(rows: DataFrame, entity: str, ids: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from cartwright.plans.erasure import HOLDERS, erase_customers, prepare_erasure
+from cartwright.plans.erasure import HOLDERS, cleaned, erase_customers, prepare_erasure, replacement_ids
 from cartwright.plans.refresh import full_refresh, table_row_counts
 from cartwright.schemas import ENTITIES
 from cartwright.sources.lake import new_lake
@@ -55,3 +55,11 @@ def test_customers_are_erased_everywhere(spark, odd):
     after = counts(spark, lake)
     full_refresh(spark, done.extracts, lake)
     assert counts(spark, lake) == after
+
+
+def test_requested_ids_are_not_broadcast(spark):
+    rows = spark.createDataFrame([("o1", "c1"), ("o2", "c2"), ("o3", None)], "order_id string, customer_id string")
+    done = cleaned(rows, "orders", replacement_ids(rows.where("customer_id = 'c1'")))
+    new = {r["order_id"]: r["customer_id"] for r in done.collect()}
+    assert new["o2"] == "c2" and new["o3"] is None and new["o1"] != "c1"
+    assert "Broadcast" not in done._jdf.queryExecution().executedPlan().toString()
