@@ -232,3 +232,16 @@ def test_recommendations_fill_heavy_reviewers(spark):
         seen = {p for c, p, _ in rows if c == customer}
         assert not products & seen
         assert len(products) == min(10, len(items - seen))
+
+
+def test_best_unseen_items_match_a_full_search(spark):
+    rng = np.random.default_rng(2)
+    users, items = rng.integers(-3, 4, (50, 3)).astype("float32"), rng.integers(-3, 4, (40, 3)).astype("float32")
+    seen = {(u, i) for u in range(50) for i in range(40) if (u * 7 + i) % 5 == 0 or (u == 3 and i > 4)}
+    frame = lambda rows: spark.createDataFrame([(k, r.tolist()) for k, r in enumerate(rows)], "id int, features array<float>")
+    got = learning.best_unseen(frame(users), frame(items), spark.createDataFrame(sorted(seen), "user int, item int"), 6, group_size=20)
+    want = set()
+    for u in range(50):
+        ranked = sorted((-float(users[u] @ items[i]), i) for i in range(40) if (u, i) not in seen)[:6]
+        want |= {(u, i, -score, rank) for rank, (score, i) in enumerate(ranked, 1)}
+    assert {tuple(r) for r in got.collect()} == want
