@@ -109,5 +109,7 @@ def test_references_among_many_columns_take_one_pass(spark, monkeypatch):
     wide = [f"c{k}" for k in range(70)]
     tables = {"wide": (wide, [tuple(str(r + k // 35 * 50) if k % 35 else None for k in range(70)) for r in range(9)]), "ids": (["id"], [(str(r),) for r in range(52)])}
     frames = {t: spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)) for t, (columns, rows) in tables.items()}
-    assert {tuple(r) for r in references_in_extracts(frames).collect()} == all_references(tables)
+    alike = [wide[1:35], wide[36:]]  # columns with the same nine texts; those of the first occur among the ids
+    want = {("wide", c, "wide", k, 9, 9) for own in alike for c in own for k in own if c != k} | {("wide", c, "ids", "id", 9, 9) for c in alike[0]}
+    assert {tuple(r) for r in references_in_extracts(frames).collect()} == want
     assert sorted(map(len, counted)) == [1, 70]  # whole rows only
