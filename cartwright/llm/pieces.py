@@ -4,14 +4,17 @@ A text is cut into the vocabulary's pieces along the best path: the highest sum
 unigram vocabulary, the path that merging arrives at for one made of merges. The search looks back
 only as far as the longest piece. Whenever all paths that can still win come through one boundary,
 the ids before it are final and leave the window, so texts of any length are encoded in little
-memory. No piece reaches over the start of a word; the search therefore starts afresh there, and
-what it found for a word is remembered for the next time.
+memory. The pieces that end at a boundary are known from one step per character, without cutting
+out and looking up every end of the text. No piece reaches over the start of a word, nor from
+letters to punctuation if none in the vocabulary holds both; the search therefore starts afresh
+there, and what it found for a word is remembered for the next time.
 """
 
 from __future__ import annotations
 
 import functools
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -24,7 +27,45 @@ from cartwright.llm.text_hash import slices
 SPACE = "▁"
 #: Words, and pairs of pieces, that a worker remembers, and how much less an unknown character scores than any piece.
 REMEMBERED, PENALTY = 800_000, 10.0
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+
+
+def _words(pieces: Iterable[str]) -> re.Pattern[str]:
+    """Matches the parts of a text that no piece reaches out of, if spaces stand only at the start of pieces.
+
+    Characters belong to one group if a piece holds both, or if others link them in this way. The
+    largest groups are told apart; all other characters count as one more.
+    """
+    groups: dict[str, set[str]] = {}
+    for piece in pieces:
+        group = set(piece) - {SPACE}
+        if not group <= groups.get(piece[-1], set()):
+            group = group.union(*(groups.get(c, ()) for c in group))
+            groups.update(dict.fromkeys(group, group))
+    largest = sorted({re.escape("".join(sorted(g))) for g in groups.values()}, key=lambda g: (len(g), g))[-8:]
+    classes = [f"[{g}]+" for g in reversed(largest)] + [f"[^{SPACE}{''.join(largest)}]+"]
+    return re.compile(f"{SPACE}*(?:{'|'.join(classes)})|{SPACE}+")
+
+
+class _Tail(dict[str, "_Tail"]):
+    """The longest end of what was read that begins a piece, with the tail that each next character leads to."""
+
+    __slots__ = ("ends", "pieces", "text")
+
+    def __init__(self, text: str, pieces: Pieces) -> None:
+        self.text, self.pieces = text, pieces
+        found = [(n, pieces.table.get(text[-n:])) for n in range(len(text), 0, -1)]
+        self.ends = [(n, k) for n, k in found if k is not None]  # length and id of the pieces that end here, longest first
+
+    def __missing__(self, character: str) -> _Tail:
+        text, pieces = self.text + character, self.pieces
+        while text not in pieces.heads:
+            text = text[1:]
+        tail = pieces.heads[text]
+        if tail is None:
+            tail = pieces.heads[text] = _Tail(text, pieces)
+        if character in pieces.heads:  # others are too many to keep
+            self[character] = tail
+        return tail
 
 
 class Pieces:
@@ -35,14 +76,18 @@ class Pieces:
         self.bytes, self.unknown, self.merges, self.normalise = bytes_, unknown, merges, normalise
         self.names, self.scores = [p for p, _ in pieces], [s for _, s in pieces]
         self.table = {p: k for k, p in enumerate(self.names) if p}
+        self.ranks = {p: s for p, s in pieces if p}
         self.longest = max(map(len, self.table), default=1)
-        self.tails = {p[k:]: -1 for p in self.table for k in range(len(p))} | self.table  # a piece's id, -1 for the end of one
+        self.sizes = [*map(len, self.names), 1]  # the last is that of an unknown character, whose piece is -1
+        self.heads: dict[str, _Tail | None] = dict.fromkeys(p[:k] for p in self.table for k in range(1, len(p) + 1))
+        self.heads[""] = self.start = _Tail("", self)
         self.least = min((s for p, s in pieces if p), default=0.0) - PENALTY
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in self.table)
+        self.words = _words(self.table if merges else ())  # sums that start in other places would round differently
         shown = {k: bytes([b]) for b, k in bytes_.items()}
         self.spelled = [shown.get(k, p.replace(SPACE, " ").encode()) for k, p in enumerate(self.names)]
         self.spelled[unknown] = " ⁇ ".encode()
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
         self.joined: dict[int, bool] = {}
 
     @classmethod
@@ -59,23 +104,22 @@ class Pieces:
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text by merging, again and again, the neighbours that make the best-scored piece."""
-        parts = list(text)
-        while True:
-            best = max(((self.scores[k], -i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if (k := self.table.get(a + b)) is not None), default=None)
-            if best is None:
-                return parts
-            i = -best[1]
+        parts, score, never = list(text), self.ranks.get, float("-inf")
+        gains = [score(a + b, never) for a, b in zip(parts, parts[1:], strict=False)]
+        while gains and (best := max(gains)) > never:
+            i = gains.index(best)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del gains[i]
+            for k in range(max(i - 1, 0), min(i + 1, len(gains))):
+                gains[k] = score(parts[k] + parts[k + 1], never)
+        return parts
 
     def _joins(self, first: int, second: int) -> bool:
-        """Whether merging leaves two pieces side by side as they are."""
-        key = first << 32 | second
-        found = self.joined.get(key)
-        if found is None:
-            if len(self.joined) > REMEMBERED:
-                self.joined.clear()
-            a, b = self.names[first], self.names[second]
-            found = self.joined[key] = self.merge(a + b) == [a, b]
+        """Whether merging leaves two pieces side by side as they are; before the first piece of a run, ``first`` is -1."""
+        if len(self.joined) > REMEMBERED:
+            self.joined.clear()
+        parts = [self.names[k] for k in (first, second) if k >= 0]
+        found = self.joined[first * len(self.names) + second] = self.merge("".join(parts)) == parts
         return found
 
     def search(self, text: str) -> list[int]:
@@ -85,56 +129,58 @@ class Pieces:
         apart; one such path leads to every boundary. Otherwise the highest sum of scores wins.
         """
         ids: list[int] = []
-        tails, scores, longest, merges, joined = self.tails, self.scores, self.longest, self.merges, self.joined
-        done, begins, pieces, totals = 0, [0], [-1], [0.0]  # by boundary, from ``done`` on
-        for end in range(1, len(text) + 1):
-            begin, piece, total = end - 1, -1, totals[-1] + self.least
-            for start in range(end - 1, max(done, end - longest) - 1, -1):
-                own = tails.get(text[start:end])
-                if own is None:
-                    break
-                if own < 0:
-                    continue
-                if merges:
-                    before = pieces[start - done]
-                    joins = before < 0 or joined.get(before << 32 | own)
+        tail, scores, sizes, longest, merges = self.start, self.scores, self.sizes, self.longest, self.merges
+        joined, many = self.joined.get, len(self.names)
+        done, pieces, totals = 0, [-1], [0.0]  # by boundary, from ``done`` on
+        for character in text:
+            tail, piece = tail[character], -1
+            if merges:
+                for size, own in tail.ends:
+                    before = pieces[-size]
+                    joins = joined(before * many + own)
                     if joins or (joins is None and self._joins(before, own)):
-                        begin, piece = start, own
+                        piece = own
                         break
-                elif start == end - 1 or totals[start - done] + scores[own] >= total:
-                    begin, piece, total = start, own, totals[start - done] + scores[own]
-            begins.append(begin)
+            else:
+                total = totals[-1] + self.least
+                for size, own in reversed(tail.ends):
+                    if totals[-size] + scores[own] >= total:
+                        piece, total = own, totals[-size] + scores[own]
+                totals.append(total)
             pieces.append(piece)
-            totals.append(total)
-            if end - done >= 8 * longest:
+            if len(pieces) > 8 * longest:
+                end = len(pieces) - 1
                 alive = set(range(end - longest + 1, end + 1))
                 while len(alive) > 1:
                     last = max(alive)
                     alive.remove(last)
-                    alive.add(begins[last - done])
+                    alive.add(last - sizes[pieces[last]])
                 (shared,) = alive
-                if shared > done:
-                    ids += self._path(text, begins, pieces, done, shared)
-                    cut = shared - done
-                    begins, pieces, totals = begins[cut:], pieces[cut:], [t - totals[cut] for t in totals[cut:]]
-                    done = shared
-        return ids + self._path(text, begins, pieces, done, len(text))
+                if shared > 0:
+                    ids += self._path(text[done : done + shared], pieces)
+                    pieces, totals = pieces[shared:], [t - totals[shared] for t in totals[shared:]]
+                    done += shared
+        return ids + self._path(text[done:], pieces)
 
     def _spell(self, character: str) -> list[int]:
         """The ids of a character that no piece covers."""
         return [self.bytes[b] for b in character.encode("utf-8", "replace")] if self.bytes else [self.unknown]
 
-    def _path(self, text: str, begins: list[int], pieces: list[int], done: int, end: int) -> list[int]:
-        path: list[int] = []
-        while end > done:
-            begin, piece = begins[end - done], pieces[end - done]
-            path += [piece] if piece >= 0 else self._spell(text[begin:end])[::-1]
-            end = begin
+    def _path(self, text: str, pieces: list[int]) -> list[int]:
+        """The ids that lead to the end of a text, from the last piece before each boundary."""
+        path, end = [], len(text)
+        while end > 0:
+            piece = pieces[end]
+            if piece >= 0:
+                path.append(piece)
+            else:
+                path += self._spell(text[end - 1])[::-1]
+            end -= self.sizes[piece]
         return path[::-1]
 
-    def _word(self, word: str) -> list[int]:
-        """The ids that the search finds for a word, remembered unless it is very long."""
-        ids = self.search(word)
+    def _word(self, word: str) -> bytes:
+        """The ids that the search finds for a word, as 32-bit integers, remembered unless it is very long."""
+        ids = array("i", self.search(word)).tobytes()
         if len(word) <= 64:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
@@ -146,14 +192,13 @@ class Pieces:
         text = self.normalise(text)
         if not self.by_word:
             return np.array(self.search(text), np.int32)
-        get, word, ids = self.known.get, self._word, []
-        for w in _WORD.findall(text):
-            ids += get(w) or word(w)
-        return np.array(ids, np.int32)
+        get, word = self.known.get, self._word
+        return np.frombuffer(b"".join([get(w) or word(w) for w in self.words.findall(text)]), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, without the space that encoding puts in front."""
-        text = b"".join([self.spelled[k if 0 <= k < len(self.spelled) else self.unknown] for k in ids.tolist()]).decode("utf-8", "replace")
+        ids = np.where((ids >= 0) & (ids < len(self.spelled)), ids, self.unknown)
+        text = b"".join(map(self.spelled.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text[1:] if text.startswith(" ") else text
 
 

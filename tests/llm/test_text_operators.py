@@ -152,6 +152,20 @@ def test_pieces_match_the_library_and_decode_exactly(spark, sf001):
     assert {r[0]: r[1] for r in decode_pieces(encoded, model).collect()} == {k: t or "" for k, t in enumerate(texts)}
 
 
+def test_words_are_searched_once_whatever_punctuation_follows():
+    from sentencepiece import SentencePieceProcessor
+
+    model = jobs.tokenizer_file("piece_bpe_32k.model").read_bytes()
+    pieces, library, rng = Pieces.load(model), SentencePieceProcessor(model_proto=model), random.Random(4)
+    words, marks = ["stone", "Übermut", "река"], [".", ",", "!!", "***", '").']
+    for text in (word + mark for word in words for mark in marks):
+        assert pieces.encode(text).tolist() == library.encode(text)
+    assert len(pieces.known) == len(words) + len(marks)
+    names = [name.replace("▁", " ") for name in pieces.table] + ["\n", "7", "\U0001f600"]
+    for text in ("".join(rng.choices(names, k=30)) for _ in range(300)):  # made up: pieces in any order
+        assert pieces.encode(text).tolist() == library.encode(text)
+
+
 def test_ids_outside_the_vocabulary_read_like_the_unknown_one(spark):
     model = jobs.tokenizer_file("piece_bpe_32k.model").read_bytes()
     word = Pieces.load(model).encode("word").tolist()
